@@ -11,10 +11,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from claimguard.plans import analytics as A
 from claimguard.plans import checks as C
+from claimguard.plans import findings as FD
+from claimguard.plans import report as R
 from claimguard.plans import suite as S
 from claimguard.session import as_of_date
-from claimguard.sources.tables import load_claims_tables
+from claimguard.sources.tables import load_claims_tables, read_table
 
 
 # ---------------------------------------------------------------- quality checks
@@ -103,3 +106,144 @@ def back_to_back_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_checks(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     """All sixteen checks, one row each, in one Spark job."""
     return S.run_checks(load_claims_tables(spark, data_dir), as_of_date(spark, as_of))
+
+
+# ---------------------------------------------------------------- analytics
+
+
+def quality_dashboard(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """One-row dashboard of patients and their claims."""
+    return A.quality_dashboard(load_claims_tables(spark, data_dir), as_of_date(spark, as_of))
+
+
+def status_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Claims per status with totals and percentage text."""
+    return A.status_distribution(load_claims_tables(spark, data_dir))
+
+
+def status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Claims per status with a one-decimal share."""
+    return A.status_counts(load_claims_tables(spark, data_dir))
+
+
+def provider_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per provider: claims, billed, paid, payment rate and denials."""
+    return A.provider_performance(load_claims_tables(spark, data_dir))
+
+
+def provider_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per provider with claims: amount statistics."""
+    return A.provider_patterns(load_claims_tables(spark, data_dir))
+
+
+def temporal_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Claim arrivals by hour and weekday."""
+    return A.temporal_patterns(load_claims_tables(spark, data_dir))
+
+
+def monthly_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Claims and billed amount per service month."""
+    return A.monthly_trends(load_claims_tables(spark, data_dir))
+
+
+def claim_date_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Earliest and latest service start."""
+    return A.claim_date_range(load_claims_tables(spark, data_dir))
+
+
+def financial_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Billed, paid, mean claim, denied and paid counts."""
+    return A.financial_summary(load_claims_tables(spark, data_dir))
+
+
+def table_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row counts of the four claims tables."""
+    return A.table_counts(load_claims_tables(spark, data_dir))
+
+
+def patient_claims_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Claim figures for every patient with claims."""
+    return A.patient_claims_summary(load_claims_tables(spark, data_dir))
+
+
+def top_patients(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
+    """The n patients with the highest billed totals."""
+    return A.top_patients(load_claims_tables(spark, data_dir), n)
+
+
+def claim_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per claim with known patient and provider: details and Match / Mismatch."""
+    return A.claim_summary(load_claims_tables(spark, data_dir))
+
+
+# ---------------------------------------------------------------- per-claim findings
+
+
+def claim_findings(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """Claims failing claim-level checks, with the list of checks: a repair list."""
+    return FD.claim_findings(load_claims_tables(spark, data_dir), as_of_date(spark, as_of))
+
+
+def provider_quality_scorecard(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """Per billing provider id: claims, flagged claims and flagged share."""
+    return FD.provider_quality_scorecard(load_claims_tables(spark, data_dir), as_of_date(spark, as_of))
+
+
+def monthly_quality_trend(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """Per service month: claims, flagged claims and flagged share."""
+    return FD.monthly_quality_trend(load_claims_tables(spark, data_dir), as_of_date(spark, as_of))
+
+
+# ---------------------------------------------------------------- summaries and reports
+
+
+def _results(spark: SparkSession, data_dir: str, as_of):
+    t = load_claims_tables(spark, data_dir)
+    return t, S.run_checks(t, as_of_date(spark, as_of))
+
+
+def issue_summary(spark: SparkSession, data_dir: str, as_of=None, grain: str = "check") -> DataFrame:
+    """Checks with findings, per check or per statement group."""
+    _, results = _results(spark, data_dir, as_of)
+    return S.issue_summary(results, grain)
+
+
+def issues_by_severity(spark: SparkSession, data_dir: str, as_of=None, grain: str = "check") -> DataFrame:
+    """Issue totals for Critical, High, Medium, Low, zero-filled."""
+    _, results = _results(spark, data_dir, as_of)
+    return S.issues_by_severity(S.issue_summary(results, grain))
+
+
+def quality_score(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """Total issues and the clamped quality score."""
+    t, results = _results(spark, data_dir, as_of)
+    return S.quality_score(results, t.claims)
+
+
+def summary_statistics(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """The run's one-row summary statistics."""
+    t, results = _results(spark, data_dir, as_of)
+    return R.summary_statistics(t, results)
+
+
+def priority_issues(spark: SparkSession, data_dir: str, as_of=None, grain: str = "check") -> DataFrame:
+    """Critical then High findings, with action notes."""
+    _, results = _results(spark, data_dir, as_of)
+    return R.priority_issues(S.issue_summary(results, grain))
+
+
+def recommendations(spark: SparkSession, data_dir: str, as_of=None, grain: str = "check") -> DataFrame:
+    """Advice rows chosen from the findings."""
+    _, results = _results(spark, data_dir, as_of)
+    return R.recommendations(S.issue_summary(results, grain))
+
+
+def executive_summary(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """Headline figures for the report."""
+    t, results = _results(spark, data_dir, as_of)
+    return R.executive_summary(t, results)
+
+
+def log_action_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every quality-log entry labelled with the action it calls for."""
+    return R.log_action_report(read_table(spark, data_dir, "data_quality_log"))

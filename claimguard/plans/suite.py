@@ -214,3 +214,33 @@ def quality_score(results: DataFrame, claims: DataFrame) -> DataFrame:
         "claims_count",
         score_expression(F.col("total_issues"), F.col("claims_count")).alias("quality_score"),
     )
+
+
+# ---------------------------------------------------------------- reference SQL
+
+
+def issue_summary_sql(run_checks_sql: str) -> str:
+    return f"SELECT check_name, issue_count, severity FROM ({run_checks_sql}) WHERE issue_count > 0"
+
+
+def issues_by_severity_sql(run_checks_sql: str) -> str:
+    return f"""
+WITH s AS ({issue_summary_sql(run_checks_sql)}),
+d AS (SELECT * FROM (VALUES ('Critical', 1), ('High', 2), ('Medium', 3), ('Low', 4))
+      AS d(severity, severity_rank))
+SELECT d.severity, d.severity_rank, COALESCE(SUM(s.issue_count), 0) AS issue_count
+FROM d LEFT JOIN s ON s.severity = d.severity
+GROUP BY d.severity, d.severity_rank
+"""
+
+
+def quality_score_sql(run_checks_sql: str) -> str:
+    return f"""
+WITH i AS (SELECT SUM(issue_count) AS total_issues FROM ({run_checks_sql})),
+c AS (SELECT COUNT(*) AS claims_count FROM claims)
+SELECT i.total_issues, c.claims_count,
+       CASE WHEN c.claims_count = 0 THEN 0.0
+            ELSE round_even(greatest(0.0, 100.0 - 100.0 * i.total_issues / c.claims_count), 2)
+       END AS quality_score
+FROM i, c
+"""
