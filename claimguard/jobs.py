@@ -10,13 +10,20 @@ The as-of date and run timestamp default to the session settings
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from claimguard.operators import changes as CH
+from claimguard.operators import constraints as K
+from claimguard.operators import intake as I
+from claimguard.operators import loads as L
 
 from claimguard.plans import analytics as A
 from claimguard.plans import checks as C
 from claimguard.plans import findings as FD
 from claimguard.plans import report as R
 from claimguard.plans import suite as S
-from claimguard.session import as_of_date
+from claimguard.schema import CORE_TABLES, SCHEMAS, STORE_TABLES
+from claimguard.session import as_of_date, run_timestamp, scratch_path
 from claimguard.sources.tables import load_claims_tables, read_table
 
 
@@ -247,3 +254,133 @@ def executive_summary(spark: SparkSession, data_dir: str, as_of=None) -> DataFra
 def log_action_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every quality-log entry labelled with the action it calls for."""
     return R.log_action_report(read_table(spark, data_dir, "data_quality_log"))
+
+
+# ---------------------------------------------------------------- declared constraints
+
+
+def _store(spark: SparkSession, data_dir: str, names=STORE_TABLES) -> dict[str, DataFrame]:
+    return {name: read_table(spark, data_dir, name) for name in names}
+
+
+def not_null_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per null cell in a required column."""
+    return K.not_null_violations(_store(spark, data_dir, CORE_TABLES))
+
+
+def unique_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Primary and unique key values held by several rows."""
+    return K.unique_violations(_store(spark, data_dir, CORE_TABLES))
+
+
+def foreign_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Child rows whose foreign key matches no parent."""
+    return K.foreign_key_violations(_store(spark, data_dir, CORE_TABLES))
+
+
+def domain_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Values outside their allowed lists."""
+    return K.domain_violations(_store(spark, data_dir, K.DOMAIN_TABLES))
+
+
+def row_check_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows breaking a declared row check."""
+    return K.row_check_violations(_store(spark, data_dir, ("claims", "claim_lines")))
+
+
+def width_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Text values longer than their declared width."""
+    return K.width_violations(_store(spark, data_dir, K.WIDTH_TABLES))
+
+
+def enforce_constraints(
+    spark: SparkSession, data_dir: str, mode: str = "quarantine", out_dir: str | None = None
+) -> DataFrame:
+    """Split claims into accepted and quarantined outputs; return each claim's verdict.
+
+    Writes ``accepted`` and ``quarantine`` below ``out_dir`` (a fresh folder
+    under the checkpoint root by default) and reads the verdicts back.
+    """
+    out = out_dir or scratch_path(spark, "enforce-constraints")
+    claims = read_table(spark, data_dir, "claims")
+    K.write_enforced(claims, f"{out}/accepted", f"{out}/quarantine", mode)
+    accepted = spark.read.parquet(f"{out}/accepted").select(
+        "claim_id", F.lit(True).alias("accepted"), F.array().cast("array<string>").alias("reasons")
+    )
+    rejected = spark.read.parquet(f"{out}/quarantine").select(
+        "claim_id", F.lit(False).alias("accepted"), "reasons"
+    )
+    return accepted.unionByName(rejected)
+
+
+def cascade_delete_claims(
+    spark: SparkSession, data_dir: str, claim_ids: DataFrame, out_dir: str | None = None
+) -> DataFrame:
+    """Delete the given claims and all their lines; return the claim lines that remain.
+
+    Both remaining tables are written below ``out_dir`` and read back.
+    """
+    out = out_dir or scratch_path(spark, "cascade-delete")
+    claims, lines = K.cascade_delete(
+        read_table(spark, data_dir, "claims"), read_table(spark, data_dir, "claim_lines"), claim_ids
+    )
+    claims.write.mode("overwrite").parquet(f"{out}/claims")
+    lines.write.mode("overwrite").parquet(f"{out}/claim_lines")
+    return spark.read.schema(SCHEMAS["claim_lines"]).parquet(f"{out}/claim_lines")
+
+
+def apply_patient_changes(
+    spark: SparkSession, data_dir: str, run_ts=None, out_dir: str | None = None
+) -> DataFrame:
+    """Merge the newest patient changes; write merged and rejected rows; return the merge."""
+    out = out_dir or scratch_path(spark, "patient-changes")
+    CH.write_patient_merge(
+        read_table(spark, data_dir, "patients"),
+        read_table(spark, data_dir, "patient_changes"),
+        run_timestamp(spark, run_ts),
+        f"{out}/patients",
+        f"{out}/rejected_changes",
+    )
+    return spark.read.schema(SCHEMAS["patients"]).parquet(f"{out}/patients")
+
+
+# ---------------------------------------------------------------- intake
+
+
+def nan_to_null(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw intake with missing markers turned into nulls."""
+    return I.nan_to_null(read_table(spark, data_dir, "claim_intake"))
+
+
+def conform_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw intake parsed to the typed claims columns."""
+    return I.conform_types(read_table(spark, data_dir, "claim_intake"))
+
+
+def apply_defaults(spark: SparkSession, data_dir: str, run_ts=None) -> DataFrame:
+    """Intake rows with the declared claims defaults for omitted columns."""
+    filled = I.apply_defaults(
+        read_table(spark, data_dir, "claim_intake"), "claims", run_timestamp(spark, run_ts)
+    )
+    return filled.select("file_name", "row_number", "claim_id", "status", "created_date")
+
+
+def assign_claim_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Claim ids for intake rows, new consecutive ones where none is usable."""
+    return I.assign_claim_ids(
+        read_table(spark, data_dir, "claim_intake"), read_table(spark, data_dir, "claims")
+    )
+
+
+def load_claim_intake(
+    spark: SparkSession, data_dir: str, run_ts=None, out_dir: str | None = None
+) -> DataFrame:
+    """Validate inbound claims, append accepted ones and quarantine the rest.
+
+    Returns one verdict row per distinct intake row, read back from the
+    written outputs.
+    """
+    out = out_dir or scratch_path(spark, "claim-intake")
+    ts = run_timestamp(spark, run_ts)
+    L.load_intake(read_table(spark, data_dir, "claim_intake"), ts, out)
+    return L.loaded_verdicts(spark, out)

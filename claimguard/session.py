@@ -76,8 +76,7 @@ def run_timestamp(
     if run_ts is None:
         run_ts = spark.conf.get(RUN_TS_CONF, None)
     if run_ts is None:
-        day = as_of_date(spark) + _dt.timedelta(days=1)
-        run_ts = _dt.datetime(day.year, day.month, day.day, 6, 0, 0)
+        run_ts = run_timestamp_for(as_of_date(spark))
     if isinstance(run_ts, str):
         run_ts = _dt.datetime.fromisoformat(run_ts)
     if run_ts.tzinfo is not None:
@@ -85,6 +84,12 @@ def run_timestamp(
     return run_ts
 
 
+def run_timestamp_for(as_of: _dt.date) -> _dt.datetime:
+    """The default run time of a run as of a date: 06:00 UTC the next day."""
+    day = as_of + _dt.timedelta(days=1)
+    return _dt.datetime(day.year, day.month, day.day, 6, 0, 0)
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
