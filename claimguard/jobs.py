@@ -12,7 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from claimguard.operators import approx as AP
 from claimguard.operators import changes as CH
+from claimguard.operators import clusters as CL
 from claimguard.operators import constraints as K
 from claimguard.operators import intake as I
 from claimguard.operators import loads as L
@@ -384,3 +386,21 @@ def load_claim_intake(
     ts = run_timestamp(spark, run_ts)
     L.load_intake(read_table(spark, data_dir, "claim_intake"), ts, out)
     return L.loaded_verdicts(spark, out)
+
+
+# ---------------------------------------------------------------- approximations and linkage
+
+
+def approx_distinct_patients_by_provider(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per provider id: claims and an estimate of distinct patients (within 5%)."""
+    return AP.approx_distinct_patients_by_provider(read_table(spark, data_dir, "claims"))
+
+
+def approx_submission_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per claim type: approximate median, p90 and p99 submission delay."""
+    return AP.approx_submission_delay_quantiles(read_table(spark, data_dir, "claims"))
+
+
+def patient_duplicate_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clusters of patient ids linked by SSN or by name and birth date."""
+    return CL.patient_duplicate_clusters(read_table(spark, data_dir, "patients"))

@@ -89,7 +89,6 @@ def loaded_verdicts(spark: SparkSession, out_dir: str) -> DataFrame:
     return read_ledger(spark, out_dir).select(*INTAKE_KEYS, "claim_id", "accepted", "reasons")
 
 
-
 def loaded_claims(spark: SparkSession, out_dir: str) -> DataFrame:
     """The accepted claims of all loads, in the claims schema."""
     return spark.read.schema(CLAIMS).parquet(f"{out_dir}/claims").select(*CLAIMS.names)

@@ -107,7 +107,6 @@ def checkpoint_root(spark: SparkSession) -> str:
         import tempfile
 
         configured = tempfile.mkdtemp(prefix="claimguard-ckpt-")
-        spark.conf.set("spark.checkpoint.dir", configured)
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(configured)
     return configured
