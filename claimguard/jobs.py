@@ -20,12 +20,17 @@ from claimguard.operators import intake as I
 from claimguard.operators import loads as L
 
 from claimguard.plans import analytics as A
+from claimguard.plans import audit as AU
 from claimguard.plans import checks as C
 from claimguard.plans import findings as FD
 from claimguard.plans import report as R
+from claimguard.plans import run as RUN
+from claimguard.plans import sqlcheck as SQ
 from claimguard.plans import suite as S
-from claimguard.schema import CORE_TABLES, SCHEMAS, STORE_TABLES
+from claimguard.schema import CORE_TABLES, LOAD_TABLES, SCHEMAS, STORE_TABLES
 from claimguard.session import as_of_date, run_timestamp, scratch_path
+from claimguard.sources import csv_export as CSV
+from claimguard.sources import store as ST
 from claimguard.sources.tables import load_claims_tables, read_table
 
 
@@ -404,3 +409,61 @@ def approx_submission_delay_quantiles(spark: SparkSession, data_dir: str) -> Dat
 def patient_duplicate_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clusters of patient ids linked by SSN or by name and birth date."""
     return CL.patient_duplicate_clusters(read_table(spark, data_dir, "patients"))
+
+
+# ---------------------------------------------------------------- store, exports and runs
+
+
+def create_claims_tables(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Create the seven empty typed tables of the store, shaped like the given tables."""
+    out = store_dir or scratch_path(spark, "store")
+    schemas = {name: read_table(spark, data_dir, name).schema for name in STORE_TABLES}
+    return ST.create_tables(spark, out, schemas)
+
+
+def reload_claims_tables(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Replace the stored data set with the six given tables as one unit."""
+    out = store_dir or scratch_path(spark, "store")
+    return ST.reload_tables(spark, out, _store(spark, data_dir, LOAD_TABLES))
+
+
+def export_tables_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Export the six claims tables as CSV folders; rows written per table."""
+    out = out_dir or scratch_path(spark, "csv-export")
+    return CSV.export_tables_csv(spark, _store(spark, data_dir, LOAD_TABLES), out)
+
+
+def export_check_results_csv(
+    spark: SparkSession, data_dir: str, as_of=None, out_dir: str | None = None
+) -> DataFrame:
+    """Write every non-empty result table of a quality run as a CSV file."""
+    out = out_dir or scratch_path(spark, "results-csv")
+    t, results = _results(spark, data_dir, as_of)
+    return CSV.export_results_csv(spark, RUN.report_tables(t, results), out)
+
+
+def daily_qa_audit(
+    spark: SparkSession, data_dir: str, run_ts=None, log_dir: str | None = None
+) -> DataFrame:
+    """Run the three daily checks and append them to the quality log once.
+
+    ``log_dir`` is the log table; when it does not exist yet it is started
+    from the history stored with the data.
+    """
+    out = log_dir or scratch_path(spark, "quality-log")
+    ts = run_timestamp(spark, run_ts)
+    AU.ensure_log(spark, read_table(spark, data_dir, "data_quality_log"), out)
+    return AU.append_daily_audit(spark, load_claims_tables(spark, data_dir), ts, out)
+
+
+def full_qa_run(spark: SparkSession, data_dir: str, as_of=None, out_dir: str | None = None) -> DataFrame:
+    """Every check, analytics and score; report tables written; the sixteen check rows returned."""
+    out = out_dir or scratch_path(spark, "qa-run")
+    return RUN.full_qa_run(load_claims_tables(spark, data_dir), as_of_date(spark, as_of), out)
+
+
+def sql_check(spark: SparkSession, data_dir: str, checks=None, as_of=None) -> DataFrame:
+    """Run SQL checks (the standard pack by default) by name and tally their issue counts."""
+    chosen = checks if checks is not None else SQ.standard_sql_checks(as_of_date(spark, as_of))
+    summary, _ = SQ.run_sql_checks(spark, _store(spark, data_dir, LOAD_TABLES), chosen)
+    return summary

@@ -70,8 +70,8 @@ def run_timestamp(
 ) -> _dt.datetime:
     """The timestamp stamped on rows a run writes (UTC).
 
-    Defaults to the session setting, else to 06:00 UTC on the day after the
-    as-of date, so that a rerun of the same job writes the same rows.
+    Defaults to the session setting, else to 06:00 UTC on the as-of date, so
+    that a rerun of the same job writes the same rows.
     """
     if run_ts is None:
         run_ts = spark.conf.get(RUN_TS_CONF, None)
@@ -85,9 +85,8 @@ def run_timestamp(
 
 
 def run_timestamp_for(as_of: _dt.date) -> _dt.datetime:
-    """The default run time of a run as of a date: 06:00 UTC the next day."""
-    day = as_of + _dt.timedelta(days=1)
-    return _dt.datetime(day.year, day.month, day.day, 6, 0, 0)
+    """The default run time of a run as of a date: 06:00 UTC that day."""
+    return _dt.datetime(as_of.year, as_of.month, as_of.day, 6, 0, 0)
 
 
 def checkpoint_root(spark: SparkSession) -> str:
