@@ -31,7 +31,8 @@ from claimguard.schema import CORE_TABLES, LOAD_TABLES, SCHEMAS, STORE_TABLES
 from claimguard.session import as_of_date, run_timestamp, scratch_path
 from claimguard.sources import csv_export as CSV
 from claimguard.sources import store as ST
-from claimguard.sources.tables import load_claims_tables, read_table
+from claimguard.sources.tables import load_claims_tables, read_table, table_path
+from claimguard.streaming import claims_stream as STR
 
 
 # ---------------------------------------------------------------- quality checks
@@ -467,3 +468,33 @@ def sql_check(spark: SparkSession, data_dir: str, checks=None, as_of=None) -> Da
     chosen = checks if checks is not None else SQ.standard_sql_checks(as_of_date(spark, as_of))
     summary, _ = SQ.run_sql_checks(spark, _store(spark, data_dir, LOAD_TABLES), chosen)
     return summary
+
+
+# ---------------------------------------------------------------- streaming
+
+
+def streaming_claim_checks(spark: SparkSession, data_dir: str, as_of=None, out_dir: str | None = None) -> DataFrame:
+    """Running counts of the row-local claim checks over the claims read as a stream."""
+    out = out_dir or scratch_path(spark, "stream-checks")
+    return STR.streaming_claim_checks(spark, table_path(data_dir, "claims"), out, as_of_date(spark, as_of))
+
+
+def streaming_monthly_trends(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Claims and billed amount per service month, maintained as claims stream in."""
+    out = out_dir or scratch_path(spark, "stream-months")
+    return STR.streaming_monthly_trends(spark, table_path(data_dir, "claims"), out)
+
+
+def streaming_orphaned_claims(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Arriving claims with an unknown patient, appended once each."""
+    out = out_dir or scratch_path(spark, "stream-orphans")
+    patients = read_table(spark, data_dir, "patients")
+    return STR.streaming_orphaned_claims(spark, table_path(data_dir, "claims"), patients, out)
+
+
+def stream_claim_intake(spark: SparkSession, data_dir: str, run_ts=None, out_dir: str | None = None) -> DataFrame:
+    """Inbound claim files loaded as they arrive, each row once."""
+    out = out_dir or scratch_path(spark, "stream-intake")
+    return STR.stream_claim_intake(
+        spark, table_path(data_dir, "claim_intake"), out, run_timestamp(spark, run_ts)
+    )
