@@ -18,6 +18,7 @@ from claimguard.operators import clusters as CL
 from claimguard.operators import constraints as K
 from claimguard.operators import intake as I
 from claimguard.operators import loads as L
+from claimguard.operators import synth as SY
 
 from claimguard.plans import analytics as A
 from claimguard.plans import audit as AU
@@ -498,3 +499,64 @@ def stream_claim_intake(spark: SparkSession, data_dir: str, run_ts=None, out_dir
     return STR.stream_claim_intake(
         spark, table_path(data_dir, "claim_intake"), out, run_timestamp(spark, run_ts)
     )
+
+
+# ---------------------------------------------------------------- generated data
+
+
+def code_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The diagnosis and procedure lookups: the stored ones completed with the built-in codes."""
+    d, p = SY.merged_lookups(
+        spark, read_table(spark, data_dir, "diagnosis_codes"), read_table(spark, data_dir, "procedure_codes")
+    )
+    return d.select(
+        F.lit("diagnosis_codes").alias("lookup"), F.col("diagnosis_code").alias("code"), "description", "category"
+    ).unionByName(
+        p.select(F.lit("procedure_codes").alias("lookup"), F.col("procedure_code").alias("code"), "description", "category")
+    )
+
+
+def generate_claim_lines(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
+    """Lines for the stored claims, priced from the stored procedure lookup."""
+    lines = SY.generate_claim_lines(
+        read_table(spark, data_dir, "claims"), read_table(spark, data_dir, "procedure_codes"), seed
+    )
+    return lines.select(
+        "line_id", "claim_id", "line_number", "procedure_code", "units", "unit_price", "line_total", "service_date"
+    )
+
+
+def inject_defects(spark: SparkSession, data_dir: str, rules=SY.CLAIM_HEADER_DEFECTS) -> DataFrame:
+    """The stored claims with the header defects planted by claim id."""
+    claims = read_table(spark, data_dir, "claims")
+    return SY.inject_defects(claims, "claim_id", rules).select("claim_id", "patient_id", "claim_amount")
+
+
+def inject_total_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored lines with a 5% raise planted on every tenth reconciling claim."""
+    out = SY.inject_total_mismatch(read_table(spark, data_dir, "claims"), read_table(spark, data_dir, "claim_lines"))
+    return out.select("line_id", "claim_id", "line_total", "raised")
+
+
+def generate_claims_dataset(
+    spark: SparkSession, data_dir: str, seed: int = 42, as_of=None, out_dir: str | None = None
+) -> DataFrame:
+    """Generate a defect-seeded data set as large as the stored one, export it as CSV and load it.
+
+    The sizes are the stored tables' row counts and the lookups are the
+    stored ones completed with the built-in codes.  Returns the row counts
+    of the loaded tables.
+    """
+    out = out_dir or scratch_path(spark, "generated")
+    today = as_of_date(spark, as_of)
+    sizes = {
+        name: read_table(spark, data_dir, name).count() for name in ("patients", "providers", "claims")
+    }
+    d, p = SY.merged_lookups(
+        spark, read_table(spark, data_dir, "diagnosis_codes"), read_table(spark, data_dir, "procedure_codes")
+    )
+    tables = SY.generate_dataset(
+        spark, sizes["patients"], sizes["providers"], sizes["claims"], seed, today, d, p
+    )
+    CSV.export_tables_csv(spark, tables, f"{out}/csv")
+    return ST.reload_tables(spark, f"{out}/store", tables)

@@ -17,12 +17,12 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimguard.functions.columns import canonical_domain
 from claimguard.schema import CLAIM_STATUSES, CLAIM_TYPES, CLAIMS, RULES, RUN_TS, SCHEMAS
-from claimguard.session import checkpoint_root
+from claimguard.operators.ordering import number_in_order
 
 INTAKE_KEYS = ("file_name", "row_number")
 ID_COLUMNS = ("claim_id", "patient_id", "provider_id")
@@ -217,39 +217,6 @@ def assign_claim_ids(intake: DataFrame, claims: DataFrame) -> DataFrame:
     return kept.unionByName(assigned)
 
 
-def number_in_order(df: DataFrame, order: list[str]) -> DataFrame:
-    """Add ``_seq`` = 1, 2, ... in ``order`` without a single-partition window.
-
-    The range-partitioned, sorted rows are checkpointed so that partition
-    ids and positions are fixed even if a task is retried.  A row's
-    position inside its partition comes from ``monotonically_increasing_id``
-    (partition index in the upper bits, record index in the lower 33), and
-    each partition's offset from a tiny per-partition count.
-    """
-    spark = df.sparkSession
-    checkpoint_root(spark)
-    parts = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    ranged = df.repartitionByRange(parts, *order).sortWithinPartitions(*order).checkpoint()
-    located = ranged.withColumn("_part", F.spark_partition_id()).withColumn(
-        "_pos",
-        F.monotonically_increasing_id() - F.shiftleft(F.col("_part").cast("long"), 33) + 1,
-    )
-    sizes = located.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
-    # One row per partition: a window over it is bounded by the partition count.
-    offsets = sizes.withColumn(
-        "_offset",
-        F.coalesce(
-            F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)),
-            F.lit(0),
-        ),
-    ).select("_part", "_offset")
-    return (
-        located.join(F.broadcast(offsets), "_part")
-        .withColumn("_seq", (F.col("_offset") + F.col("_pos")).cast("long"))
-        .drop("_part", "_pos", "_offset")
-    )
-
-
 def accepted_claims(validated_rows: DataFrame, run_ts: _dt.datetime) -> DataFrame:
     """Accepted typed rows in claims column order, stamped with created_date."""
     return (

@@ -13,6 +13,7 @@ from claimguard.operators import changes as CH
 from claimguard.operators import constraints as K
 from claimguard.operators import intake as I
 from claimguard.operators import loads as L
+from claimguard.operators.ordering import number_in_order, running_offsets
 from claimguard.schema import CLAIMS, STORE_TABLES
 from claimguard.sources.tables import read_table
 from tests.conftest import assert_same_rows
@@ -129,7 +130,7 @@ def test_assign_claim_ids_continues_after_largest(spark):
 
 def test_numbering_is_consecutive_across_partitions(spark):
     df = spark.range(0, 5000).select((F.col("id") * 7919 % 5000).alias("k")).repartition(13)
-    seq = I.number_in_order(df, ["k"]).collect()
+    seq = number_in_order(df, ["k"]).collect()
     assert sorted(r["_seq"] for r in seq) == list(range(1, 5001))
     assert all(r["_seq"] == r["k"] + 1 for r in seq)
 
@@ -164,3 +165,14 @@ def test_patient_changes_match_sql(spark, sf001_dir, odd_dir, duck_sf001, duck_o
         read_table(spark, folder, "patients"), read_table(spark, folder, "patient_changes"), RUN_TS
     )
     assert_same_rows(merged, con, CH.apply_patient_changes_sql(RUN_TS))
+
+
+def test_running_offsets_match_a_cumulative_sum(spark):
+    df = spark.range(0, 3000).select(
+        (F.col("id") * 7 % 3000).alias("k"), (F.col("id") % 5 + 1).alias("size")
+    ).repartition(11)
+    rows = sorted((r["k"], r["size"], r["_before"]) for r in running_offsets(df, ["k"], "size").collect())
+    total = 0
+    for k, size, before in rows:
+        assert before == total
+        total += size
