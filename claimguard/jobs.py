@@ -441,7 +441,9 @@ def export_check_results_csv(
     """Write every non-empty result table of a quality run as a CSV file."""
     out = out_dir or scratch_path(spark, "results-csv")
     t, results = _results(spark, data_dir, as_of)
-    return CSV.export_results_csv(spark, RUN.report_tables(t, results), out)
+    results = results.checkpoint()
+    tables = {name: df.checkpoint() for name, df in RUN.report_tables(t, results).items()}
+    return CSV.export_results_csv(spark, tables, out)
 
 
 def daily_qa_audit(

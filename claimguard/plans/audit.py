@@ -2,7 +2,9 @@
 
 Three checks run on the claims table every day (orphaned claims, groups of
 reused claim numbers, future-dated claims) and each result becomes one row
-of the ``data_quality_log`` table, which is partitioned by run date.
+of the ``data_quality_log`` table.  The log gains three rows a day, so it
+is kept unpartitioned: each append adds one small file instead of one
+folder per day.
 
 Appending is safe to repeat: a run whose rows (same check time and names)
 are already in the log appends nothing.  Only one writer may append at a
@@ -75,19 +77,13 @@ def daily_log_rows(t: ClaimsTables, run_ts: _dt.datetime, first_log_id: int | No
     )
 
 
-def _with_run_date(df: DataFrame) -> DataFrame:
-    return df.withColumn("run_date", F.to_date("check_date"))
-
-
 def read_log(spark: SparkSession, log_dir: str) -> DataFrame:
     return spark.read.schema(DATA_QUALITY_LOG).parquet(log_dir).select(*DATA_QUALITY_LOG.names)
 
 
 def start_log(history: DataFrame, log_dir: str) -> None:
     """Create the log table from an earlier history (done once, before the first append)."""
-    _with_run_date(history.select(*DATA_QUALITY_LOG.names)).write.mode("errorifexists").partitionBy(
-        "run_date"
-    ).parquet(log_dir)
+    history.select(*DATA_QUALITY_LOG.names).write.mode("errorifexists").parquet(log_dir)
 
 
 class LogBusy(RuntimeError):
@@ -110,7 +106,7 @@ def append_daily_audit(
         if done == 0:
             top = existing.agg(F.coalesce(F.max("log_id"), F.lit(0))).first()[0]
             rows = daily_log_rows(t, run_ts, top + 1)
-            _with_run_date(rows).write.mode("append").partitionBy("run_date").parquet(log_dir)
+            rows.coalesce(1).write.mode("append").parquet(log_dir)
     finally:
         delete_own_file(spark, lock)
     return (

@@ -1,7 +1,9 @@
 """The full quality run: every check, the analytics and the score, written as report tables.
 
 The sixteen-row check result is computed once and checkpointed; every
-report table is derived from it or from one aggregate over the claims.
+report table is derived from it or from one aggregate over the claims, and
+is itself checkpointed once so that checking, writing and exporting it do
+not compute it again.
 Each report table is written with overwrite into its own folder of the
 output directory (Spark's commit protocol leaves no partial files behind a
 failed write), together with CSV copies and a run-status row written last.
@@ -67,7 +69,8 @@ def full_qa_run(t: ClaimsTables, as_of: _dt.date, out_dir: str) -> DataFrame:
     base = out_dir.rstrip("/")
     try:
         results = S.run_checks(t, as_of).checkpoint()
-        tables = report_tables(t, results)
+        # Each report is computed once; the writes below read the checkpoint.
+        tables = {name: df.checkpoint() for name, df in report_tables(t, results).items()}
         for name, df in tables.items():
             if not df.isEmpty():
                 df.write.mode("overwrite").parquet(f"{base}/{folder_name(name)}")
