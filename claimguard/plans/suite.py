@@ -1,7 +1,8 @@
 """Evaluating the checks together, and the summaries built on their counts.
 
-``run_checks`` evaluates all sixteen checks as one Spark job.  Row-local
-rules of a table are fused into a single aggregate over that table, each
+``run_checks`` evaluates all sixteen checks as one Spark job.  Ten of them
+come from one pass over the claims joined at key grain (see
+``claim_pass``); the others are grouped aggregates of their own.  Each
 source contributes partial counts as rows ``(number, n)``, and the partial
 counts are summed per check.  Every check keeps its row, with 0 when it
 found nothing.
@@ -56,22 +57,78 @@ def check_catalog(spark: SparkSession) -> DataFrame:
     )
 
 
+def line_facts(t: ClaimsTables, tol=C.DEFAULT_TOL) -> DataFrame:
+    """One row per claim id of the lines (null id included): totals and line-level counts."""
+    return t.claim_lines.groupBy("claim_id").agg(
+        F.count(F.lit(1)).alias("n_lines"),
+        F.sum("line_total").alias("calculated_total"),
+        F.count_if(C._line_error(tol)).alias("calc"),
+        (F.count_if(F.col("line_total") < 0) + F.count_if(F.col("unit_price") < 0)).alias("neg_line"),
+    )
+
+
+def claim_pass(t: ClaimsTables, as_of: _dt.date, tol=C.DEFAULT_TOL) -> DataFrame:
+    """Counts of the checks answered by one pass over claims joined at key grain.
+
+    Claims meet one row per patient id (rows, male rows), one row per
+    provider id and one row per claim id of the lines, so every join is
+    one-to-one; the lines side is a full outer join, which also finds lines
+    of unknown claims.  Checks 1.1, 1.2, 1.3, 2.1, 2.3, 2.4, 3.1, 3.3, 3.4
+    and the claims part of 3.5 come out of a single aggregate.
+    """
+    patients = (
+        t.patients.filter(F.col("patient_id").isNotNull())
+        .groupBy("patient_id")
+        .agg(
+            F.count(F.lit(1)).alias("p_rows"),
+            F.count_if(C._male(F.col("gender"))).alias("p_male"),
+        )
+    )
+    providers = (
+        t.providers.filter(F.col("provider_id").isNotNull())
+        .groupBy("provider_id")
+        .agg(F.lit(True).alias("known_provider"))
+    )
+    claims = (
+        t.claims.select(
+            "claim_id", "patient_id", "provider_id", "claim_number", "claim_amount",
+            "paid_amount", "service_start_date", "service_end_date", "diagnosis_codes",
+        )
+        .withColumn("is_claim", F.lit(True))
+        .join(patients, "patient_id", "left")
+        .join(providers, "provider_id", "left")
+    )
+    both = claims.join(line_facts(t, tol), "claim_id", "full")
+    claim = F.col("is_claim").isNotNull()
+
+    def count_claims(cond):
+        return F.count_if(claim & F.coalesce(cond, F.lit(False)))
+
+    mismatch = F.abs(F.col("claim_amount") - F.col("calculated_total")) > C._tol(tol)
+    return both.agg(
+        count_claims(F.col("p_rows").isNull()).alias("c11"),
+        F.coalesce(F.sum(F.when(~claim, F.col("n_lines"))), F.lit(0)).alias("c12"),
+        count_claims(F.col("known_provider").isNull()).alias("c13"),
+        count_claims(mismatch).alias("c21"),
+        F.coalesce(F.sum("calc"), F.lit(0)).alias("c23"),
+        (
+            count_claims(F.col("claim_amount") < 0)
+            + count_claims(F.col("paid_amount") < 0)
+            + F.coalesce(F.sum("neg_line"), F.lit(0))
+        ).alias("c24"),
+        F.coalesce(
+            F.sum(F.when(claim & C._has_letter_o(F.col("diagnosis_codes")), F.col("p_male"))), F.lit(0)
+        ).alias("c31"),
+        count_claims(C._future(as_of)).alias("c33"),
+        count_claims(C._reversed()).alias("c34"),
+        count_claims(F.col("claim_number").isNull()).alias("c35"),
+    )
+
+
 def partial_counts(
     t: ClaimsTables, as_of: _dt.date, tol=C.DEFAULT_TOL, k: float = C.DEFAULT_K
 ) -> DataFrame:
     """Partial issue counts ``(number, n)`` from every source, to be summed per check."""
-    claims_row = t.claims.agg(
-        F.count_if(F.col("claim_amount") < 0).alias("neg_claim"),
-        F.count_if(F.col("paid_amount") < 0).alias("neg_paid"),
-        F.count_if(C._future(as_of)).alias("future"),
-        F.count_if(C._reversed()).alias("reversed"),
-        F.count_if(F.col("claim_number").isNull()).alias("no_number"),
-    )
-    lines_row = t.claim_lines.agg(
-        F.count_if(C._line_error(tol)).alias("calc"),
-        F.count_if(F.col("line_total") < 0).alias("neg_total"),
-        F.count_if(F.col("unit_price") < 0).alias("neg_price"),
-    )
     patients_row = t.patients.agg(
         F.count_if(F.col("first_name").isNull() | F.col("last_name").isNull()).alias("no_name")
     )
@@ -86,18 +143,15 @@ def partial_counts(
     surplus = C.duplicate_claim_numbers(t).agg(F.sum("surplus").alias("n")).select(
         F.lit("2.2").alias("number"), "n"
     )
+    fused = {
+        "c11": "1.1", "c12": "1.2", "c13": "1.3", "c21": "2.1", "c23": "2.3", "c24": "2.4",
+        "c31": "3.1", "c33": "3.3", "c34": "3.4", "c35": "3.5",
+    }
     parts = [
-        _partials(claims_row, {"neg_claim": "2.4", "neg_paid": "2.4", "future": "3.3",
-                               "reversed": "3.4", "no_number": "3.5"}),
-        _partials(lines_row, {"calc": "2.3", "neg_total": "2.4", "neg_price": "2.4"}),
+        _partials(claim_pass(t, as_of, tol), fused),
         _partials(patients_row, {"no_name": "3.5"}),
         _partials(providers_row, {"no_npi": "3.5"}),
-        _counted("1.1", C.orphaned_claims(t)),
-        _counted("1.2", C.orphaned_claim_lines(t)),
-        _counted("1.3", C.invalid_providers(t)),
-        _counted("2.1", C.claim_total_mismatch(t, tol)),
         surplus,
-        _counted("3.1", C.gender_diagnosis_conflict(t)),
         _counted("3.2", C.age_inappropriate_service(t)),
         _counted("4.1", C.exact_duplicate_claims(t)),
         _counted("4.2", C.duplicate_patients(t)),
