@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from claimguard.functions.columns import ci_ai
@@ -90,32 +90,74 @@ class LogBusy(RuntimeError):
     """Another writer is appending to the quality log."""
 
 
-def append_daily_audit(
-    spark: SparkSession, t: ClaimsTables, run_ts: _dt.datetime, log_dir: str
-) -> DataFrame:
-    """Append this run's three rows to the log (once) and return them as stored."""
+def _locked(spark: SparkSession, log_dir: str, owner: str):
     lock = f"{log_dir.rstrip('/')}/_writer.lock"
-    if not create_file(spark, lock, run_ts.isoformat()):
+    if not create_file(spark, lock, owner):
         raise LogBusy(f"the quality log at {log_dir} is locked by another writer")
+    return lock
+
+
+def append_quality_log(
+    spark: SparkSession, rows: DataFrame, log_dir: str, run_ts: _dt.datetime
+) -> DataFrame:
+    """Append check results to the log once; return them as stored.
+
+    ``rows`` holds at least check_name and issue_count (table_name,
+    severity, details optional).  Each gets the next log_id in row order of
+    ``check_name``, ``check_date`` = run_ts, the declared defaults (severity
+    Medium, not resolved) for absent columns, and no resolution date.  Rows
+    whose (check_date, check_name) are already stored are not appended
+    again.  The rows are few (one per check), so they are numbered after a
+    sort in one partition.
+    """
+    lock = _locked(spark, log_dir, run_ts.isoformat())
     try:
-        names = [name for name, _, _ in DAILY_CHECKS]
         existing = read_log(spark, log_dir)
-        done = existing.filter(
-            (F.col("check_date") == F.lit(run_ts)) & F.col("check_name").isin(names)
-        ).count()
-        if done == 0:
-            top = existing.agg(F.coalesce(F.max("log_id"), F.lit(0))).first()[0]
-            rows = daily_log_rows(t, run_ts, top + 1)
-            rows.coalesce(1).write.mode("append").parquet(log_dir)
+        stored = existing.filter(F.col("check_date") == F.lit(run_ts)).select("check_name")
+        fresh = rows.join(stored, "check_name", "left_anti")
+        filled = fresh
+        for column, value in (("table_name", None), ("severity", "Medium"), ("details", None)):
+            if column not in filled.columns:
+                filled = filled.withColumn(column, F.lit(value).cast("string"))
+        top = existing.agg(F.coalesce(F.max("log_id"), F.lit(0)).alias("_top"))
+        order = [F.col("_order")] if "_order" in filled.columns else [F.col("check_name")]
+        numbered = filled.crossJoin(top).withColumn(
+            "log_id", F.col("_top") + F.row_number().over(Window.orderBy(*order))
+        )
+        new_rows = numbered.select(
+            F.col("log_id").cast("long"),
+            F.lit(run_ts).cast("timestamp").alias("check_date"),
+            "check_name",
+            "table_name",
+            F.col("issue_count").cast("long"),
+            "severity",
+            "details",
+            F.lit(False).alias("is_resolved"),
+            F.lit(None).cast("timestamp").alias("resolution_date"),
+        ).checkpoint()
+        if not new_rows.isEmpty():
+            new_rows.coalesce(1).write.mode("append").parquet(log_dir)
     finally:
         delete_own_file(spark, lock)
+    names = rows.select("check_name")
     return (
         read_log(spark, log_dir)
-        .filter((F.col("check_date") == F.lit(run_ts)) & F.col("check_name").isin(names))
+        .filter(F.col("check_date") == F.lit(run_ts))
+        .join(names, "check_name", "left_semi")
         .orderBy("log_id")
     )
 
 
+def append_daily_audit(
+    spark: SparkSession, t: ClaimsTables, run_ts: _dt.datetime, log_dir: str
+) -> DataFrame:
+    """Append this run's three rows to the log (once) and return them as stored."""
+    rows = daily_log_rows(t, run_ts).select(
+        "check_name", "table_name", "issue_count", "severity", "details", F.col("log_id").alias("_order")
+    )
+    return append_quality_log(spark, rows, log_dir, run_ts)
+
+
 def ensure_log(spark: SparkSession, history: DataFrame, log_dir: str) -> None:
     if not path_exists(spark, log_dir):
         start_log(history, log_dir)

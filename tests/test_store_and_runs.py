@@ -171,3 +171,26 @@ def test_sql_checks_keep_going(spark, sf001_dir):
     assert rows["Lines Per Claim"]["issue_count"] is None and rows["Lines Per Claim"]["severity"] is None
     assert rows["Future Dates"]["issue_count"] == 245 or rows["Future Dates"]["status"] == "ok"
     assert "Broken" not in kept and kept["Orphaned Claims"].count() == 1
+
+
+def test_generic_log_append(spark, sf001_dir):
+    log = os.path.join(fresh("log-"), "data_quality_log")
+    history = read_table(spark, sf001_dir, "data_quality_log")
+    AU.ensure_log(spark, history, log)
+    rows = spark.createDataFrame([("Ad-hoc Width Check", 7)], "check_name string, issue_count long")
+    out = AU.append_quality_log(spark, rows, log, RUN_TS).collect()
+    AU.append_quality_log(spark, rows, log, RUN_TS)
+    assert len(out) == 1 and out[0]["severity"] == "Medium" and out[0]["is_resolved"] is False
+    assert out[0]["log_id"] == history.agg(F.max("log_id")).first()[0] + 1
+    assert AU.read_log(spark, log).count() == history.count() + 1
+
+
+def test_views_answer_sql(spark, sf001_dir):
+    from claimguard.plans.views import register_views
+
+    names = register_views(spark, sf001_dir)
+    assert "claim_summary" in names
+    n = spark.sql("SELECT COUNT(*) FROM claim_summary WHERE amount_validation = 'Mismatch'").first()[0]
+    assert n > 0
+    labels = {r[0] for r in spark.sql("SELECT DISTINCT action_required FROM qa_summary_report").collect()}
+    assert labels <= {"Immediate Action Required", "Needs Review", "Passed", "Monitor"}
