@@ -210,8 +210,8 @@ def assign_claim_ids(intake: DataFrame, claims: DataFrame) -> DataFrame:
     )
     need = rows.filter(F.col("_parsed").isNull()).select(*INTAKE_KEYS)
     numbered = number_in_order(need, list(INTAKE_KEYS))
-    top = claims.agg(F.coalesce(F.max("claim_id"), F.lit(0)).cast("long").alias("_m"))
-    assigned = numbered.crossJoin(F.broadcast(top)).select(
+    top = claims.agg(F.coalesce(F.max("claim_id"), F.lit(0)).cast("long")).scalar()
+    assigned = numbered.withColumn("_m", top).select(
         *INTAKE_KEYS, (F.col("_m") + F.col("_seq")).alias("claim_id"), F.lit(True).alias("assigned")
     )
     return kept.unionByName(assigned)

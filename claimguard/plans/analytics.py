@@ -2,8 +2,9 @@
 
 Claims are always aggregated to the grain of the dimension (patient or
 provider) before they meet the dimension, so joins carry one row per key
-instead of one per claim.  Shares of a total divide by a one-row aggregate
-broadcast to the grouped rows, never by an unpartitioned window.
+instead of one per claim.  Shares of a total divide by a scalar subquery
+(a global count computed once and used as a value), never by an
+unpartitioned window.
 """
 
 from __future__ import annotations
@@ -30,8 +31,14 @@ def _share(count: Column, total: Column, scale: int) -> Column:
     return F.round(pct, scale)
 
 
-def _claims_total(claims: DataFrame) -> DataFrame:
-    return claims.agg(F.count(F.lit(1)).alias("_all"))
+def _claims_total(claims: DataFrame) -> Column:
+    """Number of claims, as a scalar subquery."""
+    return claims.agg(F.count(F.lit(1))).scalar()
+
+
+def row_count(df: DataFrame) -> Column:
+    """Row count of a table, as a scalar subquery."""
+    return df.agg(F.count(F.lit(1))).scalar()
 
 
 # ---------------------------------------------------------------- dashboard
@@ -74,9 +81,10 @@ def quality_dashboard(t: ClaimsTables, as_of: _dt.date) -> DataFrame:
     matched = (
         t.claims.filter(F.col("patient_id").isNotNull())
         .join(t.patients.select("patient_id"), "patient_id", "left_semi")
-        .agg(F.count_distinct("claim_id").alias("total_claims"))
+        .agg(F.count_distinct("claim_id"))
+        .scalar()
     )
-    return totals.crossJoin(matched).select(
+    return totals.withColumn("total_claims", matched).select(
         F.lit("Data Quality Dashboard").alias("report_name"),
         F.lit(as_of).alias("report_date"),
         F.col("total_patients").cast("long").alias("total_patients"),
@@ -107,9 +115,8 @@ def _status_groups(claims: DataFrame) -> DataFrame:
 def status_distribution(t: ClaimsTables) -> DataFrame:
     """Claims per status with billed total, average and share as '22.00%' text."""
     groups = _status_groups(t.claims)
-    total = F.broadcast(_claims_total(t.claims))
     return (
-        groups.crossJoin(total)
+        groups.withColumn("_all", _claims_total(t.claims))
         .select(
             "status",
             "claim_count",
@@ -128,9 +135,8 @@ def status_counts(t: ClaimsTables) -> DataFrame:
     groups = t.claims.groupBy(F.lower("status").alias("_status")).agg(
         F.min("status").alias("status"), F.count(F.lit(1)).alias("claim_count")
     )
-    total = F.broadcast(_claims_total(t.claims))
     return (
-        groups.crossJoin(total)
+        groups.withColumn("_all", _claims_total(t.claims))
         .select(
             "status",
             "claim_count",
@@ -252,19 +258,12 @@ def financial_summary(t: ClaimsTables) -> DataFrame:
 
 def table_counts(t: ClaimsTables) -> DataFrame:
     """Row counts of the four tables, repeats and invalid rows included, in one row."""
-    counts = [
-        df.agg(F.count(F.lit(1)).alias(f"{name}_count"))
-        for name, df in (
-            ("patients", t.patients),
-            ("providers", t.providers),
-            ("claims", t.claims),
-            ("claim_lines", t.claim_lines),
-        )
-    ]
-    out = counts[0]
-    for c in counts[1:]:
-        out = out.crossJoin(c)
-    return out
+    return t.patients.agg(F.count(F.lit(1)).alias("patients_count")).select(
+        "patients_count",
+        row_count(t.providers).alias("providers_count"),
+        row_count(t.claims).alias("claims_count"),
+        row_count(t.claim_lines).alias("claim_lines_count"),
+    )
 
 
 # ---------------------------------------------------------------- patients

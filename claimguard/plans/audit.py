@@ -119,9 +119,9 @@ def append_quality_log(
         for column, value in (("table_name", None), ("severity", "Medium"), ("details", None)):
             if column not in filled.columns:
                 filled = filled.withColumn(column, F.lit(value).cast("string"))
-        top = existing.agg(F.coalesce(F.max("log_id"), F.lit(0)).alias("_top"))
+        top = existing.agg(F.coalesce(F.max("log_id"), F.lit(0))).scalar()
         order = [F.col("_order")] if "_order" in filled.columns else [F.col("check_name")]
-        numbered = filled.crossJoin(top).withColumn(
+        numbered = filled.withColumn("_top", top).withColumn(
             "log_id", F.col("_top") + F.row_number().over(Window.orderBy(*order))
         )
         new_rows = numbered.select(

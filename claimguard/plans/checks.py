@@ -9,7 +9,7 @@ of the audit: 1.x references, 2.x money, 3.x clinical and date logic,
 Scale notes: every join keeps its null keys out of the shuffle (a null key
 never matches, so such rows are decided without a join); aggregates run
 partially before the shuffle; the one global statistic (check 6.1) is a
-single row and is the only side broadcast explicitly.
+single row, used as a scalar subquery.
 """
 
 from __future__ import annotations
@@ -322,22 +322,34 @@ def submission_delays(claims: DataFrame) -> DataFrame:
     )
 
 
-def unusual_submission_timing(t: ClaimsTables, k: float = DEFAULT_K) -> DataFrame:
-    """6.1: claims whose submission delay lies more than k population deviations from the mean.
+def delay_statistics(delays: DataFrame) -> Column:
+    """Mean and population deviation of ``delay_days``, as one scalar struct.
 
-    The mean and deviation are one global row, broadcast to the scan.
+    A scalar subquery: computed once by a global aggregate and used as a
+    value in the scan, without a join.
     """
+    return delays.agg(
+        F.struct(
+            F.avg("delay_days").cast("double").alias("mean_delay"),
+            F.stddev_pop("delay_days").cast("double").alias("sd_delay"),
+        )
+    ).scalar()
+
+
+def unusual_submission_timing(t: ClaimsTables, k: float = DEFAULT_K) -> DataFrame:
+    """6.1: claims whose submission delay lies more than k population deviations from the mean."""
     delays = submission_delays(t.claims).select("claim_id", "delay_days")
-    stats = delays.agg(
-        F.avg("delay_days").cast("double").alias("mean_delay"),
-        F.stddev_pop("delay_days").cast("double").alias("sd_delay"),
-    )
     return (
-        delays.crossJoin(F.broadcast(stats))
+        delays.withColumn("_stats", delay_statistics(delays))
+        .select(
+            "claim_id",
+            "delay_days",
+            F.col("_stats.mean_delay").alias("mean_delay"),
+            F.col("_stats.sd_delay").alias("sd_delay"),
+        )
         .filter(
             F.abs(F.col("delay_days") - F.col("mean_delay")) > F.lit(float(k)) * F.col("sd_delay")
         )
-        .select("claim_id", "delay_days", "mean_delay", "sd_delay")
     )
 
 

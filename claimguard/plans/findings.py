@@ -47,11 +47,7 @@ def claim_flags(
         .filter(F.col("_n") >= 2)
         .select(*[F.col(c).alias(f"_g_{c}") for c in C.EXACT_DUPLICATE_KEYS], F.lit(True).alias("_exact_dup"))
     )
-    delays = C.submission_delays(t.claims)
-    stats = delays.agg(
-        F.avg("delay_days").cast("double").alias("_mean"),
-        F.stddev_pop("delay_days").cast("double").alias("_sd"),
-    )
+    stats = C.delay_statistics(C.submission_delays(t.claims))
     totals = C.line_totals_per_claim(t.claim_lines)
     same_day = C.back_to_back_duplicates(t).select("claim_id", F.lit(True).alias("_same_day"))
 
@@ -65,7 +61,7 @@ def claim_flags(
             [F.col(c).eqNullSafe(F.col(f"_g_{c}")) for c in C.EXACT_DUPLICATE_KEYS],
             "left",
         )
-        .crossJoin(F.broadcast(stats))
+        .withColumn("_stats", stats)
         .join(totals, "claim_id", "left")
         .join(same_day, "claim_id", "left")
     )
@@ -81,7 +77,7 @@ def claim_flags(
         "3.4": C._reversed(),
         "3.5": F.col("claim_number").isNull(),
         "4.1": F.col("_exact_dup").isNotNull(),
-        "6.1": F.abs(delay - F.col("_mean")) > F.lit(float(k)) * F.col("_sd"),
+        "6.1": F.abs(delay - F.col("_stats.mean_delay")) > F.lit(float(k)) * F.col("_stats.sd_delay"),
         "6.2": F.col("_same_day").isNotNull(),
     }
     labels = F.array_compact(

@@ -18,8 +18,8 @@ from claimguard.sources.tables import ClaimsTables
 
 def summary_statistics(t: ClaimsTables, results: DataFrame) -> DataFrame:
     """One 13-column row: table counts, date range, money totals, issues and score."""
-    counts = A.table_counts(t)
     claims_row = t.claims.agg(
+        F.count(F.lit(1)).alias("claims_count"),
         F.min("service_start_date").alias("min_claim_date"),
         F.max("service_start_date").alias("max_claim_date"),
         F.sum("claim_amount").alias("total_billed"),
@@ -28,14 +28,12 @@ def summary_statistics(t: ClaimsTables, results: DataFrame) -> DataFrame:
         F.count_if(F.lower("status") == "denied").alias("denied_count"),
         F.count_if(F.lower("status") == "paid").alias("paid_count"),
     )
-    issues = results.agg(
-        F.coalesce(F.sum("issue_count"), F.lit(0)).cast("long").alias("total_issues")
-    )
-    return counts.crossJoin(claims_row).crossJoin(issues).select(
-        "patients_count",
-        "providers_count",
+    issues = results.agg(F.coalesce(F.sum("issue_count"), F.lit(0)).cast("long")).scalar()
+    return claims_row.withColumn("total_issues", issues).select(
+        A.row_count(t.patients).alias("patients_count"),
+        A.row_count(t.providers).alias("providers_count"),
         "claims_count",
-        "claim_lines_count",
+        A.row_count(t.claim_lines).alias("claim_lines_count"),
         "min_claim_date",
         "max_claim_date",
         "total_billed",
@@ -112,12 +110,11 @@ def executive_summary(t: ClaimsTables, results: DataFrame) -> DataFrame:
     claims_row = t.claims.agg(
         F.count(F.lit(1)).alias("total_claims"), F.sum("claim_amount").alias("_billed")
     )
-    patients_row = t.patients.agg(F.count(F.lit(1)).alias("total_patients"))
-    issues = results.agg(F.coalesce(F.sum("issue_count"), F.lit(0)).alias("_issues"))
+    issues = results.agg(F.coalesce(F.sum("issue_count"), F.lit(0))).scalar()
     score = score_expression(F.col("_issues"), F.col("total_claims"))
-    return claims_row.crossJoin(patients_row).crossJoin(issues).select(
+    return claims_row.withColumn("_issues", issues).select(
         "total_claims",
-        "total_patients",
+        A.row_count(t.patients).alias("total_patients"),
         money_text(F.col("_billed")).alias("total_billed_text"),
         F.concat(F.format_number(score, 2), F.lit("%")).alias("quality_score_text"),
     )

@@ -262,8 +262,8 @@ def score_expression(total_issues, claims_count):
 def quality_score(results: DataFrame, claims: DataFrame) -> DataFrame:
     """total_issues, claims_count and the clamped quality score, in one row."""
     issues = results.agg(F.coalesce(F.sum("issue_count"), F.lit(0)).cast("long").alias("total_issues"))
-    count = claims.agg(F.count(F.lit(1)).alias("claims_count"))
-    return issues.crossJoin(count).select(
+    count = claims.agg(F.count(F.lit(1))).scalar()
+    return issues.withColumn("claims_count", count).select(
         "total_issues",
         "claims_count",
         score_expression(F.col("total_issues"), F.col("claims_count")).alias("quality_score"),
