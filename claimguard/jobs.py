@@ -24,6 +24,7 @@ from claimguard.plans import analytics as A
 from claimguard.plans import audit as AU
 from claimguard.plans import checks as C
 from claimguard.plans import findings as FD
+from claimguard.plans import line_findings as LF
 from claimguard.plans import report as R
 from claimguard.plans import run as RUN
 from claimguard.plans import sqlcheck as SQ
@@ -562,3 +563,21 @@ def generate_claims_dataset(
     )
     CSV.export_tables_csv(spark, tables, f"{out}/csv")
     return ST.reload_tables(spark, f"{out}/store", tables)
+
+
+# ---------------------------------------------------------------- further reports
+
+
+def line_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Claim lines failing line-level checks, with the list of checks."""
+    return LF.line_findings(load_claims_tables(spark, data_dir))
+
+
+def intake_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per inbound file: deliveries, distinct rows, accepted and rejected rows, top reason."""
+    return LF.intake_file_report(read_table(spark, data_dir, "claim_intake"))
+
+
+def quality_log_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per logged check and month: runs, mean issue count and monthly change."""
+    return LF.quality_log_trend(read_table(spark, data_dir, "data_quality_log"))
