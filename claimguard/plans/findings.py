@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimguard.functions.columns import ci_ai, year_month
+from claimguard.operators.joins import left_join_nonnull
 from claimguard.plans import checks as C
 from claimguard.sources.tables import ClaimsTables
 
@@ -37,9 +38,15 @@ def claim_flags(
     providers = t.providers.filter(F.col("provider_id").isNotNull()).groupBy("provider_id").agg(
         F.lit(True).alias("_known_provider")
     )
-    # First claim id of each claim-number group (case/accent-insensitive).
-    number_groups = t.claims.groupBy(ci_ai("claim_number").alias("_group_key")).agg(
-        F.min("claim_id").alias("_first_in_number")
+    # First claim id of each claim-number group (case/accent-insensitive); the
+    # null group is one value, so its claims need no join.
+    number_groups = (
+        t.claims.filter(F.col("claim_number").isNotNull())
+        .groupBy(ci_ai("claim_number").alias("_number_key"))
+        .agg(F.min("claim_id").alias("_first_in_number"))
+    )
+    first_unnumbered = (
+        t.claims.filter(F.col("claim_number").isNull()).agg(F.min("claim_id")).scalar()
     )
     exact_groups = (
         t.claims.groupBy(*C.EXACT_DUPLICATE_KEYS)
@@ -51,12 +58,15 @@ def claim_flags(
     totals = C.line_totals_per_claim(t.claim_lines)
     same_day = C.back_to_back_duplicates(t).select("claim_id", F.lit(True).alias("_same_day"))
 
+    keyed = claims.withColumn("_number_key", ci_ai("claim_number"))
+    keyed = left_join_nonnull(keyed, patients, "patient_id")
+    keyed = left_join_nonnull(keyed, providers, "provider_id")
+    keyed = left_join_nonnull(keyed, number_groups, "_number_key").withColumn(
+        "_first_in_number",
+        F.when(F.col("claim_number").isNull(), first_unnumbered).otherwise(F.col("_first_in_number")),
+    )
     joined = (
-        claims.withColumn("_number_key", ci_ai("claim_number"))
-        .join(patients, "patient_id", "left")
-        .join(providers, "provider_id", "left")
-        .join(number_groups, F.col("_number_key").eqNullSafe(F.col("_group_key")), "left")
-        .join(
+        keyed.join(
             exact_groups,
             [F.col(c).eqNullSafe(F.col(f"_g_{c}")) for c in C.EXACT_DUPLICATE_KEYS],
             "left",

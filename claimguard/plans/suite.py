@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from claimguard.operators.joins import left_join_nonnull
 from claimguard.plans import checks as C
 from claimguard.schema import SEVERITY_ORDER
 from claimguard.sources.tables import ClaimsTables
@@ -95,9 +96,8 @@ def claim_pass(t: ClaimsTables, as_of: _dt.date, tol=C.DEFAULT_TOL) -> DataFrame
             "paid_amount", "service_start_date", "service_end_date", "diagnosis_codes",
         )
         .withColumn("is_claim", F.lit(True))
-        .join(patients, "patient_id", "left")
-        .join(providers, "provider_id", "left")
     )
+    claims = left_join_nonnull(left_join_nonnull(claims, patients, "patient_id"), providers, "provider_id")
     both = claims.join(line_facts(t, tol), "claim_id", "full")
     claim = F.col("is_claim").isNotNull()
 
