@@ -68,6 +68,12 @@ def delete_own_file(spark: SparkSession, path: str) -> None:
     fs.delete(jpath, False)
 
 
+def delete_own_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder this run wrote and no longer needs."""
+    fs, jpath = _fs(spark, path)
+    fs.delete(jpath, True)
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     fs, jpath = _fs(spark, folder)
     if not fs.exists(jpath):

@@ -31,7 +31,7 @@ from claimguard.functions.columns import year_month
 from claimguard.operators import loads as L
 from claimguard.plans import checks as C
 from claimguard.schema import CLAIM_INTAKE, CLAIMS, PATIENTS
-from claimguard.sources.store import list_names
+from claimguard.sources.store import delete_own_folder, list_names
 
 # Files taken per micro-batch when reading a folder of files as a stream.
 FILES_PER_TRIGGER = 1
@@ -59,10 +59,20 @@ def _run(query) -> None:
 
 
 def _write_snapshot(out_dir: str):
-    """foreachBatch writer: the complete result of a batch into ``batch=<id>``."""
+    """foreachBatch writer: the complete result of a batch into ``batch=<id>``.
+
+    Once a newer snapshot is complete, the snapshots this run wrote before
+    it are removed; snapshots of earlier runs are left as they are.
+    """
+    written: list[str] = []
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.coalesce(1).write.mode("overwrite").parquet(f"{out_dir}/result/batch={batch_id:020d}")
+        path = f"{out_dir}/result/batch={batch_id:020d}"
+        batch.coalesce(1).write.mode("overwrite").parquet(path)
+        for older in written:
+            if older != path:
+                delete_own_folder(batch.sparkSession, older)
+        written[:] = [path]
 
     return write
 
