@@ -581,3 +581,8 @@ def intake_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_log_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per logged check and month: runs, mean issue count and monthly change."""
     return LF.quality_log_trend(read_table(spark, data_dir, "data_quality_log"))
+
+
+def provider_duplicate_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clusters of provider ids linked by a shared NPI or tax id."""
+    return CL.provider_duplicate_clusters(read_table(spark, data_dir, "providers"))

@@ -1,4 +1,7 @@
-"""Patient ids that are probably one person, linked through SSN or name and birth date.
+"""Records that probably describe one person or organisation, found by linkage.
+
+Patients are linked through a shared SSN or the same name and birth date;
+providers through a shared NPI or tax id.
 
 Links never enumerate pairs: each group of rows sharing a key (an SSN, or a
 case/accent-insensitive name plus birth date) becomes a star of edges from
@@ -15,18 +18,32 @@ from claimguard.functions.columns import ci_ai
 from claimguard.operators.graph import connected_components
 
 
-def _star_edges(members: DataFrame, keys: list) -> DataFrame:
+def _star_edges(members: DataFrame, keys: list, id_col: str = "patient_id") -> DataFrame:
     """Edges from each member id to the smallest id of its key group."""
-    keyed = members.select("patient_id", *[k.alias(f"_k{i}") for i, k in enumerate(keys)])
+    keyed = members.select(id_col, *[k.alias(f"_k{i}") for i, k in enumerate(keys)])
     key_cols = [f"_k{i}" for i in range(len(keys))]
-    heads = keyed.groupBy(*key_cols).agg(F.min("patient_id").alias("dst"))
+    heads = keyed.groupBy(*key_cols).agg(F.min(id_col).alias("dst"))
     return (
         keyed.join(heads, key_cols)
-        .select(F.col("patient_id").alias("src"), "dst")
+        .select(F.col(id_col).alias("src"), "dst")
         .filter(F.col("src") != F.col("dst"))
     )
 
 
+def _clusters(edges: DataFrame, id_col: str) -> DataFrame:
+    components = connected_components(edges)
+    sizes = components.groupBy("component").agg(F.count(F.lit(1)).alias("cluster_size"))
+    return (
+        components.join(sizes, "component")
+        .filter(F.col("cluster_size") >= 2)
+        .select(
+            F.col("node").alias(id_col),
+            F.col("component").alias("cluster_id"),
+            "cluster_size",
+        )
+    )
+
+
 def patient_link_edges(patients: DataFrame) -> DataFrame:
     ids = patients.filter(F.col("patient_id").isNotNull())
     by_ssn = _star_edges(ids.filter(F.col("ssn").isNotNull()), [F.col("ssn")])
@@ -43,14 +60,16 @@ def patient_link_edges(patients: DataFrame) -> DataFrame:
 
 def patient_duplicate_clusters(patients: DataFrame) -> DataFrame:
     """patient_id, cluster_id (smallest id of the cluster) and cluster_size, clusters of 2+."""
-    components = connected_components(patient_link_edges(patients))
-    sizes = components.groupBy("component").agg(F.count(F.lit(1)).alias("cluster_size"))
-    return (
-        components.join(sizes, "component")
-        .filter(F.col("cluster_size") >= 2)
-        .select(
-            F.col("node").alias("patient_id"),
-            F.col("component").alias("cluster_id"),
-            "cluster_size",
-        )
-    )
+    return _clusters(patient_link_edges(patients), "patient_id")
+
+
+def provider_link_edges(providers: DataFrame) -> DataFrame:
+    ids = providers.filter(F.col("provider_id").isNotNull())
+    by_npi = _star_edges(ids.filter(F.col("npi_number").isNotNull()), [F.col("npi_number")], "provider_id")
+    by_tax = _star_edges(ids.filter(F.col("tax_id").isNotNull()), [F.col("tax_id")], "provider_id")
+    return by_npi.unionByName(by_tax)
+
+
+def provider_duplicate_clusters(providers: DataFrame) -> DataFrame:
+    """provider_id, cluster_id and cluster_size for providers sharing an NPI or tax id, transitively."""
+    return _clusters(provider_link_edges(providers), "provider_id")

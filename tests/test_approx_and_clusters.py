@@ -126,3 +126,33 @@ def test_components_of_a_long_chain(spark):
     comps = connected_components(edges)
     assert comps.select("component").distinct().collect()[0][0] == 1
     assert comps.count() == 300
+
+
+@pytest.mark.parametrize("which", ["sf", "odd"])
+def test_provider_clusters_match_union_find(spark, sf001_dir, odd_dir, which):
+    providers = read_table(spark, sf001_dir if which == "sf" else odd_dir, "providers")
+    rows = providers.select("provider_id", "npi_number", "tax_id").collect()
+    parent = {r["provider_id"]: r["provider_id"] for r in rows}
+
+    def find(x):
+        while parent[x] != x:
+            x = parent[x]
+        return x
+
+    groups = defaultdict(set)
+    for r in rows:
+        for kind in ("npi_number", "tax_id"):
+            if r[kind] is not None:
+                groups[(kind, r[kind])].add(r["provider_id"])
+    for ids in groups.values():
+        ids = sorted(ids)
+        for other in ids[1:]:
+            a, b = find(ids[0]), find(other)
+            if a != b:
+                parent[max(a, b)] = min(a, b)
+    members = defaultdict(set)
+    for pid in parent:
+        members[find(pid)].add(pid)
+    want = {(pid, min(m), len(m)) for m in members.values() if len(m) >= 2 for pid in m}
+    got = {tuple(r) for r in CL.provider_duplicate_clusters(providers).collect()}
+    assert got == want
