@@ -260,7 +260,7 @@ def cascade_delete(claims: DataFrame, claim_lines: DataFrame, claim_ids: DataFra
     )
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- DuckDB statements
 # Independent DuckDB statements, generated from the same declared rules.
 
 

@@ -226,7 +226,7 @@ def accepted_claims(validated_rows: DataFrame, run_ts: _dt.datetime) -> DataFram
     )
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- DuckDB statements
 # Independent DuckDB statements of the intake parsing rules.
 
 

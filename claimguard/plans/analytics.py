@@ -347,7 +347,7 @@ def claim_summary(t: ClaimsTables, tol=None) -> DataFrame:
     )
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- DuckDB statements
 # Independent DuckDB statements of the analytics, over tables registered under
 # their own names; ``{as_of}`` is an ISO date.  Shares use integer arithmetic
 # so that half-up rounding is exact.

@@ -449,7 +449,7 @@ CHECKS: tuple[Check, ...] = (
 CHECKS_BY_NUMBER = {c.number: c for c in CHECKS}
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- DuckDB statements
 # Independent DuckDB statements of what each check returns, over tables
 # registered under their own names.  Tests compare the Spark results with
 # them.  ``{as_of}`` is an ISO date.
@@ -653,11 +653,11 @@ CHECK_SQL = {
 
 
 def check_sql(name: str, as_of: _dt.date) -> str:
-    """One check's reference SQL with the as-of date filled in."""
+    """One check's DuckDB statement with the as-of date filled in."""
     return CHECK_SQL[name].replace("{as_of}", as_of.isoformat())
 
 
 def run_checks_sql(as_of: _dt.date) -> str:
-    """Reference SQL of the sixteen-row check result (without descriptions)."""
+    """DuckDB statement of the sixteen-row check result (without descriptions)."""
     parts = {name: check_sql(name, as_of).strip() for name in CHECK_SQL}
     return RUN_CHECKS_SQL.format(**parts)

@@ -152,7 +152,7 @@ def monthly_quality_trend(
     )
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- DuckDB statements
 # Per-claim findings rebuilt from the detail rows of each check; ``{checks}``
 # is replaced by the union of the checks' claim ids.
 

@@ -149,7 +149,7 @@ def log_action_report(log: DataFrame) -> DataFrame:
     ).orderBy(F.desc("check_date"), "_order", "log_id").drop("_order")
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- DuckDB statements
 
 LOG_ACTION_REPORT_SQL = """
 SELECT log_id, check_date, check_name, table_name, issue_count, severity, is_resolved,

@@ -270,7 +270,7 @@ def quality_score(results: DataFrame, claims: DataFrame) -> DataFrame:
     )
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- DuckDB statements
 
 
 def issue_summary_sql(run_checks_sql: str) -> str:

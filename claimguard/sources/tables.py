@@ -3,6 +3,8 @@
 Each table is one Parquet dataset named after the table inside a data folder.
 Reads apply the declared schema, so a column missing from a file comes back
 as a typed null column and the scan reads only the columns a plan uses.
+The store's timestamps are UTC, and hours, weekdays and months of them are
+reported in UTC, so reading a table pins the session time zone to UTC.
 """
 
 from __future__ import annotations
@@ -25,7 +27,8 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Scan a stored table with its declared schema (S1)."""
+    """Scan a stored table with its declared schema."""
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
     reader = spark.read
     schema = SCHEMAS.get(name)
     if schema is not None:
