@@ -109,3 +109,34 @@ def quality_log_trend(log: DataFrame) -> DataFrame:
     return monthly.withColumn(
         "change", F.col("mean_issues") - F.lag("mean_issues").over(previous)
     ).select("check_name", "month", "runs", "mean_issues", "change")
+
+
+# ---------------------------------------------------------------- DuckDB statements
+
+
+def line_findings_sql(as_of) -> str:
+    """DuckDB statement of the per-line findings, from the checks' own statements."""
+    q = {name: C.check_sql(name, as_of).strip() for name in C.CHECK_SQL}
+    parts = [
+        f"SELECT line_id, claim_id, '1.2' AS chk FROM ({q['orphaned_claim_lines']})",
+        f"SELECT line_id, claim_id, '2.3' FROM ({q['line_calculation_errors']})",
+        "SELECT l.line_id, l.claim_id, '2.4' FROM claim_lines l WHERE l.line_total < 0 OR l.unit_price < 0",
+        f"SELECT line_id, claim_id, '3.2' FROM ({q['age_inappropriate_service']})",
+    ]
+    return f"""
+WITH f AS ({' UNION ALL '.join(parts)})
+SELECT line_id, any_value(claim_id) AS claim_id, list_sort(list(DISTINCT chk)) AS checks
+FROM f GROUP BY line_id
+"""
+
+
+QUALITY_LOG_TREND_SQL = """
+WITH m AS (
+  SELECT check_name, strftime(check_date, '%Y-%m') AS month, COUNT(*) AS runs,
+         AVG(issue_count) AS mean_issues
+  FROM data_quality_log GROUP BY 1, 2
+)
+SELECT check_name, month, runs, mean_issues,
+       mean_issues - LAG(mean_issues) OVER (PARTITION BY check_name ORDER BY month) AS change
+FROM m
+"""

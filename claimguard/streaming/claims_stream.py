@@ -222,3 +222,20 @@ def stream_claim_intake(
     )
     _run(query)
     return L.loaded_verdicts(spark, out_dir)
+
+
+def streaming_claim_checks_sql(as_of: _dt.date) -> str:
+    """DuckDB statement of the final running counts, over the whole claims table."""
+    return f"""
+SELECT check_name, issue_count FROM (
+  SELECT 1 AS o, '2.4 Negative Amounts (claims)' AS check_name,
+         (SELECT COUNT(*) FILTER (WHERE claim_amount < 0) + COUNT(*) FILTER (WHERE paid_amount < 0)
+          FROM claims) AS issue_count
+  UNION ALL SELECT 2, '3.3 Future Dates',
+         (SELECT COUNT(*) FROM claims WHERE service_start_date > DATE '{as_of.isoformat()}')
+  UNION ALL SELECT 3, '3.4 Date Logic Errors',
+         (SELECT COUNT(*) FROM claims WHERE service_end_date < service_start_date)
+  UNION ALL SELECT 4, '3.5 Missing Claim Numbers',
+         (SELECT COUNT(*) FROM claims WHERE claim_number IS NULL)
+) ORDER BY o
+"""
