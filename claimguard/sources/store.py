@@ -1,6 +1,7 @@
 """The claims store on shared storage: typed empty tables and all-or-nothing reloads.
 
-A store folder holds one Parquet dataset per table.  Full reloads never
+A store folder holds one Parquet dataset per table (claims partitioned by
+service month).  Full reloads never
 overwrite a table in place: each load writes all six tables into a new
 version folder, and only then creates a commit marker naming that version.
 Creating a new file is the single atomic step, so readers always see either
@@ -15,6 +16,7 @@ import datetime as _dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from claimguard.schema import LOAD_TABLES
@@ -124,12 +126,27 @@ def current_version(spark: SparkSession, store_dir: str) -> str | None:
     return read_file(spark, f"{_commits(store_dir)}/{markers[-1]}").strip()
 
 
+# Stored claims are partitioned by service month, so reads bounded by
+# service date skip whole folders; the month column is dropped on read.
+PARTITIONING = {"claims": ("service_month", "service_start_date")}
+
+
+def _for_storage(name: str, df: DataFrame):
+    if name not in PARTITIONING:
+        return df.write
+    column, source = PARTITIONING[name]
+    return df.withColumn(column, F.date_format(source, "yyyy-MM")).write.partitionBy(column)
+
+
 def read_stored(spark: SparkSession, store_dir: str, name: str) -> DataFrame:
-    """A table of the current version of the store."""
+    """A table of the current version of the store, with its own columns only."""
     version = current_version(spark, store_dir)
     if version is None:
         raise FileNotFoundError(f"no committed load in {store_dir}")
-    return spark.read.parquet(f"{store_dir.rstrip('/')}/versions/{version}/{name}")
+    df = spark.read.parquet(f"{store_dir.rstrip('/')}/versions/{version}/{name}")
+    if name in PARTITIONING:
+        df = df.drop(PARTITIONING[name][0])
+    return df
 
 
 def reload_tables(
@@ -143,7 +160,7 @@ def reload_tables(
     version = f"{stamp}-{uuid.uuid4().hex[:8]}"
     base = f"{store_dir.rstrip('/')}/versions/{version}"
     for name in LOAD_TABLES:
-        tables[name].write.mode("errorifexists").parquet(f"{base}/{name}")
+        _for_storage(name, tables[name]).mode("errorifexists").parquet(f"{base}/{name}")
     # The marker name sorts after every earlier one; creating it switches all tables.
     if not create_file(spark, f"{_commits(store_dir)}/{version}", version):
         raise RuntimeError(f"version {version} was committed twice")

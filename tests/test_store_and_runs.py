@@ -62,9 +62,12 @@ def test_reload_switches_all_tables_together(spark, sf001_dir, tiny_dir):
     assert ST.read_stored(spark, store, "claims").count() == first["claims"].count()
     ST.reload_tables(spark, store, second)
     assert ST.read_stored(spark, store, "claims").count() == second["claims"].count()
-    stored = ST.read_stored(spark, store, "patients")
-    assert stored.schema == second["patients"].schema
-    assert sorted(stored.collect()) == sorted(second["patients"].collect())
+    for name in ("patients", "claims"):
+        stored = ST.read_stored(spark, store, name)
+        assert stored.schema == second[name].schema
+        assert sorted(stored.collect(), key=repr) == sorted(second[name].collect(), key=repr)
+    months = os.listdir(os.path.join(store, "versions", ST.current_version(spark, store), "claims"))
+    assert any(m.startswith("service_month=2025-") for m in months)
 
 
 @pytest.mark.parametrize("which", ["sf", "odd"])
