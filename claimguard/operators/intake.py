@@ -31,7 +31,6 @@ DATE_COLUMNS = (
 )
 MONEY_COLUMNS = ("claim_amount", "paid_amount", "patient_responsibility")
 DOMAIN_COLUMNS = {"claim_type": CLAIM_TYPES, "status": CLAIM_STATUSES}
-TEXT_COLUMNS = ("claim_number", "denial_reason", "diagnosis_codes")
 REQUIRED_COLUMNS = (
     "claim_id", "claim_number", "patient_id", "provider_id", "claim_type",
     "service_start_date", "service_end_date", "submitted_date", "claim_amount",

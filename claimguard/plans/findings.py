@@ -20,9 +20,6 @@ from claimguard.operators.joins import left_join_nonnull
 from claimguard.plans import checks as C
 from claimguard.sources.tables import ClaimsTables
 
-CLAIM_LEVEL_CHECKS = ("1.1", "1.3", "2.1", "2.2", "2.4", "3.1", "3.3", "3.4", "3.5", "4.1", "6.1", "6.2")
-
-
 def claim_flags(
     t: ClaimsTables, as_of: _dt.date, tol=C.DEFAULT_TOL, k: float = C.DEFAULT_K
 ) -> DataFrame:

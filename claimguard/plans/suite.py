@@ -14,23 +14,12 @@ import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from claimguard.operators.joins import left_join_nonnull
 from claimguard.plans import checks as C
 from claimguard.schema import SEVERITY_ORDER
 from claimguard.sources.tables import ClaimsTables
 
-RESULT_SCHEMA = T.StructType(
-    [
-        T.StructField("check_name", T.StringType()),
-        T.StructField("issue_count", T.LongType()),
-        T.StructField("description", T.StringType()),
-        T.StructField("severity", T.StringType()),
-    ]
-)
-
-
 def _partials(agg: DataFrame, mapping: dict[str, str]) -> DataFrame:
     """Turn one aggregate row into ``(number, n)`` rows, one per listed column."""
     cols = list(mapping)

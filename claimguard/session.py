@@ -9,7 +9,6 @@ the session configuration so that a scheduler can pass them with ``--conf``.
 from __future__ import annotations
 
 import datetime as _dt
-import os
 import uuid
 
 from pyspark.sql import SparkSession
@@ -115,12 +114,3 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder below the checkpoint root for one run's work."""
     root = checkpoint_root(spark).rstrip("/")
     return f"{root}/{purpose}-{uuid.uuid4().hex[:12]}"
-
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so plain file APIs can open a local path."""
-    if path.startswith("file://"):
-        return path[len("file://"):]
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    return os.fspath(path)
