@@ -53,7 +53,17 @@ def claim_flags(
     )
     stats = C.delay_statistics(C.submission_delays(t.claims))
     totals = C.line_totals_per_claim(t.claim_lines)
-    same_day = C.back_to_back_duplicates(t).select("claim_id", F.lit(True).alias("_same_day"))
+    # A claim repeats its patient's start date unless it is the first claim of that day.
+    first_of_day = (
+        t.claims.filter(F.col("service_start_date").isNotNull())
+        .groupBy("patient_id", "service_start_date")
+        .agg(F.min("claim_id").alias("_first_of_day"))
+        .select(
+            F.col("patient_id").alias("_d_patient"),
+            F.col("service_start_date").alias("_d_start"),
+            "_first_of_day",
+        )
+    )
 
     keyed = claims.withColumn("_number_key", ci_ai("claim_number"))
     keyed = left_join_nonnull(keyed, patients, "patient_id")
@@ -68,9 +78,16 @@ def claim_flags(
             [F.col(c).eqNullSafe(F.col(f"_g_{c}")) for c in C.EXACT_DUPLICATE_KEYS],
             "left",
         )
+        .join(
+            first_of_day,
+            [
+                F.col("patient_id").eqNullSafe(F.col("_d_patient")),
+                F.col("service_start_date") == F.col("_d_start"),
+            ],
+            "left",
+        )
         .withColumn("_stats", stats)
         .join(totals, "claim_id", "left")
-        .join(same_day, "claim_id", "left")
     )
     delay = F.datediff("submitted_date", "service_start_date")
     conditions = {
@@ -85,7 +102,7 @@ def claim_flags(
         "3.5": F.col("claim_number").isNull(),
         "4.1": F.col("_exact_dup").isNotNull(),
         "6.1": F.abs(delay - F.col("_stats.mean_delay")) > F.lit(float(k)) * F.col("_stats.sd_delay"),
-        "6.2": F.col("_same_day").isNotNull(),
+        "6.2": F.col("claim_id") > F.col("_first_of_day"),
     }
     labels = F.array_compact(
         F.array(
