@@ -1,8 +1,10 @@
 """Scheduled entry points: each job reads a data folder of claims tables.
 
-Every function here takes ``(spark, data_dir)`` plus optional run parameters
-and returns a lazy DataFrame; nothing is collected on the driver.  The data
-folder holds one Parquet dataset per table (``patients.parquet``, ...).
+Every function here takes ``(spark, data_dir)`` plus optional run parameters.
+Jobs that only compute return a lazy DataFrame; jobs that write (loads,
+exports, the quality log, streams, the full run) perform their writes and
+return what they read back.  No job gathers table rows on the driver.  The
+data folder holds one Parquet dataset per table (``patients.parquet``, ...).
 The as-of date and run timestamp default to the session settings
 ``spark.claimguard.asOf`` and ``spark.claimguard.runTs``.
 """
@@ -19,7 +21,6 @@ from claimguard.operators import constraints as K
 from claimguard.operators import intake as I
 from claimguard.operators import loads as L
 from claimguard.operators import synth as SY
-
 from claimguard.plans import analytics as A
 from claimguard.plans import audit as AU
 from claimguard.plans import checks as C
