@@ -205,7 +205,7 @@ def claim_reasons(claims: DataFrame) -> Column:
         ("amount_not_negative", F.col("claim_amount") < 0),
     ]
     labels = F.array(*[F.when(F.coalesce(cond, F.lit(False)), F.lit(name)) for name, cond in checks])
-    return F.array_sort(F.array_distinct(F.array_compact(labels)))
+    return F.array_sort(F.array_distinct(F.array_compact(labels))).cast("array<string>")
 
 
 def tag_claims(claims: DataFrame) -> DataFrame:

@@ -142,7 +142,7 @@ def intake_reasons(intake: DataFrame) -> DataFrame:
     ]
     labels = F.array(*[F.when(F.coalesce(cond, F.lit(False)), F.lit(name)) for name, cond in checks])
     return (
-        projected.withColumn("reasons", F.array_sort(F.array_compact(labels)))
+        projected.withColumn("reasons", F.array_sort(F.array_compact(labels)).cast("array<string>"))
         .withColumn("accepted", F.size("reasons") == 0)
         .drop(*raw.keys())
     )

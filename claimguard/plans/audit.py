@@ -144,6 +144,7 @@ def append_quality_log(
         read_log(spark, log_dir)
         .filter(F.col("check_date") == F.lit(run_ts))
         .join(names, "check_name", "left_semi")
+        .select(*DATA_QUALITY_LOG.names)
         .orderBy("log_id")
     )
 

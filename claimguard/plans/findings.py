@@ -112,7 +112,7 @@ def claim_flags(
     return joined.select(
         "claim_id", "provider_id", "service_start_date",
         F.col("_known_provider").isNotNull().alias("provider_known"),
-        F.array_sort(labels).alias("checks"),
+        F.array_sort(labels).cast("array<string>").alias("checks"),
     )
 
 

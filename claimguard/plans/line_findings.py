@@ -58,7 +58,7 @@ def line_findings(t: ClaimsTables, tol=C.DEFAULT_TOL) -> DataFrame:
         F.array(*[F.when(F.coalesce(c, F.lit(False)), F.lit(n)) for n, c in conditions.items()])
     )
     return (
-        joined.select("line_id", "claim_id", F.array_sort(labels).alias("checks"))
+        joined.select("line_id", "claim_id", F.array_sort(labels).cast("array<string>").alias("checks"))
         .filter(F.size("checks") > 0)
     )
 
