@@ -303,3 +303,25 @@ r AS (SELECT file_name, row_number, claim_id,
              list_sort(list_filter([{', '.join(items)}], lambda x: x IS NOT NULL)) AS reasons FROM t)
 SELECT file_name, row_number, claim_id, len(reasons) = 0 AS accepted, reasons FROM r
 """
+
+
+def apply_defaults_sql(run_ts: _dt.datetime) -> str:
+    return (
+        "SELECT file_name, row_number, claim_id, status, "
+        f"TIMESTAMP '{run_ts.isoformat(sep=' ')}' AS created_date FROM claim_intake"
+    )
+
+
+ASSIGN_CLAIM_IDS_SQL = """
+WITH d AS (SELECT DISTINCT ON (file_name, row_number) file_name, row_number,
+                  regexp_replace(claim_id, '^\\s+|\\s+$', '', 'g') AS t
+           FROM claim_intake),
+u AS (SELECT file_name, row_number,
+             CASE WHEN regexp_full_match(t, '[0-9]+') THEN TRY_CAST(t AS BIGINT) END AS id FROM d),
+m AS (SELECT COALESCE(MAX(claim_id), 0) AS top FROM claims)
+SELECT file_name, row_number,
+       COALESCE(id, top + row_number() OVER (PARTITION BY id IS NULL ORDER BY file_name, row_number))
+         AS claim_id,
+       id IS NULL AS assigned
+FROM u, m
+"""

@@ -181,3 +181,27 @@ SELECT (SELECT COUNT(*) FROM patients) AS patients_count,
        END AS quality_score
 FROM c, i
 """
+
+
+def priority_issues_sql(run_checks_sql: str) -> str:
+    return f"""
+SELECT check_name, issue_count, severity,
+       CASE severity WHEN 'Critical' THEN 1 ELSE 2 END AS priority,
+       CASE WHEN severity = 'Critical' THEN 'Immediate investigation required' END AS action_note
+FROM ({run_checks_sql})
+WHERE issue_count > 0 AND severity IN ('Critical', 'High')
+"""
+
+
+def executive_summary_sql(run_checks_sql: str) -> str:
+    return f"""
+WITH c AS (SELECT COUNT(*) AS n, SUM(claim_amount) AS billed FROM claims),
+i AS (SELECT SUM(issue_count) AS issues FROM ({run_checks_sql}))
+SELECT c.n AS total_claims, (SELECT COUNT(*) FROM patients) AS total_patients,
+       CASE WHEN c.billed IS NULL THEN NULL
+            ELSE '$' || format('{{:,.2f}}', CAST(c.billed AS DOUBLE)) END AS total_billed_text,
+       format('{{:.2f}}', CASE WHEN c.n = 0 THEN 0.0
+              ELSE round_even(greatest(0.0, 100.0 - 100.0 * i.issues / c.n), 2) END) || '%'
+         AS quality_score_text
+FROM c, i
+"""

@@ -171,3 +171,9 @@ def reload_tables(
         )
         counts = part if counts is None else counts.unionByName(part)
     return counts
+
+
+# DuckDB statement of the row counts a full load or export of the six tables reports.
+LOAD_COUNTS_SQL = " UNION ALL ".join(
+    f"SELECT '{name}' AS table_name, COUNT(*) AS row_count FROM {name}" for name in LOAD_TABLES
+)
