@@ -73,3 +73,29 @@ def provider_link_edges(providers: DataFrame) -> DataFrame:
 def provider_duplicate_clusters(providers: DataFrame) -> DataFrame:
     """provider_id, cluster_id and cluster_size for providers sharing an NPI or tax id, transitively."""
     return _clusters(provider_link_edges(providers), "provider_id")
+
+
+# DuckDB statement of the clusters for tests: pairwise links and recursive reachability
+# are fine on test tables, never on the cluster.
+PATIENT_DUPLICATE_CLUSTERS_SQL = """
+WITH RECURSIVE links AS (
+  SELECT a.patient_id AS s, b.patient_id AS d
+  FROM patients a JOIN patients b ON a.ssn = b.ssn
+  WHERE a.patient_id <> b.patient_id
+  UNION
+  SELECT a.patient_id, b.patient_id
+  FROM patients a JOIN patients b
+    ON lower(strip_accents(a.first_name)) = lower(strip_accents(b.first_name))
+   AND lower(strip_accents(a.last_name)) = lower(strip_accents(b.last_name))
+   AND a.date_of_birth = b.date_of_birth
+  WHERE a.patient_id <> b.patient_id
+),
+reach(s, d) AS (
+  SELECT s, d FROM links
+  UNION
+  SELECT r.s, l.d FROM reach r JOIN links l ON l.s = r.d
+)
+SELECT s AS patient_id, LEAST(s, MIN(d)) AS cluster_id,
+       COUNT(DISTINCT d) + CASE WHEN bool_or(d = s) THEN 0 ELSE 1 END AS cluster_size
+FROM reach GROUP BY s
+"""
