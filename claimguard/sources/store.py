@@ -46,6 +46,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    fs, jpath = _fs(spark, path)
+    return bool(fs.exists(jpath) and fs.getFileStatus(jpath).isFile())
+
+
 def create_file(spark: SparkSession, path: str, text: str) -> bool:
     """Create a new small file atomically; False when it already exists."""
     fs, jpath = _fs(spark, path)

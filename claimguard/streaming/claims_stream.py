@@ -22,7 +22,6 @@ losing or double-counting rows:
 from __future__ import annotations
 
 import datetime as _dt
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,24 +30,24 @@ from claimguard.functions.columns import year_month
 from claimguard.operators import loads as L
 from claimguard.plans import checks as C
 from claimguard.schema import CLAIM_INTAKE, CLAIMS
-from claimguard.sources.store import delete_own_folder, list_names
+from claimguard.sources.store import delete_own_folder, is_file, list_names
 
 # Files taken per micro-batch when reading a folder of files as a stream.
 FILES_PER_TRIGGER = 1
 
 
-def stream_source_path(path: str) -> str:
+def stream_source_path(spark: SparkSession, path: str) -> str:
     """A path a file stream can list: a folder as is, a single file as a one-file glob."""
-    if os.path.isfile(path) and not any(ch in path for ch in "*?[{"):
-        return f"{path[:-1]}[{path[-1]}]"
-    return path
+    if any(ch in path for ch in "*?[{") or not is_file(spark, path):
+        return path
+    return f"{path[:-1]}[{path[-1]}]"
 
 
 def read_stream(spark: SparkSession, path: str, schema, files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
     return (
         spark.readStream.schema(schema)
         .option("maxFilesPerTrigger", files_per_trigger)
-        .parquet(stream_source_path(path))
+        .parquet(stream_source_path(spark, path))
     )
 
 
