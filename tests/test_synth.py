@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from claimguard.operators import synth as SY
 from claimguard.plans import checks as C
+from claimguard.schema import SCHEMAS
 from claimguard.sources.tables import ClaimsTables, read_table
 
 TODAY = dt.date(2026, 12, 31)
@@ -134,3 +135,27 @@ def test_inject_total_mismatch_raises_first_line(spark, sf001_dir):
     stored = SY.inject_total_mismatch(read_table(spark, sf001_dir, "claims"), read_table(spark, sf001_dir, "claim_lines"))
     assert stored.count() == read_table(spark, sf001_dir, "claim_lines").count()
     assert stored.filter("raised").filter(F.col("claim_id") % 10 != 0).count() == 0
+
+
+def test_clean_data_has_no_findings(spark):
+    from claimguard.operators import constraints as K
+    from claimguard.plans import findings as FD
+    from claimguard.plans import suite as S
+
+    d, p = SY.code_lookups(spark)
+    data = SY.generate_dataset(spark, 200, 30, 1500, 11, TODAY, d, p, defects=False)
+    t = ClaimsTables(data["patients"], data["providers"], data["claims"], data["claim_lines"])
+    counts = {r["check_name"]: r["issue_count"] for r in S.run_checks(t, TODAY).collect()}
+    assert counts and all(n == 0 for n in counts.values()), counts
+    assert FD.claim_findings(t, TODAY).count() == 0
+    empty_log = spark.createDataFrame([], SCHEMAS["data_quality_log"])
+    store = {**t.as_dict(), "data_quality_log": empty_log, "diagnosis_codes": d, "procedure_codes": p}
+    for op in (K.not_null_violations, K.unique_violations, K.foreign_key_violations,
+               K.row_check_violations, K.width_violations, K.domain_violations):
+        assert op(store).count() == 0, op.__name__
+
+
+def test_clean_data_needs_room_for_distinct_days(spark):
+    d, p = SY.code_lookups(spark)
+    with pytest.raises(ValueError):
+        SY.generate_dataset(spark, 2, 3, 1000, 1, TODAY, d, p, defects=False)
