@@ -20,6 +20,7 @@ from claimguard.operators.joins import left_join_nonnull
 from claimguard.plans import checks as C
 from claimguard.sources.tables import ClaimsTables
 
+
 def claim_flags(
     t: ClaimsTables, as_of: _dt.date, tol=C.DEFAULT_TOL, k: float = C.DEFAULT_K
 ) -> DataFrame:

@@ -20,6 +20,7 @@ from claimguard.plans import checks as C
 from claimguard.schema import SEVERITY_ORDER
 from claimguard.sources.tables import ClaimsTables
 
+
 def _partials(agg: DataFrame, mapping: dict[str, str]) -> DataFrame:
     """Turn one aggregate row into ``(number, n)`` rows, one per listed column."""
     cols = list(mapping)
