@@ -99,3 +99,24 @@ SELECT s AS patient_id, LEAST(s, MIN(d)) AS cluster_id,
        COUNT(DISTINCT d) + CASE WHEN bool_or(d = s) THEN 0 ELSE 1 END AS cluster_size
 FROM reach GROUP BY s
 """
+
+
+PROVIDER_DUPLICATE_CLUSTERS_SQL = """
+WITH RECURSIVE links AS (
+  SELECT a.provider_id AS s, b.provider_id AS d
+  FROM providers a JOIN providers b ON a.npi_number = b.npi_number
+  WHERE a.provider_id <> b.provider_id
+  UNION
+  SELECT a.provider_id, b.provider_id
+  FROM providers a JOIN providers b ON a.tax_id = b.tax_id
+  WHERE a.provider_id <> b.provider_id
+),
+reach(s, d) AS (
+  SELECT s, d FROM links
+  UNION
+  SELECT r.s, l.d FROM reach r JOIN links l ON l.s = r.d
+)
+SELECT s AS provider_id, LEAST(s, MIN(d)) AS cluster_id,
+       COUNT(DISTINCT d) + CASE WHEN bool_or(d = s) THEN 0 ELSE 1 END AS cluster_size
+FROM reach GROUP BY s
+"""

@@ -140,3 +140,22 @@ SELECT check_name, month, runs, mean_issues,
        mean_issues - LAG(mean_issues) OVER (PARTITION BY check_name ORDER BY month) AS change
 FROM m
 """
+
+
+def intake_file_report_sql(load_claim_intake_sql: str) -> str:
+    """DuckDB statement of the per-file intake report, over the intake verdicts."""
+    return f"""
+WITH per_row AS (SELECT file_name, row_number, COUNT(*) AS c FROM claim_intake GROUP BY 1, 2),
+d AS (SELECT file_name, SUM(c) AS rows_delivered, COUNT(*) AS distinct_rows, MAX(c) AS deliveries
+      FROM per_row GROUP BY 1),
+v AS ({load_claim_intake_sql}),
+o AS (SELECT file_name, COUNT(*) FILTER (WHERE accepted) AS accepted_rows,
+             COUNT(*) FILTER (WHERE NOT accepted) AS rejected_rows FROM v GROUP BY 1),
+rc AS (SELECT file_name, reason, COUNT(*) AS n
+       FROM (SELECT file_name, unnest(reasons) AS reason FROM v) GROUP BY 1, 2),
+t AS (SELECT file_name, reason FROM rc
+      QUALIFY row_number() OVER (PARTITION BY file_name ORDER BY n DESC, reason) = 1)
+SELECT d.file_name, d.rows_delivered, d.distinct_rows, d.deliveries, o.accepted_rows,
+       o.rejected_rows, t.reason AS top_reason
+FROM d JOIN o ON o.file_name = d.file_name LEFT JOIN t ON t.file_name = d.file_name
+"""
