@@ -587,3 +587,8 @@ def quality_log_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 def provider_duplicate_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clusters of provider ids linked by a shared NPI or tax id."""
     return CL.provider_duplicate_clusters(read_table(spark, data_dir, "providers"))
+
+
+def claim_repair_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Claims whose header does not reconcile: the line-sum amount and whether the lines look wrong."""
+    return FD.claim_repair_suggestions(load_claims_tables(spark, data_dir))

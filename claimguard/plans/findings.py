@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from claimguard.functions.columns import ci_ai, year_month
 from claimguard.operators.joins import left_join_nonnull
 from claimguard.plans import checks as C
+from claimguard.plans.suite import line_facts
 from claimguard.sources.tables import ClaimsTables
 
 
@@ -231,3 +232,48 @@ SELECT strftime(c.service_start_date, '%Y-%m') AS month,
 FROM claims c LEFT JOIN f ON f.claim_id = c.claim_id
 GROUP BY 1
 """
+
+
+def claim_repair_suggestions(t: ClaimsTables, tol=C.DEFAULT_TOL) -> DataFrame:
+    """Per claim whose header does not reconcile with its lines: the amount it would reconcile to.
+
+    ``suggested_amount`` is the line sum when it fits the money type.
+    ``lines_suspect`` marks claims whose own lines break a line check
+    (calculation error or a negative total or price): there the lines, not
+    the header, should be reviewed first.  Lines are summarised per claim
+    before the join, so the join carries one row per claim.
+    """
+    facts = line_facts(t, tol).filter(F.col("claim_id").isNotNull())
+    return (
+        t.claims.filter(F.col("claim_amount").isNotNull())
+        .select("claim_id", "claim_number", F.col("claim_amount").alias("header_amount"))
+        .join(facts, "claim_id")
+        .filter(F.abs(F.col("header_amount") - F.col("calculated_total")) > C._tol(tol))
+        .select(
+            "claim_id",
+            "claim_number",
+            "header_amount",
+            "calculated_total",
+            (F.col("header_amount") - F.col("calculated_total")).alias("difference"),
+            F.col("calculated_total").try_cast("decimal(10,2)").alias("suggested_amount"),
+            ((F.col("calc") + F.col("neg_line")) > 0).alias("lines_suspect"),
+        )
+    )
+
+
+CLAIM_REPAIR_SUGGESTIONS_SQL = """
+WITH s AS (
+  SELECT claim_id, SUM(line_total) AS total,
+         COUNT(*) FILTER (WHERE units IS NOT NULL AND unit_price IS NOT NULL
+                          AND line_total IS NOT NULL AND ABS(line_total - units * unit_price) > 0.01)
+         + COUNT(*) FILTER (WHERE line_total < 0) + COUNT(*) FILTER (WHERE unit_price < 0) AS bad
+  FROM claim_lines WHERE claim_id IS NOT NULL GROUP BY claim_id
+)
+SELECT c.claim_id, c.claim_number, c.claim_amount AS header_amount,
+       CAST(s.total AS DECIMAL(20,2)) AS calculated_total,
+       CAST(c.claim_amount - s.total AS DECIMAL(21,2)) AS difference,
+       TRY_CAST(s.total AS DECIMAL(10,2)) AS suggested_amount,
+       s.bad > 0 AS lines_suspect
+FROM claims c JOIN s ON s.claim_id = c.claim_id
+WHERE c.claim_amount IS NOT NULL AND ABS(c.claim_amount - s.total) > 0.01
+"""

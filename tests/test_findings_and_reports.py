@@ -6,6 +6,7 @@ import datetime as dt
 
 import pytest
 
+from claimguard.plans import checks as C
 from claimguard.plans import findings as FD
 from claimguard.plans import report as R
 from claimguard.plans import suite as S
@@ -125,3 +126,12 @@ def test_log_action_report(spark, sf001_dir, duck_sf001):
     assert_same_rows(report, duck_sf001, R.LOG_ACTION_REPORT_SQL)
     dates = [r["check_date"] for r in report.collect()]
     assert dates == sorted(dates, reverse=True)
+
+
+@pytest.mark.parametrize("which", ["sf", "odd"])
+def test_claim_repair_suggestions_match_sql(spark, sf001_dir, odd_dir, duck_sf001, duck_odd, which):
+    folder, con = (sf001_dir, duck_sf001) if which == "sf" else (odd_dir, duck_odd)
+    t = load_claims_tables(spark, folder)
+    got = FD.claim_repair_suggestions(t)
+    assert_same_rows(got, con, FD.CLAIM_REPAIR_SUGGESTIONS_SQL)
+    assert got.count() == C.claim_total_mismatch(t).count()
