@@ -64,7 +64,10 @@ def test_results_survive_repartitioning(spark, sf001_dir):
 
 
 def test_hot_patient_and_null_keys(spark):
-    """A third of all claims on one patient and one day, another third without a patient."""
+    """A third of all claims on one patient and one day, another third without a patient.
+
+    The claims and patients are made up for the test.
+    """
     from tests.test_boundaries import make
 
     claims = []
