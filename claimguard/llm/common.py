@@ -47,3 +47,9 @@ def without(df: DataFrame, names: list[str]) -> list[str]:
     """Columns of ``df`` that do not clash with ``names`` (Spark ignores case)."""
     taken = {n.lower() for n in names}
     return [f"`{c}`" for c in df.columns if c.lower() not in taken]
+
+
+def content_keys(df: DataFrame) -> list[Column]:
+    """Two hashes over all columns, ``_key_a`` and ``_key_b``, that tell different rows apart (96 bits)."""
+    columns = without(df, [])
+    return [F.xxhash64(*columns).alias("_key_a"), F.hash(*columns).alias("_key_b")]

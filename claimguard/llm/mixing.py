@@ -200,6 +200,13 @@ def mix_sources(
     )
 
 
+def mixed_documents(documents: DataFrame, weights: tuple[float, ...] = WEIGHTS, seed: int = 0) -> DataFrame:
+    """The mix itself: rows of ``documents`` as often as it uses them, with all their columns."""
+    rows = documents.select(F.struct(*without(documents, [])).alias("row"), "source", word_count(F.col("text")).alias("size"))
+    used = mix_sources(rows, weights, seed=seed).filter(F.col("copies") > 0)
+    return used.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
+
+
 def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words the mix takes from each document, repeats counted."""
     documents = corpus_table(spark, data_dir, "documents").select("doc_id", "source", word_count(F.col("text")).alias("size"))

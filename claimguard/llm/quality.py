@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimguard.llm.common import corpus_table, let, without, written
+from claimguard.llm.common import content_keys, corpus_table, let, without, written
 
 WINDOW = 5
 MIN_WORDS = 10
@@ -207,6 +207,15 @@ def judge_quality(documents: DataFrame) -> DataFrame:
     return judged.withColumn("kept", ~F.col("base_failed") & near)
 
 
+def keep_good_documents(documents: DataFrame) -> DataFrame:
+    """The rows of ``documents`` that pass, with all their columns.  Equal rows pass or fail together."""
+    keys = ["_key_a", "_key_b"]
+    judged = judge_quality(documents.select(*content_keys(documents), "text", "lang", "source"))
+    columns = without(documents, [])
+    keyed = documents.select(F.struct(*columns).alias("row"), *content_keys(documents))
+    return keyed.join(judged.filter("kept").select(*keys), keys, "left_semi").select("row.*")
+
+
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measures and verdict for every document."""
     documents = corpus_table(spark, data_dir, "documents").select("doc_id", "text", "lang", "source")
