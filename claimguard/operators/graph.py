@@ -16,10 +16,6 @@ from pyspark.sql import functions as F
 
 from claimguard.session import checkpoint_root
 
-# Rounds after which a still-changing labelling is reported as an error
-# instead of running on; far above what any chain of linked records needs.
-MAX_ROUNDS = 10000
-
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """``node, component`` for every node on an edge; component = smallest node id."""
@@ -37,7 +33,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         .select(F.col("a").alias("node"), "label")
         .checkpoint()
     )
-    for _ in range(MAX_ROUNDS):
+    while True:
         offered = (
             both.join(labels.withColumnRenamed("node", "b"), "b")
             .groupBy("a")
@@ -64,4 +60,3 @@ def connected_components(edges: DataFrame) -> DataFrame:
         labels = new_labels.select("node", F.col("new_label").alias("label"))
         if changed == 0:
             return labels.withColumnRenamed("label", "component")
-    raise RuntimeError("connected components did not converge")

@@ -7,10 +7,12 @@ named by the load (``load_id=...``):
 * ``quarantine`` rejected rows with their typed values and reasons;
 * ``ledger``     one verdict per intake row: file keys, claim id, accepted, reasons.
 
-Partitions are written with dynamic overwrite, and the ledger partition is
-written last, so a load that stops part-way and runs again replaces its own
-partitions and never duplicates a row.  Rows already in the ledger under
-another load are skipped, so a file delivered again is loaded only once.
+A load is named by its run time and by the rows delivered, so two deliveries
+never share a name.  The ledger partition is written last, and claims are read
+only for loads that the ledger holds: a load that stops part-way leaves
+nothing visible, and running it again, at whatever time, adds each row once.
+Rows already in the ledger under another load are skipped, so a file delivered
+again is loaded only once.
 """
 
 from __future__ import annotations
@@ -36,8 +38,12 @@ LEDGER_SCHEMA = T.StructType(
 )
 
 
-def load_id_for(run_ts: _dt.datetime) -> str:
-    return run_ts.strftime("%Y%m%dT%H%M%S")
+def load_id_for(intake: DataFrame, run_ts: _dt.datetime) -> str:
+    """Names a delivery by run time and the set of its file rows."""
+    rows = distinct_intake(intake).agg(
+        F.count("*").alias("n"), F.coalesce(F.bit_xor(F.xxhash64(*INTAKE_KEYS)), F.lit(0)).alias("h")
+    ).first()
+    return f"{run_ts:%Y%m%dT%H%M%S}-{rows['n']}-{rows['h'] & (2**64 - 1):016x}"
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -80,8 +86,8 @@ def load_batch(intake: DataFrame, run_ts: _dt.datetime, out_dir: str, load_id: s
 
 
 def load_intake(intake: DataFrame, run_ts: _dt.datetime, out_dir: str) -> None:
-    """Load raw intake as one delivery identified by its run time."""
-    load_batch(intake, run_ts, out_dir, load_id_for(run_ts))
+    """Load raw intake as one delivery."""
+    load_batch(intake, run_ts, out_dir, load_id_for(intake, run_ts))
 
 
 def loaded_verdicts(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -90,5 +96,8 @@ def loaded_verdicts(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def loaded_claims(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The accepted claims of all loads, in the claims schema."""
-    return spark.read.schema(CLAIMS).parquet(f"{out_dir}/claims").select(*CLAIMS.names)
+    """The accepted claims of all finished loads, in the claims schema."""
+    stored = T.StructType([*CLAIMS.fields, T.StructField("load_id", T.StringType())])
+    finished = read_ledger(spark, out_dir).select("load_id").distinct()
+    claims = spark.read.schema(stored).parquet(f"{out_dir}/claims")
+    return claims.join(finished, "load_id", "left_semi").select(*CLAIMS.names)

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from claimguard.functions.columns import ci_ai
 from claimguard.plans import checks as C
 from claimguard.schema import DATA_QUALITY_LOG
-from claimguard.sources.store import create_file, delete_own_file, path_exists
+from claimguard.sources.store import create_file, delete_own_file, path_exists, read_marker
 from claimguard.sources.tables import ClaimsTables
 
 # The daily checks in log order: (check name, severity, sentence holding the count).
@@ -91,8 +91,9 @@ class LogBusy(RuntimeError):
 
 
 def _locked(spark: SparkSession, log_dir: str, owner: str):
+    """Take the writer's lock.  A run that was stopped finds its own lock and goes on with it."""
     lock = f"{log_dir.rstrip('/')}/_writer.lock"
-    if not create_file(spark, lock, owner):
+    if not create_file(spark, lock, owner) and read_marker(spark, lock) != owner:
         raise LogBusy(f"the quality log at {log_dir} is locked by another writer")
     return lock
 

@@ -35,7 +35,7 @@ BACK_TO_BACK_SPLIT = 1 << 16
 
 
 def _tol(tol) -> Column:
-    return F.lit(Decimal(str(tol))).cast("decimal(10,2)")
+    return F.lit(Decimal(str(tol)))
 
 
 def _missing_parent(child: DataFrame, key: str, parent: DataFrame, parent_key: str) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from claimguard.plans import analytics as A
 from claimguard.plans import report as R
 from claimguard.plans import suite as S
-from claimguard.session import checkpoint_root
+from claimguard.session import checkpoint_root, run_timestamp_for
 from claimguard.sources.csv_export import export_results_csv
 from claimguard.sources.tables import ClaimsTables
 
@@ -54,7 +54,7 @@ def folder_name(result_name: str) -> str:
 def _write_status(spark: SparkSession, out_dir: str, as_of: _dt.date, status: str, error: str | None) -> None:
     row = spark.createDataFrame(
         [(as_of, status, error)], "as_of date, status string, error string"
-    ).withColumn("finished_at", F.current_timestamp())
+    ).withColumn("finished_at", F.lit(run_timestamp_for(as_of)).cast("timestamp"))
     row.coalesce(1).write.mode("overwrite").parquet(f"{out_dir.rstrip('/')}/{RUN_STATUS}")
 
 
@@ -67,6 +67,8 @@ def full_qa_run(t: ClaimsTables, as_of: _dt.date, out_dir: str) -> DataFrame:
     spark = t.claims.sparkSession
     checkpoint_root(spark)
     base = out_dir.rstrip("/")
+    # A run that is stopped must not leave an earlier run's success standing.
+    _write_status(spark, base, as_of, "running", None)
     try:
         results = S.run_checks(t, as_of).checkpoint()
         # Each report is computed once; the writes below read the checkpoint.
@@ -76,7 +78,7 @@ def full_qa_run(t: ClaimsTables, as_of: _dt.date, out_dir: str) -> DataFrame:
                 df.write.mode("overwrite").parquet(f"{base}/{folder_name(name)}")
         export_results_csv(spark, tables, f"{base}/csv")
     except Exception as exc:
-        _write_status(spark, base, as_of, "failed", str(exc)[:2000])
+        _write_status(spark, base, as_of, "failed", str(exc))
         raise
     _write_status(spark, base, as_of, "succeeded", None)
     return spark.read.parquet(f"{base}/{folder_name('Check Results')}").select(

@@ -65,7 +65,7 @@ def run_sql_checks(
             kept[name] = df
             summary.append((name, "ok", rows, issues, severity, None))
         except Exception as exc:
-            summary.append((name, "error", None, None, None, str(exc).strip().splitlines()[0][:500]))
+            summary.append((name, "error", None, None, None, str(exc).strip()))
     return spark.createDataFrame(summary, SUMMARY_SCHEMA), kept
 
 

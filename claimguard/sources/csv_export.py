@@ -29,8 +29,6 @@ CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
 }
 READ_OPTIONS = {**CSV_OPTIONS, "multiLine": "true", "mode": "FAILFAST"}
-# Results up to this many rows are written as one file; larger ones as a folder of parts.
-SINGLE_FILE_ROWS = 1_000_000
 
 
 def _csv_ready(df: DataFrame) -> DataFrame:
@@ -47,11 +45,8 @@ def _csv_ready(df: DataFrame) -> DataFrame:
     )
 
 
-def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
-    out = _csv_ready(df)
-    if single_file:
-        out = out.coalesce(1)
-    out.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+def write_csv(df: DataFrame, path: str) -> None:
+    _csv_ready(df).write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -83,8 +78,7 @@ def export_results_csv(
 ) -> DataFrame:
     """Write every non-empty result as CSV named from its result name; list what was written.
 
-    Small results become a single file; a result above ``SINGLE_FILE_ROWS``
-    rows is written as a folder of part files under the same name.
+    Each becomes a folder of that name with one or more part files.
     """
     written = []
     for name, df in results.items():
@@ -92,7 +86,7 @@ def export_results_csv(
         if n == 0:
             continue
         file_name = result_file_name(name)
-        write_csv(df, f"{out_dir.rstrip('/')}/{file_name}", single_file=n <= SINGLE_FILE_ROWS)
+        write_csv(df, f"{out_dir.rstrip('/')}/{file_name}")
         written.append((name, file_name, n))
     return spark.createDataFrame(
         written, "result_name string, file_name string, row_count long"

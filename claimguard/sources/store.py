@@ -69,6 +69,16 @@ def read_file(spark: SparkSession, path: str) -> str:
     return "\n".join(r.value for r in spark.read.text(path).collect())
 
 
+def read_marker(spark: SparkSession, path: str) -> str:
+    """The text of a small marker file, hidden ones included."""
+    fs, jpath = _fs(spark, path)
+    stream = fs.open(jpath)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
 def delete_own_file(spark: SparkSession, path: str) -> None:
     """Remove a marker file this run created."""
     fs, jpath = _fs(spark, path)

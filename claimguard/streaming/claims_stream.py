@@ -32,9 +32,6 @@ from claimguard.plans import checks as C
 from claimguard.schema import CLAIM_INTAKE, CLAIMS
 from claimguard.sources.store import delete_own_folder, is_file, list_names
 
-# Files taken per micro-batch when reading a folder of files as a stream.
-FILES_PER_TRIGGER = 1
-
 
 def stream_source_path(spark: SparkSession, path: str) -> str:
     """A path a file stream can list: a folder as is, a single file as a one-file glob."""
@@ -43,12 +40,12 @@ def stream_source_path(spark: SparkSession, path: str) -> str:
     return f"{path[:-1]}[{path[-1]}]"
 
 
-def read_stream(spark: SparkSession, path: str, schema, files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
-    return (
-        spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", files_per_trigger)
-        .parquet(stream_source_path(spark, path))
-    )
+def read_stream(spark: SparkSession, path: str, schema, files_per_trigger: int | None = None) -> DataFrame:
+    """A folder of files as a stream; each micro-batch takes all new files unless limited."""
+    reader = spark.readStream.schema(schema)
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    return reader.parquet(stream_source_path(spark, path))
 
 
 def _run(query) -> None:

@@ -65,6 +65,8 @@ def test_one_cent_edges(spark):
     ]
     t = tables(spark, lines=lines)
     assert [r["line_id"] for r in C.line_calculation_errors(t).collect()] == [2]
+    # A tolerance below a cent is taken as given.
+    assert sorted(r["line_id"] for r in C.line_calculation_errors(t, tol=0.005).collect()) == [1, 2]
     exact = K.row_check_violations(t.as_dict()).filter("rule_name = 'line_total_exact'")
     assert sorted(r["record_key"] for r in exact.collect()) == ["1", "2"]
 

@@ -158,6 +158,34 @@ def test_intake_load_is_restart_safe(spark, sf001_dir):
     assert claims.filter(F.col("created_date") != F.lit(RUN_TS)).count() == 0
 
 
+def test_deliveries_with_one_run_time_keep_all_rows(spark, sf001_dir):
+    raw = read_table(spark, sf001_dir, "claim_intake").dropDuplicates(["file_name", "row_number"])
+    first, second = raw.filter("row_number % 2 = 0"), raw.filter("row_number % 2 = 1")
+    out = tempfile.mkdtemp(prefix="intake-")
+    for delivery in (first, second, first, second):
+        L.load_intake(delivery, RUN_TS, out)
+    assert L.loaded_verdicts(spark, out).count() == raw.count()
+
+
+def test_a_load_stopped_before_its_ledger_leaves_no_duplicates(spark, sf001_dir, monkeypatch):
+    raw = read_table(spark, sf001_dir, "claim_intake")
+    out = tempfile.mkdtemp(prefix="intake-")
+    write = L._write_partition
+
+    def stop_at_ledger(df, path):
+        if path.endswith("/ledger"):
+            raise RuntimeError("stopped")
+        write(df, path)
+
+    with monkeypatch.context() as m:
+        m.setattr(L, "_write_partition", stop_at_ledger)
+        with pytest.raises(RuntimeError):
+            L.load_intake(raw, RUN_TS, out)
+    assert L.loaded_claims(spark, out).isEmpty()
+    L.load_intake(raw, RUN_TS + dt.timedelta(hours=1), out)
+    assert L.loaded_claims(spark, out).count() == L.loaded_verdicts(spark, out).filter("accepted").count()
+
+
 @pytest.mark.parametrize("which", ["sf", "odd"])
 def test_patient_changes_match_sql(spark, sf001_dir, odd_dir, duck_sf001, duck_odd, which):
     folder, con = (sf001_dir, duck_sf001) if which == "sf" else (odd_dir, duck_odd)
