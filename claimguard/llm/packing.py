@@ -32,6 +32,9 @@ SEQUENCE_TOKENS = 1024
 END_ID = (2).to_bytes(4, "little")
 # Pieces that are packed together.
 GROUP_PIECES = 20_000
+# Exchanges that the local search looks for in a group before it settles.
+# All pieces are packed by then; more tries only save further sequences.
+SEARCH_TRIES = 20_000
 
 
 def _cut(batches: Iterator[pd.DataFrame], path: str, tokens: int) -> Iterator[pd.DataFrame]:
@@ -114,15 +117,26 @@ def empty_bins(bins: list[list[int]], lengths: list[int], capacity: int) -> list
 
     If the emptiest bin can give nothing, the next one tries, which changes
     the gaps that the first one meets.  Ends at the fewest bins that the total
-    allows, or when no exchange is left.
+    allows, when no exchange is left, or after SEARCH_TRIES.
     """
     fill = [sum(lengths[i] for i in b) for b in bins]
     least = -(-sum(fill) // capacity)
     left = len(bins)
 
+    hopeless: set[tuple] = set()  # pairs of fillings without an exchange; copies of a text repeat them
+
+    tries = 0
+
     def shift(giver: int, taker: int) -> bool:
+        nonlocal tries
+        tries += 1
+        fillings = tuple(tuple(sorted(lengths[i] for i in bins[b])) for b in (giver, taker))
+        if fillings in hopeless:
+            return False
         exchange = _best_exchange(bins[giver], bins[taker], capacity - fill[taker], lengths)
-        if exchange:
+        if not exchange:
+            hopeless.add(fillings)
+        else:
             for items, source, target in ((exchange[0], giver, taker), (exchange[1], taker, giver)):
                 for i in items:
                     bins[source].remove(i)
@@ -132,14 +146,14 @@ def empty_bins(bins: list[list[int]], lengths: list[int], capacity: int) -> list
         return exchange is not None
 
     moved = True
-    while left > least and moved:
+    while left > least and moved and tries < SEARCH_TRIES:
         moved = False
         order = sorted((b for b in range(len(bins)) if 0 < fill[b] < capacity), key=lambda b: fill[b])
         for at, giver in enumerate(order):
             for taker in reversed(order[at + 1 :]):
-                while 0 < fill[giver] <= fill[taker] < capacity and shift(giver, taker):
+                while tries < SEARCH_TRIES and 0 < fill[giver] <= fill[taker] < capacity and shift(giver, taker):
                     moved = True
-            if moved:
+            if moved or tries >= SEARCH_TRIES:
                 break
         left -= moved and fill[giver] == 0
     return [b for b in bins if b]
