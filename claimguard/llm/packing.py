@@ -21,6 +21,7 @@ from bisect import bisect_right
 from collections.abc import Iterator
 from functools import partial
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,7 +30,7 @@ from claimguard.llm.common import corpus_table, without, written
 from claimguard.llm.tokens import encoder, tokenizer_path
 
 SEQUENCE_TOKENS = 1024
-END_ID = (2).to_bytes(4, "little")
+END_ID = 2
 # Pieces that are packed together.
 GROUP_PIECES = 20_000
 # Exchanges that the local search looks for in a group before it settles.
@@ -38,17 +39,17 @@ SEARCH_TRIES = 20_000
 
 
 def _cut(batches: Iterator[pd.DataFrame], path: str, tokens: int) -> Iterator[pd.DataFrame]:
-    encode = encoder(path).encode
+    encode = encoder(path).encode_ordinary
     for batch in batches:
         rows = []
         for row, text in enumerate(batch["text"]):
-            ids = encode(text or "") + END_ID
-            total = len(ids) // 4
+            ids = np.array([*encode(text or ""), END_ID], "<u4")
+            total = len(ids)
             start, piece = 0, 0
             while start < total:
                 # All pieces but the first are full.
                 end = start + ((total - start) % tokens or tokens)
-                rows.append((row, piece, start, end - start, zlib.crc32(ids[4 * start : 4 * end])))
+                rows.append((row, piece, start, end - start, zlib.crc32(ids[start:end])))
                 start, piece = end, piece + 1
         out = pd.DataFrame(rows, columns=["row", "piece", "start", "length", "ids_crc32"])
         out.insert(0, "doc_id", batch["doc_id"].astype("Int64").to_numpy()[out["row"]])
@@ -112,47 +113,76 @@ def _best_exchange(giver: list[int], taker: list[int], gap: int, lengths: list[i
     return found
 
 
+def fewest_bins(lengths: list[int], capacity: int) -> int:
+    """A number of bins that no packing can undercut.
+
+    Items over half the capacity never share a bin.  For each size k, those
+    over ``capacity - k`` stay without items of k or more, so what the other
+    large ones leave free must hold the rest of k or more.
+    """
+    count = np.bincount(lengths, minlength=capacity + 1)
+    number, total = np.append(0, count.cumsum()), np.append(0, (count * np.arange(capacity + 1)).cumsum())
+    half = capacity // 2 + 1  # the smallest size over half
+    k = np.arange(half)
+    large = number[-1] - number[half]
+    free = (number[capacity - k + 1] - number[half]) * capacity - (total[capacity - k + 1] - total[half])
+    rest = total[half] - total[k] - free
+    return int(large + max(0, (-(-rest // capacity)).max()))
+
+
 def empty_bins(bins: list[list[int]], lengths: list[int], capacity: int) -> list[list[int]]:
     """Local search: shift items from the emptiest bin to fuller ones until it is empty; repeat.
 
     If the emptiest bin can give nothing, the next one tries, which changes
-    the gaps that the first one meets.  Ends at the fewest bins that the total
-    allows, when no exchange is left, or after SEARCH_TRIES.
+    the gaps that the first one meets.  Ends when no packing can do with fewer
+    bins, when no exchange is left, or after SEARCH_TRIES.  Bins filled with
+    the same lengths are alike, so an exchange that fails with one is not
+    tried with the others.
     """
     fill = [sum(lengths[i] for i in b) for b in bins]
-    least = -(-sum(fill) // capacity)
+    filling = [tuple(sorted(lengths[i] for i in b)) for b in bins]
+    least = fewest_bins(lengths, capacity)
     left = len(bins)
-
-    hopeless: set[tuple] = set()  # pairs of fillings without an exchange; copies of a text repeat them
-
+    hopeless: set[tuple] = set()
     tries = 0
 
     def shift(giver: int, taker: int) -> bool:
         nonlocal tries
-        tries += 1
-        fillings = tuple(tuple(sorted(lengths[i] for i in bins[b])) for b in (giver, taker))
-        if fillings in hopeless:
+        pair = filling[giver], filling[taker]
+        if pair in hopeless:
             return False
+        tries += 1
         exchange = _best_exchange(bins[giver], bins[taker], capacity - fill[taker], lengths)
         if not exchange:
-            hopeless.add(fillings)
-        else:
-            for items, source, target in ((exchange[0], giver, taker), (exchange[1], taker, giver)):
-                for i in items:
-                    bins[source].remove(i)
-                    bins[target].append(i)
-                    fill[source] -= lengths[i]
-                    fill[target] += lengths[i]
-        return exchange is not None
+            hopeless.add(pair)
+            return False
+        for items, source, target in ((exchange[0], giver, taker), (exchange[1], taker, giver)):
+            for i in items:
+                bins[source].remove(i)
+                bins[target].append(i)
+        for b in (giver, taker):
+            filling[b] = tuple(sorted(lengths[i] for i in bins[b]))
+            fill[b] = sum(filling[b])
+        return True
 
     moved = True
     while left > least and moved and tries < SEARCH_TRIES:
         moved = False
-        order = sorted((b for b in range(len(bins)) if 0 < fill[b] < capacity), key=lambda b: fill[b])
-        for at, giver in enumerate(order):
-            for taker in reversed(order[at + 1 :]):
-                while tries < SEARCH_TRIES and 0 < fill[giver] <= fill[taker] < capacity and shift(giver, taker):
-                    moved = True
+        alike: dict[tuple, list[int]] = {}
+        for b in sorted((b for b in range(len(bins)) if 0 < fill[b] < capacity), key=lambda b: (fill[b], filling[b])):
+            alike.setdefault(filling[b], []).append(b)
+        kinds = list(alike.values())
+        for at, givers in enumerate(kinds):
+            giver = givers[0]
+            for takers in reversed(kinds[at:]):
+                for taker in takers:
+                    if taker == giver:
+                        continue
+                    gave = False
+                    while tries < SEARCH_TRIES and 0 < fill[giver] <= fill[taker] < capacity and shift(giver, taker):
+                        moved = gave = True
+                    if not gave:
+                        break
             if moved or tries >= SEARCH_TRIES:
                 break
         left -= moved and fill[giver] == 0

@@ -1,17 +1,16 @@
-"""Token ids of whole texts with a byte-level BPE tokenizer file, word by word from a cache."""
+"""Token ids of whole texts with a byte-level BPE tokenizer file."""
 
 from __future__ import annotations
 
+import json
 import os
-import string
 from functools import cache
 
-from tokenizers import Tokenizer
+import tiktoken
 
-# Words whose ids one Python worker keeps (about 80 MB).
-CACHED_WORDS = 400_000
-# Ends a word without joining it; the apostrophe can start a suffix ("'s").
-PUNCTUATION = string.punctuation.replace("'", "")
+# How a byte-level tokenizer splits a text before it joins bytes: English
+# suffixes, letters, digits and other signs with the blank before them, white space.
+SPLIT = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"""
 
 
 def tokenizer_path(path: str | None = None) -> str:
@@ -19,63 +18,26 @@ def tokenizer_path(path: str | None = None) -> str:
     return path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
-def _byte_letters() -> dict[int, str]:
-    """The letters a byte-level vocabulary uses for bytes: printable ones stand for themselves, others follow 255."""
+def _letter_bytes() -> dict[str, int]:
+    """The bytes a vocabulary's letters stand for: printable ones for themselves, those after 255 for the others."""
     printable = {*range(33, 127), *range(161, 173), *range(174, 256)}
     others = [b for b in range(256) if b not in printable]
-    return {b: chr(b) for b in printable} | {b: chr(256 + i) for i, b in enumerate(others)}
+    return {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
 
 
-class TextEncoder(dict):
-    """Ids as little-endian 32-bit bytes.  The mapping itself holds words preceded by a blank.
+@cache
+def encoder(path: str) -> tiktoken.Encoding:
+    """One encoder per Python worker and file; ``encode_ordinary`` takes control strings as plain text.
 
-    Such a tokenizer never joins what stands before a single blank with what
-    follows, so the ids of a text are those of its words.  Texts with runs of
-    white space around a blank are encoded whole.
+    The file's ids must follow the order of its merges, as they do in
+    vocabularies of this kind: the id then tells which pair is joined first.
     """
-
-    def __init__(self, path: str):
-        super().__init__()
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
-        self.model = self.tokenizer.model
-        self.letters = _byte_letters()
-        self.packed = [i.to_bytes(4, "little") for i in range(self.tokenizer.get_vocab_size())]
-        self.tails: dict[str, bytes] = {}
-
-    def whole(self, text: str) -> bytes:
-        return b"".join([self.packed[i] for i in self.tokenizer.encode(text, add_special_tokens=False).ids])
-
-    def _word(self, word: str) -> bytes:
-        letters = " ".join(["", word]).encode().decode("latin-1").translate(self.letters)
-        return b"".join([self.packed[t.id] for t in self.model.tokenize(letters)])
-
-    def __missing__(self, word: str) -> bytes | None:
-        head = word.rstrip(PUNCTUATION)
-        if head.isalpha():
-            tail = word[len(head) :]
-            if tail and tail not in self.tails:
-                if len(self.tails) >= CACHED_WORDS:
-                    self.tails.clear()
-                self.tails[tail] = self.whole(tail)
-            ids = self[head] + self.tails[tail] if tail else self._word(word)
-        elif not word or word[0].isspace() or word[-1].isspace():
-            ids = None  # white space meets the blank: not a word by itself
-        else:
-            ids = self.whole(" " + word)
-        if len(self) < CACHED_WORDS and len(word) < 40:
-            self[word] = ids
-        return ids
-
-    def encode(self, text: str) -> bytes:
-        first, *words = text.split(" ")
-        if words and (not first or first[-1].isspace()):
-            return self.whole(text)
-        ids = list(map(self.__getitem__, words))
-        return self.whole(text) if None in ids else self.whole(first) + b"".join(ids)
-
-
-@cache
-def encoder(path: str) -> TextEncoder:
-    """One encoder per Python worker and file."""
-    return TextEncoder(path)
+    with open(path, encoding="utf-8") as file:
+        model = json.load(file)["model"]
+    ids = model["vocab"]
+    joined = [ids["".join(pair) if isinstance(pair, list) else pair.replace(" ", "")] for pair in model["merges"]]
+    if joined != sorted(joined):
+        raise ValueError(f"ids in {path} do not follow the order of merges")
+    letters = _letter_bytes()
+    ranks = {bytes(letters[c] for c in word): i for word, i in ids.items()}
+    return tiktoken.Encoding(os.path.basename(path), pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})

@@ -4,19 +4,20 @@ import zlib
 import numpy as np
 from tokenizers import Tokenizer
 
-from claimguard.llm.packing import best_fit, empty_bins, pack_sequences, packed_documents, token_pieces
+from claimguard.llm.packing import best_fit, empty_bins, fewest_bins, pack_sequences, packed_documents, token_pieces
 from claimguard.llm.tokens import encoder, tokenizer_path
 
 
-def test_cached_ids_equal_the_tokenizers():
+def test_ids_equal_those_of_the_tokenizers_library():
     plain = Tokenizer.from_file(tokenizer_path())
     plain.encode_special_tokens = True
     rng = random.Random(3)
     parts = [" ", "  ", "\n", " \n", "\t", " ", "don't", "it's", "ab", "É", "ß1", "²x", "!!", "...", "<|endoftext|>", "'", "日本", "é", "😀", "\x1c", "1 000"]
-    texts = ["", " ", "a ", " a"] + ["".join(rng.choices(parts, k=rng.randrange(1, 14))) for _ in range(4000)]
+    texts = ["", " ", "a ", " a", " " * 300_000 + "a", "x" * 20_000, "\n" * 300_000] + ["".join(rng.choices(parts, k=rng.randrange(1, 14))) for _ in range(4000)]
     for text in texts:
         want = np.array(plain.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-        assert encoder(tokenizer_path()).encode(text) == want, repr(text)
+        ids = encoder(tokenizer_path()).encode_ordinary(text)
+        assert np.array(ids, "<u4").tobytes() == want, repr(text[:100])
 
 
 def test_local_search_empties_a_bin_that_best_fit_opens():
@@ -26,6 +27,21 @@ def test_local_search_empties_a_bin_that_best_fit_opens():
     assert (len(bins), len(packed)) == (3, 2)
 
 
+def test_no_packing_undercuts_the_bound():
+    assert fewest_bins([600] * 50 + [400] * 50, 1000) == 50
+    assert fewest_bins([600] * 50 + [401] * 50, 1000) == 50 + 21  # 401 fits beside no 600
+    assert fewest_bins([501] * 7, 1000) == 7
+    assert fewest_bins([500] * 7, 1000) == 4
+    assert fewest_bins([], 1000) == 0
+
+
+def test_copies_of_a_few_lengths_take_few_tries():
+    lengths = [600] * 8000 + [401] * 8000 + [90] * 400
+    packed = empty_bins(best_fit(lengths, 1000), lengths, 1000)
+    assert sorted(i for b in packed for i in b) == list(range(len(lengths)))
+    assert len(packed) == 12_000
+
+
 def test_every_item_is_packed_once_and_few_bins_are_used():
     rng = random.Random(5)
     for top in (500, 200, 40):
