@@ -197,19 +197,25 @@ def claim_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- per-claim findings
 
 
-def claim_findings(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+def claim_findings(
+    spark: SparkSession, data_dir: str, as_of=None, tol=C.DEFAULT_TOL, k: float = C.DEFAULT_K
+) -> DataFrame:
     """Claims failing claim-level checks, with the list of checks: a repair list."""
-    return FD.claim_findings(load_claims_tables(spark, data_dir), as_of_date(spark, as_of))
+    return FD.claim_findings(load_claims_tables(spark, data_dir), as_of_date(spark, as_of), tol, k)
 
 
-def provider_quality_scorecard(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+def provider_quality_scorecard(
+    spark: SparkSession, data_dir: str, as_of=None, tol=C.DEFAULT_TOL, k: float = C.DEFAULT_K
+) -> DataFrame:
     """Per billing provider id: claims, flagged claims and flagged share."""
-    return FD.provider_quality_scorecard(load_claims_tables(spark, data_dir), as_of_date(spark, as_of))
+    return FD.provider_quality_scorecard(load_claims_tables(spark, data_dir), as_of_date(spark, as_of), tol, k)
 
 
-def monthly_quality_trend(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+def monthly_quality_trend(
+    spark: SparkSession, data_dir: str, as_of=None, tol=C.DEFAULT_TOL, k: float = C.DEFAULT_K
+) -> DataFrame:
     """Per service month: claims, flagged claims and flagged share."""
-    return FD.monthly_quality_trend(load_claims_tables(spark, data_dir), as_of_date(spark, as_of))
+    return FD.monthly_quality_trend(load_claims_tables(spark, data_dir), as_of_date(spark, as_of), tol, k)
 
 
 # ---------------------------------------------------------------- summaries and reports

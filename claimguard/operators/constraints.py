@@ -77,12 +77,14 @@ def unique_violations(tables: Mapping[str, DataFrame]) -> DataFrame:
         for column in RULES[table].unique:
             is_text = SCHEMAS[table][column].dataType.simpleString() == "string"
             key = ci_ai(column) if is_text else F.col(column)
-            shown = F.min(column) if is_text else F.min(as_text(column))
+            groups = df.filter(F.col(column).isNotNull()).groupBy(key.alias("_key"))
+            count = F.count(F.lit(1)).alias("row_count")
+            if is_text:
+                counted = groups.agg(F.min(column).alias("key_value"), count)
+            else:  # a number has one text, so grouping need not keep any
+                counted = groups.agg(count).withColumn("key_value", as_text("_key"))
             parts.append(
-                df.filter(F.col(column).isNotNull())
-                .groupBy(key.alias("_key"))
-                .agg(shown.alias("key_value"), F.count(F.lit(1)).alias("row_count"))
-                .filter(F.col("row_count") >= 2)
+                counted.filter(F.col("row_count") >= 2)
                 .select(
                     F.lit(table).alias("table_name"),
                     F.lit(column).alias("column_name"),

@@ -1,10 +1,9 @@
-"""Join helpers that keep null keys out of the shuffle.
+"""A left join that spreads null keys over all tasks.
 
 A null key never matches in an equi-join, yet hash partitioning sends every
 null-key row to the same task.  When a table has many rows with a null key
 (a third of all claims without a patient, say), that one task does all the
-work.  These helpers decide null-key rows without the join and join only
-the rest.
+work.
 """
 
 from __future__ import annotations
@@ -13,18 +12,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def left_join_nonnull(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
-    """``left`` left-joined to ``right`` on ``key``; null-key rows bypass the join.
+def left_join_nonnull(left: DataFrame, right: DataFrame, key: str, spread: str) -> DataFrame:
+    """``left`` left-joined to ``right`` on ``key``; null-key rows are dealt out by ``spread``.
 
     ``right`` must hold ``key`` plus the columns to bring over; the result
     has ``left``'s columns followed by ``right``'s other columns, which are
-    null for unmatched and null-key rows.
+    null for unmatched and null-key rows.  ``left`` is read once: a second key
+    is 0 for all rows that can match and a hash of ``spread`` for the others.
     """
-    extra = [f for f in right.schema.fields if f.name != key]
-    nulls = left.filter(F.col(key).isNull()).select(
-        *left.columns, *[F.lit(None).cast(f.dataType).alias(f.name) for f in extra]
-    )
-    joined = left.filter(F.col(key).isNotNull()).join(right, key, "left").select(
-        *left.columns, *[f.name for f in extra]
-    )
-    return joined.unionByName(nulls)
+    extra = [c for c in right.columns if c != key]
+    salted = left.withColumn("_salt", F.when(F.col(key).isNull(), F.xxhash64(spread)).otherwise(F.lit(0).cast("long")))
+    # Always 0, but not a constant, which the optimizer would take out of the join keys.
+    zero = F.pmod(F.xxhash64(key), F.lit(1).cast("long"))
+    return salted.join(right.withColumn("_salt", zero), [key, "_salt"], "left").select(*left.columns, *extra)

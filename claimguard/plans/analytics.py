@@ -103,12 +103,20 @@ def quality_dashboard(t: ClaimsTables, as_of: _dt.date) -> DataFrame:
 
 
 def _status_groups(claims: DataFrame) -> DataFrame:
-    """Claims grouped by status ignoring case (blanks significant; null its own group)."""
-    return claims.groupBy(F.lower("status").alias("_status")).agg(
+    """Claims grouped by status ignoring case (blanks significant; null its own group).
+
+    Each spelling is counted first, so the least spelling of a group is found
+    among a few rows and the claims themselves need no sort.
+    """
+    spellings = claims.groupBy("status").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("claim_amount").alias("amount"), F.count("claim_amount").alias("n_amount")
+    )
+    total = F.sum("amount").cast("decimal(20,2)")
+    return spellings.groupBy(F.lower("status").alias("_status")).agg(
         F.min("status").alias("status"),
-        F.count(F.lit(1)).alias("claim_count"),
-        F.sum("claim_amount").alias("total_amount"),
-        _avg_money("claim_amount").alias("avg_amount"),
+        F.sum("n").alias("claim_count"),
+        total.alias("total_amount"),
+        F.try_divide(total, F.sum("n_amount").cast("decimal(20,0)")).cast(AVG).alias("avg_amount"),
     )
 
 
@@ -132,9 +140,7 @@ def status_distribution(t: ClaimsTables) -> DataFrame:
 
 def status_counts(t: ClaimsTables) -> DataFrame:
     """Claims per status and each status's share to one decimal, as charted."""
-    groups = t.claims.groupBy(F.lower("status").alias("_status")).agg(
-        F.min("status").alias("status"), F.count(F.lit(1)).alias("claim_count")
-    )
+    groups = _status_groups(t.claims)
     return (
         groups.withColumn("_all", _claims_total(t.claims))
         .select(

@@ -199,7 +199,8 @@ def age_inappropriate_service(t: ClaimsTables) -> DataFrame:
     """3.2: lines with knee replacement under 18, or any procedure over 120.
 
     Claims are paired with patient rows first and narrowed to implausible
-    ages, so the largest table joins only against that small candidate set.
+    ages.  Of the lines, the largest table, only knee replacements meet claims
+    of minors, and all procedures only the few claims of the very old.
     """
     claims = t.claims.filter(
         F.col("patient_id").isNotNull() & F.col("service_start_date").isNotNull()
@@ -221,17 +222,11 @@ def age_inappropriate_service(t: ClaimsTables) -> DataFrame:
     lines = t.claim_lines.filter(
         F.col("claim_id").isNotNull() & F.col("procedure_code").isNotNull()
     ).select("line_id", "claim_id", "procedure_code")
-    return (
-        lines.join(ages, "claim_id")
-        .filter(
-            (
-                (F.col("age") < MIN_AGE_FOR_KNEE_REPLACEMENT)
-                & F.col("procedure_code").isin(*KNEE_REPLACEMENT_CODES)
-            )
-            | (F.col("age") > MAX_PLAUSIBLE_AGE)
-        )
-        .select("line_id", "claim_id", "patient_id", "procedure_code", "age")
+    minors = lines.filter(F.col("procedure_code").isin(*KNEE_REPLACEMENT_CODES)).join(
+        ages.filter(F.col("age") < MIN_AGE_FOR_KNEE_REPLACEMENT), "claim_id"
     )
+    aged = lines.join(ages.filter(F.col("age") > MAX_PLAUSIBLE_AGE), "claim_id")
+    return minors.unionByName(aged).select("line_id", "claim_id", "patient_id", "procedure_code", "age")
 
 
 def _future(as_of: _dt.date) -> Column:

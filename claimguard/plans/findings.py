@@ -68,9 +68,9 @@ def claim_flags(
     )
 
     keyed = claims.withColumn("_number_key", ci_ai("claim_number"))
-    keyed = left_join_nonnull(keyed, patients, "patient_id")
-    keyed = left_join_nonnull(keyed, providers, "provider_id")
-    keyed = left_join_nonnull(keyed, number_groups, "_number_key").withColumn(
+    keyed = left_join_nonnull(keyed, patients, "patient_id", "claim_id")
+    keyed = left_join_nonnull(keyed, providers, "provider_id", "claim_id")
+    keyed = left_join_nonnull(keyed, number_groups, "_number_key", "claim_id").withColumn(
         "_first_in_number",
         F.when(F.col("claim_number").isNull(), first_unnumbered).otherwise(F.col("_first_in_number")),
     )

@@ -87,7 +87,8 @@ def claim_pass(t: ClaimsTables, as_of: _dt.date, tol=C.DEFAULT_TOL) -> DataFrame
         )
         .withColumn("is_claim", F.lit(True))
     )
-    claims = left_join_nonnull(left_join_nonnull(claims, patients, "patient_id"), providers, "provider_id")
+    claims = left_join_nonnull(claims, patients, "patient_id", "claim_id")
+    claims = left_join_nonnull(claims, providers, "provider_id", "claim_id")
     both = claims.join(line_facts(t, tol), "claim_id", "full")
     claim = F.col("is_claim").isNotNull()
 

@@ -7,6 +7,8 @@ import re
 
 import pytest
 
+from claimguard.operators.constraints import unique_violations
+from claimguard.operators.joins import left_join_nonnull
 from claimguard.plans import analytics as A
 from claimguard.plans import checks as C
 from claimguard.plans import findings as FD
@@ -47,6 +49,34 @@ def test_filters_reach_the_scan(spark, sf001_dir):
     assert "ReadSchema: struct<claim_id:bigint,claim_number:string,service_start_date:date>" in plan
 
 
+def test_joins_to_parents_read_the_claims_once(spark, sf001_dir):
+    t = load_claims_tables(spark, sf001_dir)
+    parents = t.patients.groupBy("patient_id").count()
+    joined = left_join_nonnull(t.claims.select("claim_id", "patient_id"), parents, "patient_id", "claim_id")
+    scans = lambda df: len(re.findall(r"FileScan parquet .*/claims\.parquet", physical_plan(df)))
+    assert scans(joined) == 1
+    assert scans(FD.claim_findings(t, AS_OF)) <= 6
+    # Four of these are the same subquery (mean delay) or shuffle (ages), which run once.
+    assert scans(S.run_checks(t, AS_OF)) <= 11
+
+
+def test_null_keys_are_spread_and_match_nothing(spark):
+    left = spark.range(2000).selectExpr("id AS claim_id", "IF(id < 1000, NULL, id % 3) AS k")
+    right = spark.createDataFrame([(0, "a"), (1, "b"), (None, "c")], "k long, name string")
+    joined = left_join_nonnull(left, right, "k", "claim_id")
+    counts = {r["name"]: r["count"] for r in joined.groupBy("name").count().collect()}
+    assert joined.columns == ["claim_id", "k", "name"]
+    assert counts == {"a": 333, "b": 334, None: 1333}
+
+
+def test_grouping_claims_by_status_and_lines_by_id_needs_no_sort(spark, sf001_dir):
+    t = load_claims_tables(spark, sf001_dir)
+    # The innermost aggregate, the last line of its kind, reads the table.
+    first = lambda df: re.findall(r"\w+Aggregate\b", physical_plan(df))[-1]
+    assert first(A._status_groups(t.claims)) == "HashAggregate"
+    assert first(unique_violations(t.as_dict()).filter("table_name = 'claim_lines'")) == "HashAggregate"
+
+
 def test_results_survive_repartitioning(spark, sf001_dir):
     t = load_claims_tables(spark, sf001_dir)
     shuffled = ClaimsTables(
