@@ -119,8 +119,11 @@ def _peer_groups(df: DataFrame) -> DataFrame:
     sizes = df.groupBy("own", "lang").agg(F.count("*").alias("n"))
     small = sizes.filter(F.col("n") < MIN_GROUP).withColumn("wide", F.to_json(F.struct("lang")))
     wide = small.groupBy("wide").agg(F.sum("n").alias("together")).filter(F.col("together") >= MIN_GROUP)
-    moved = small.join(wide, "wide", "left").select(
-        "own", F.when(F.col("together").isNotNull(), F.col("wide")).alias("wider"), F.lit(True).alias("moved")
+    moved = written(
+        small.join(wide, "wide", "left").select(
+            "own", F.when(F.col("together").isNotNull(), F.col("wide")).alias("wider"), F.lit(True).alias("moved")
+        ),
+        "moved",
     )
     return df.join(moved, "own", "left").select(
         *[c for c in df.columns if c != "own"],
@@ -154,11 +157,13 @@ def robust_estimates(rows: DataFrame) -> DataFrame:
     """``peers, centre, inv``: the minimum covariance determinant estimate of each group.
 
     ``rows`` has ``peers`` and the three statistics and is read several times,
-    so pass a written table.  Two starts (distance from the medians, with and
+    so pass a written table.  What is known of each group is written too: Spark
+    then sees how small it is and broadcasts it, and no group's rows have to
+    meet in one task.  Two starts (distance from the medians, with and
     without scaling) are improved side by side; the smaller determinant wins.
     """
     middle = [F.percentile_approx(s, 0.5, 1000).alias(s) for s in STATISTICS]
-    medians = rows.groupBy("peers").agg(*middle).select("peers", F.array(*STATISTICS).alias("centre"))
+    medians = written(rows.groupBy("peers").agg(*middle).select("peers", F.array(*STATISTICS).alias("centre")), "medians")
     away = rows.join(medians, "peers").select(
         "peers", "centre", *[F.abs(F.col(s) - F.col("centre")[i]).alias(s) for i, s in enumerate(STATISTICS)]
     )
@@ -174,8 +179,11 @@ def robust_estimates(rows: DataFrame) -> DataFrame:
     )
     for _ in range(MAX_STEPS):
         near = rows.join(best, "peers").withColumn("distance", _distance())
-        edge = near.groupBy("peers", "start").agg(
-            F.percentile_approx("distance", CORE_SHARE, 10000).alias("edge"), F.first("det").alias("before")
+        edge = written(
+            near.groupBy("peers", "start").agg(
+                F.percentile_approx("distance", CORE_SHARE, 10000).alias("edge"), F.first("det").alias("before")
+            ),
+            "edges",
         )
         core = near.join(edge, ["peers", "start"]).filter(F.col("distance") <= F.col("edge"))
         found = _estimate(core)
