@@ -15,6 +15,7 @@ it when done.
 from __future__ import annotations
 
 import datetime as _dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -22,7 +23,14 @@ from pyspark.sql import functions as F
 from claimguard.functions.columns import ci_ai
 from claimguard.plans import checks as C
 from claimguard.schema import DATA_QUALITY_LOG
-from claimguard.sources.store import create_file, delete_own_file, path_exists, read_marker
+from claimguard.sources.store import (
+    create_file,
+    delete_own_file,
+    delete_own_folder,
+    path_exists,
+    publish_own_folder,
+    read_marker,
+)
 from claimguard.sources.tables import ClaimsTables
 
 # The daily checks in log order: (check name, severity, sentence holding the count).
@@ -161,5 +169,14 @@ def append_daily_audit(
 
 
 def ensure_log(spark: SparkSession, history: DataFrame, log_dir: str) -> None:
-    if not path_exists(spark, log_dir):
-        start_log(history, log_dir)
+    """Start the log from ``history`` unless there is one.
+
+    The history is copied beside the log and moved into place when complete,
+    so a stop while copying leaves no log that lacks a part of it.
+    """
+    if path_exists(spark, log_dir):
+        return
+    copy = f"{log_dir.rstrip('/')}-{uuid.uuid4().hex[:12]}"
+    start_log(history, copy)
+    if not publish_own_folder(spark, copy, log_dir):  # another run was faster
+        delete_own_folder(spark, copy)

@@ -91,6 +91,22 @@ def delete_own_folder(spark: SparkSession, path: str) -> None:
     fs.delete(jpath, True)
 
 
+def publish_own_folder(spark: SparkSession, path: str, target: str) -> bool:
+    """Move a folder this run wrote to ``target`` in one step; False when that already exists."""
+    jvm = spark.sparkContext._jvm
+    fs, source = _fs(spark, path)
+    _, place = _fs(spark, target)
+    files = jvm.org.apache.hadoop.fs.FileContext.getFileContext(fs.getUri(), fs.getConf())
+    options = spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 0)
+    try:
+        files.rename(fs.makeQualified(source), fs.makeQualified(place), options)
+    except Exception as exc:  # the Hadoop client raises when the target exists
+        if fs.exists(place):
+            return False
+        raise exc
+    return True
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     fs, jpath = _fs(spark, folder)
     if not fs.exists(jpath):

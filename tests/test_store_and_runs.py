@@ -197,3 +197,19 @@ def test_views_answer_sql(spark, sf001_dir):
     assert n > 0
     labels = {r[0] for r in spark.sql("SELECT DISTINCT action_required FROM qa_summary_report").collect()}
     assert labels <= {"Immediate Action Required", "Needs Review", "Passed", "Monitor"}
+
+
+def test_a_stop_while_copying_the_history_loses_none_of_it(spark, tiny_dir, tmp_path):
+    history = read_table(spark, tiny_dir, "data_quality_log")
+    log_dir = str(tmp_path / "log")
+    stopped = history.repartition(4).withColumn(
+        "details", F.when(F.col("log_id") == 7, F.raise_error(F.lit("stopped"))).otherwise(F.col("details"))
+    )
+    with pytest.raises(Exception, match="stopped"):
+        AU.ensure_log(spark, stopped, log_dir)
+    AU.ensure_log(spark, history, log_dir)
+    AU.ensure_log(spark, history, log_dir)
+    assert AU.read_log(spark, log_dir).count() == history.count()
+    own = tmp_path / "later"
+    AU.start_log(history, str(own))
+    assert not ST.publish_own_folder(spark, str(own), log_dir)
