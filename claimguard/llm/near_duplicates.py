@@ -16,7 +16,11 @@ weighted Jaccard similarity of these sets (shared weight by total weight) is
    its full text, with the first of its group.  Those that differ from it are
    split by the next band and get a new first, until no group is left.  Every
    band picks another first, so similar texts meet through several of them.
-4. Linked texts form a class.  Equal texts are one text all along, so a text
+4. Similar texts can still miss each other if only one of them resembles their
+   group's first: a variant and its later revision.  Where a group has fallen
+   into several classes, its texts are set against its most central one, and
+   those that share differences from it are compared with each other.
+5. Linked texts form a class.  Equal texts are one text all along, so a text
    copied a million times costs no more than one.
 """
 
@@ -30,6 +34,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from claimguard.llm.common import corpus_table, without, written
 from claimguard.operators.graph import connected_components
@@ -181,11 +186,21 @@ def _sign(batches: Iterator[pa.RecordBatch], table: np.ndarray) -> Iterator[pa.R
         yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("text_key"), bands], ["doc_id", "text_key", "bands"])
 
 
-def _similar(batches: Iterator[pa.RecordBatch], table: np.ndarray) -> Iterator[pa.RecordBatch]:
+def _differences(own: np.ndarray, weight: np.ndarray, other: np.ndarray, other_weight: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Shingles that weigh more (odd keys) or less (even keys) than in another text, and by how much."""
+    both = np.union1d(own, other)
+    more = np.zeros(len(both), np.float32)
+    more[np.searchsorted(both, own)] = weight
+    more[np.searchsorted(both, other)] -= other_weight
+    at = np.flatnonzero(more)
+    return (both[at] * np.uint64(2) + (more[at] > 0)).astype(np.int64), np.abs(more[at])
+
+
+def _similar(batches: Iterator[pa.RecordBatch], table: np.ndarray, differences: bool) -> Iterator[pa.RecordBatch]:
     """Compare each text with the first of its group, which comes right before the group's members."""
     first = None
     for batch in batches:
-        members, groups, same = [], batch.column("leader").to_pylist(), []
+        members, groups, similarity, apart = [], batch.column("leader").to_pylist(), [], []
         keys, column = batch.column("text_key").to_pylist(), batch.column("words")
         for row, words, ends in _blocks(column):
             hashes, times, starts = shingles(words, ends)
@@ -199,19 +214,28 @@ def _similar(batches: Iterator[pa.RecordBatch], table: np.ndarray) -> Iterator[p
                 at = np.minimum(np.searchsorted(first[0], own), len(first[0]) - 1)
                 shared = np.minimum(weight, first[1][at])[first[0][at] == own].sum()
                 members.append(row + i)
-                same.append(bool(shared >= (SIMILARITY - 1e-6) * (weight.sum() + first[1].sum() - shared)))
-        yield pa.RecordBatch.from_pydict(
-            {
-                "text_key": pa.array([keys[i] for i in members], pa.binary()),
-                "leader": pa.array([groups[i] for i in members], pa.binary()),
-                "same": pa.array(same, pa.bool_()),
-            }
-        )
-
-
-def _compare(pairs: DataFrame, texts: DataFrame, table: np.ndarray) -> DataFrame:
-    """``text_key, leader, same`` for pairs of text keys, by their full texts."""
-    salted = pairs.withColumn("part", F.pmod(F.xxhash64("text_key"), "parts"))
+                similarity.append(float(shared / (weight.sum() + first[1].sum() - shared)))
+                if differences:
+                    apart.append(_differences(own, weight, *first))
+        columns = {
+            "text_key": pa.array([keys[i] for i in members], pa.binary()),
+            "leader": pa.array([groups[i] for i in members], pa.binary()),
+            "similarity": pa.array(similarity, pa.float64()),
+        }
+        if differences:
+            columns["keys"] = pa.array([k for k, _ in apart], pa.list_(pa.int64()))
+            columns["weights"] = pa.array([w for _, w in apart], pa.list_(pa.float32()))
+        yield pa.RecordBatch.from_pydict(columns)
+
+
+def _compare(pairs: DataFrame, texts: DataFrame, table: np.ndarray, differences: bool = False) -> DataFrame:
+    """``text_key, leader, similarity, same`` for pairs of text keys, by their full texts.
+
+    With ``differences`` also ``keys, weights``: how the text differs from the leader.
+    """
+    sizes = pairs.groupBy("leader").agg(F.ceil(F.count("*") / MEMBERS_PER_TASK).alias("parts"))
+    schema = "text_key binary, leader binary, similarity double" + ", keys array<long>, weights array<float>" * differences
+    salted = pairs.join(sizes, "leader").withColumn("part", F.pmod(F.xxhash64("text_key"), "parts"))
     leaders = salted.select("leader", "part").distinct().select(F.col("leader").alias("text_key"), "leader", "part")
     wanted = salted.select("text_key", "leader", "part").unionByName(leaders)
     return (
@@ -219,15 +243,87 @@ def _compare(pairs: DataFrame, texts: DataFrame, table: np.ndarray) -> DataFrame
         .repartition("leader", "part")
         .sortWithinPartitions("leader", "part", F.col("text_key") != F.col("leader"))
         .select("text_key", "leader", word_hashes(F.col("text")).alias("words"))
-        .mapInArrow(partial(_similar, table=table), "text_key binary, leader binary, same boolean")
+        .mapInArrow(partial(_similar, table=table, differences=differences), schema)
+        .withColumn("same", F.col("similarity") >= SIMILARITY - 1e-6)
+    )
+
+
+def _split_groups(compared: DataFrame, links: DataFrame) -> DataFrame:
+    """``leader, text_key, class``: groups whose texts are in several classes, without texts far from the leader.
+
+    One minus the similarity is a metric, so a text that resembles one of the
+    leader's near duplicates is at most twice as far from the leader.
+    """
+    near = compared.filter(F.col("similarity") >= 2 * SIMILARITY - 1 - 1e-6).select("leader", "text_key")
+    members = near.unionByName(near.select("leader", F.col("leader").alias("text_key"))).distinct()
+    classes = connected_components(links).withColumnRenamed("node", "text_key")
+    classed = members.join(classes, "text_key", "left").select(
+        "leader", "text_key", F.coalesce("component", "text_key").alias("class")
+    )
+    classed = written(classed, "members")
+    split = classed.groupBy("leader").agg(F.min("class").alias("a"), F.max("class").alias("b")).filter("a != b")
+    return written(classed.join(split, "leader", "left_semi"), "split")
+
+
+def _central_texts(groups: DataFrame, signed: DataFrame) -> DataFrame:
+    """``leader, centre``: the text of each group whose bands agree with most others."""
+    bands = signed.join(groups.select("text_key").distinct(), "text_key", "left_semi")
+    bands = bands.groupBy("text_key").agg(F.first("bands").alias("bands"))
+    rows = groups.join(bands, "text_key").select("leader", "text_key", F.posexplode("bands").alias("band", "key"))
+    agreeing = rows.groupBy("leader", "band", "key").agg(F.count("*").alias("n"))
+    sums = rows.join(agreeing, ["leader", "band", "key"]).groupBy("leader", "text_key").agg(F.sum("n").alias("n"))
+    return sums.groupBy("leader").agg(F.max_by("text_key", F.struct("n", "text_key")).alias("centre"))
+
+
+def _links_past_leaders(compared: DataFrame, links: DataFrame, signed: DataFrame, texts: DataFrame, table: np.ndarray) -> DataFrame | None:
+    """``src, dst``: similar texts of a group that its leader did not link.
+
+    If a text is unlike the centre but resembles another one, the two share at
+    least s / (1 + s) of the other's differences from the centre, s being
+    SIMILARITY.  So it is enough to look the other up by its rarest
+    differences that make up the rest, which are its own edits as a rule.
+    """
+    groups = _split_groups(compared, links)
+    if groups.isEmpty():
+        return None
+    pairs = groups.join(_central_texts(groups, signed), "leader").select("text_key", F.col("centre").alias("leader"))
+    apart = written(
+        _compare(pairs.filter(F.col("text_key") != F.col("leader")).distinct(), texts, table, differences=True), "differences"
+    )
+    classes = groups.select("text_key", "class").distinct()
+    each = apart.join(classes, "text_key").select(
+        "leader", "text_key", "class", "same", F.explode(F.arrays_zip("keys", "weights")).alias("d")
+    ).select("leader", "text_key", "class", "same", F.col("d.keys").alias("key"), F.col("d.weights").alias("weight"))
+    held = each.groupBy("leader", "key").agg(F.count("*").alias("n"), F.min("class").alias("a"), F.max("class").alias("b"))
+    own = Window.partitionBy("leader", "text_key")
+    rarest = own.orderBy("n", "key").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    listed = (
+        each.join(held, ["leader", "key"])
+        .withColumn("before", F.sum("weight").over(rarest) - F.col("weight"))
+        .withColumn("all", F.sum("weight").over(own))
+        .filter(F.col("before") <= F.col("all") / (1 + SIMILARITY) + 1e-3)
+        .filter("a != b")
+        .select("leader", "key", F.col("text_key").alias("other"), F.col("class").alias("other_class"))
+    )
+    candidates = written(
+        each.filter(~F.col("same"))
+        .join(listed, ["leader", "key"])
+        .filter(F.col("class") != F.col("other_class"))
+        .select(F.col("other").alias("text_key"), F.col("text_key").alias("leader"))
+        .distinct(),
+        "candidates",
+    )
+    found = apart.select("text_key", "leader", "same").unionByName(
+        _compare(candidates, texts, table).select("text_key", "leader", "same")
     )
+    return written(found.filter("same").select(F.col("text_key").alias("src"), F.col("leader").alias("dst")), "links")
 
 
-def _links(signed: DataFrame, documents: DataFrame, table: np.ndarray) -> DataFrame:
+def _links(signed: DataFrame, documents: DataFrame, table: np.ndarray) -> DataFrame | None:
     """``src, dst``: text keys whose texts are similar."""
     distinct = signed.groupBy("text_key").agg(F.first("bands").alias("bands"))
     open_rows = distinct.select("text_key", "bands", F.posexplode("bands").alias("band", "key"))
-    links = None
+    seen = None
     texts = None
     for level in range(1, BANDS + 1):
         # Each band has an order of its own, so a text meets several first ones.
@@ -241,8 +337,6 @@ def _links(signed: DataFrame, documents: DataFrame, table: np.ndarray) -> DataFr
         )
         if met.isEmpty():
             break
-        sizes = met.select("text_key", "leader").distinct()
-        parts = sizes.groupBy("leader").agg(F.ceil(F.count("*") / MEMBERS_PER_TASK).alias("parts"))
         if texts is None:
             # Only texts that met another one are read again; later levels need no others.
             needed = met.select("text_key").union(met.select("leader")).distinct()
@@ -250,15 +344,18 @@ def _links(signed: DataFrame, documents: DataFrame, table: np.ndarray) -> DataFr
             texts = written(
                 keyed.join(needed, "text_key", "left_semi").groupBy("text_key").agg(F.first("text").alias("text")), "texts"
             )
-        compared = written(_compare(sizes.join(parts, "leader"), texts, table), "compared")
-        found = compared.filter("same").select(F.col("text_key").alias("src"), F.col("leader").alias("dst"))
-        links = found if links is None else links.unionByName(found)
+        compared = written(_compare(met.select("text_key", "leader").distinct(), texts, table), "compared")
+        seen = compared if seen is None else seen.unionByName(compared)
         # Texts unlike their group's first one are split by one more band.
         further = F.get("bands", F.pmod(F.col("band") + level, F.lit(BANDS)))
         open_rows = met.join(compared.filter(~F.col("same")), ["text_key", "leader"]).select(
             "text_key", "bands", "band", F.xxhash64("key", further).alias("key")
         )
-    return links
+    if seen is None:
+        return None
+    links = seen.filter("same").select(F.col("text_key").alias("src"), F.col("leader").alias("dst"))
+    more = _links_past_leaders(seen, links, signed, texts, table)
+    return links if more is None else links.unionByName(more)
 
 
 def _text_key() -> Column:

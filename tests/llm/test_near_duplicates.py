@@ -49,6 +49,25 @@ def test_classes_equal_brute_force(spark):
     assert [got[i] for i in range(len(texts))] == brute_force_classes(texts)
 
 
+def test_later_revisions_in_a_large_family_equal_brute_force(spark):
+    rng = random.Random(13)
+    word = lambda: "".join(rng.choice("abcdefgh") for _ in range(6))
+
+    def edited(words, edits):
+        copy = list(words)
+        for i in rng.sample(range(len(copy)), edits):
+            copy[i] = word()
+        return copy
+
+    base = [word() for _ in range(200)]
+    family = [edited(base, rng.randrange(1, 3)) for _ in range(150)]
+    # Most revisions resemble only the member that they come from.
+    texts = [" ".join(words) for words in family + [edited(member, 3) for member in family[:60]]]
+    df = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], SCHEMA)
+    got = {r["doc_id"]: r["class_id"] for r in near_duplicate_classes(df).collect()}
+    assert [got[i] for i in range(len(texts))] == brute_force_classes(texts)
+
+
 def test_large_groups_of_copies_and_a_common_passage(spark):
     rng = random.Random(12)
     word = lambda: "".join(rng.choice("abcdefgh") for _ in range(6))
