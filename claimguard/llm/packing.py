@@ -31,11 +31,9 @@ from claimguard.llm.tokens import encoder, tokenizer_path
 
 SEQUENCE_TOKENS = 1024
 END_ID = 2
-# Pieces that are packed together.
-GROUP_PIECES = 20_000
-# Exchanges that the local search looks for in a group before it settles.
-# All pieces are packed by then; more tries only save further sequences.
-SEARCH_TRIES = 20_000
+# Pieces that are packed together.  The search runs to its end, and its time
+# grows faster than the group.
+GROUP_PIECES = 5_000
 
 
 def _cut(batches: Iterator[pd.DataFrame], path: str, tokens: int) -> Iterator[pd.DataFrame]:
@@ -135,23 +133,19 @@ def empty_bins(bins: list[list[int]], lengths: list[int], capacity: int) -> list
 
     If the emptiest bin can give nothing, the next one tries, which changes
     the gaps that the first one meets.  Ends when no packing can do with fewer
-    bins, when no exchange is left, or after SEARCH_TRIES.  Bins filled with
-    the same lengths are alike, so an exchange that fails with one is not
-    tried with the others.
+    bins or when no exchange is left.  Bins filled with the same lengths are
+    alike, so an exchange that fails with one is not tried with the others.
     """
     fill = [sum(lengths[i] for i in b) for b in bins]
     filling = [tuple(sorted(lengths[i] for i in b)) for b in bins]
     least = fewest_bins(lengths, capacity)
     left = len(bins)
     hopeless: set[tuple] = set()
-    tries = 0
 
     def shift(giver: int, taker: int) -> bool:
-        nonlocal tries
         pair = filling[giver], filling[taker]
         if pair in hopeless:
             return False
-        tries += 1
         exchange = _best_exchange(bins[giver], bins[taker], capacity - fill[taker], lengths)
         if not exchange:
             hopeless.add(pair)
@@ -166,7 +160,7 @@ def empty_bins(bins: list[list[int]], lengths: list[int], capacity: int) -> list
         return True
 
     moved = True
-    while left > least and moved and tries < SEARCH_TRIES:
+    while left > least and moved:
         moved = False
         alike: dict[tuple, list[int]] = {}
         for b in sorted((b for b in range(len(bins)) if 0 < fill[b] < capacity), key=lambda b: (fill[b], filling[b])):
@@ -179,11 +173,11 @@ def empty_bins(bins: list[list[int]], lengths: list[int], capacity: int) -> list
                     if taker == giver:
                         continue
                     gave = False
-                    while tries < SEARCH_TRIES and 0 < fill[giver] <= fill[taker] < capacity and shift(giver, taker):
+                    while 0 < fill[giver] <= fill[taker] < capacity and shift(giver, taker):
                         moved = gave = True
                     if not gave:
                         break
-            if moved or tries >= SEARCH_TRIES:
+            if moved:
                 break
         left -= moved and fill[giver] == 0
     return [b for b in bins if b]

@@ -42,6 +42,14 @@ def test_copies_of_a_few_lengths_take_few_tries():
     assert len(packed) == 12_000
 
 
+def test_search_goes_on_until_no_exchange_is_left():
+    rng = random.Random(1)
+    lengths = [rng.randrange(200, 401) for _ in range(10_000)]
+    packed = empty_bins(best_fit(lengths, 1024), lengths, 1024)
+    assert sorted(i for b in packed for i in b) == list(range(10_000))
+    assert len(packed) <= 2960
+
+
 def test_every_item_is_packed_once_and_few_bins_are_used():
     rng = random.Random(5)
     for top in (500, 200, 40):
