@@ -37,7 +37,7 @@ GROUP_PIECES = 5_000
 
 
 def _cut(batches: Iterator[pd.DataFrame], path: str, tokens: int) -> Iterator[pd.DataFrame]:
-    encode = encoder(path).encode_ordinary
+    encode = partial(encoder(path).encode, allowed_special="all")
     for batch in batches:
         rows = []
         for row, text in enumerate(batch["text"]):

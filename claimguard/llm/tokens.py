@@ -27,17 +27,22 @@ def _letter_bytes() -> dict[str, int]:
 
 @cache
 def encoder(path: str) -> tiktoken.Encoding:
-    """One encoder per Python worker and file; ``encode_ordinary`` takes control strings as plain text.
+    """One encoder per Python worker and file.
+
+    ``encode`` with ``allowed_special="all"`` gives the file's added tokens,
+    such as an end-of-text mark, their own ids wherever a text contains them.
 
     The file's ids must follow the order of its merges, as they do in
     vocabularies of this kind: the id then tells which pair is joined first.
     """
     with open(path, encoding="utf-8") as file:
-        model = json.load(file)["model"]
+        content = json.load(file)
+    model = content["model"]
+    added = {t["content"]: t["id"] for t in content.get("added_tokens") or []}
     ids = model["vocab"]
     joined = [ids["".join(pair) if isinstance(pair, list) else pair.replace(" ", "")] for pair in model["merges"]]
     if joined != sorted(joined):
         raise ValueError(f"ids in {path} do not follow the order of merges")
     letters = _letter_bytes()
-    ranks = {bytes(letters[c] for c in word): i for word, i in ids.items()}
-    return tiktoken.Encoding(os.path.basename(path), pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    ranks = {bytes(letters[c] for c in word): i for word, i in ids.items() if word not in added}
+    return tiktoken.Encoding(os.path.basename(path), pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=added)

@@ -10,13 +10,12 @@ from claimguard.llm.tokens import encoder, tokenizer_path
 
 def test_ids_equal_those_of_the_tokenizers_library():
     plain = Tokenizer.from_file(tokenizer_path())
-    plain.encode_special_tokens = True
     rng = random.Random(3)
     parts = [" ", "  ", "\n", " \n", "\t", " ", "don't", "it's", "ab", "É", "ß1", "²x", "!!", "...", "<|endoftext|>", "'", "日本", "é", "😀", "\x1c", "1 000"]
     texts = ["", " ", "a ", " a", " " * 300_000 + "a", "x" * 20_000, "\n" * 300_000] + ["".join(rng.choices(parts, k=rng.randrange(1, 14))) for _ in range(4000)]
     for text in texts:
         want = np.array(plain.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-        ids = encoder(tokenizer_path()).encode_ordinary(text)
+        ids = encoder(tokenizer_path()).encode(text, allowed_special="all")
         assert np.array(ids, "<u4").tobytes() == want, repr(text[:100])
 
 
