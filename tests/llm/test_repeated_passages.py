@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from claimguard.llm.repeated_passages import REPEATED_PASSAGES_SQL, documents_without_repeats, remove_repeated_passages
 from tests.conftest import assert_same_rows
 
-SMALL = 1 << 12
+SMALL = 12
 
 
 def plain(docs):
@@ -41,11 +41,11 @@ def made_up_documents():
 
 
 # A sketch with hardly any room calls every window repeated, which must not matter.
-@pytest.mark.parametrize("cells", [SMALL, 8, 1 << 24])
-def test_kept_words_match_a_dictionary_of_windows(spark, cells):
+@pytest.mark.parametrize("cell_bits", [SMALL, 3, 24])
+def test_kept_words_match_a_dictionary_of_windows(spark, cell_bits):
     docs = made_up_documents()
     df = spark.createDataFrame(docs, "doc_id long, text string").withColumn("n_words", F.lit("other")).repartition(5)
-    got = sorted((tuple(r) for r in remove_repeated_passages(df, cells).collect()), key=str)
+    got = sorted((tuple(r) for r in remove_repeated_passages(df, cell_bits).collect()), key=str)
     assert got == plain(docs)
 
 
