@@ -35,17 +35,10 @@ def record_digest(fields: list[Column]) -> Column:
     return F.sha2(F.concat(*parts), 256)
 
 
-def proofs(nodes: DataFrame, run: int = RUN, levels: int = LEVELS) -> DataFrame:
-    """``group, place, path, root`` for nodes with ``group, place, size, digest``.
-
-    Places count from 0 without gaps in each group of ``size`` nodes.  A path has
-    one step for each level below the root, with the digests of the run before
-    (``left``) and after the node (``right``), both empty if it is alone.
-    """
-    block = run**levels
+def _in_blocks(nodes: DataFrame, run: int, levels: int) -> tuple[DataFrame, Window, list[str]]:
+    """``nodes`` by blocks, with a step for each level and, on a block's first row, its digest as ``node``."""
     rows = Window.partitionBy("group", "block").orderBy("place")
-    tree = nodes.select("group", "place", "size", F.expr(f"place div {block}").alias("block"), F.col("digest").alias("node"))
-    steps = []
+    tree, steps = nodes.withColumn("node", F.col("digest")), []
     for level in range(levels):
         apart = run**level
         slot = F.expr(f"place div {apart} % {run}")
@@ -58,20 +51,44 @@ def proofs(nodes: DataFrame, run: int = RUN, levels: int = LEVELS) -> DataFrame:
             step, F.when(F.col("node").isNotNull() & several, F.struct(F.concat_ws("", *before).alias("left"), F.concat_ws("", *after).alias("right")))
         ).withColumn("node", F.when(F.col("place") % (apart * run) == 0, parent))
         steps.append(step)
-    # A leaf's ancestor at a level is the last node of that level up to its own row.
-    above = [F.last(s, ignorenulls=True).over(rows.rowsBetween(Window.unboundedPreceding, 0)) for s in steps]
-    blocks = written(
-        tree.withColumn("path", F.array(*above)).select("group", "place", "size", "block", "node", F.filter("path", lambda s: s.isNotNull()).alias("path")),
-        "tree",
-    )
-    tops = blocks.filter(F.col("node").isNotNull()).select(
-        "group", F.col("block").alias("place"), F.ceil(F.col("size") / block).alias("size"), F.col("node").alias("digest")
-    )
-    if tops.filter("size > 1").isEmpty():
-        upper = tops.select("group", F.col("place").alias("block"), F.col("digest").alias("root"))
-        return blocks.join(upper, ["group", "block"]).select("group", "place", "path", "root")
-    upper = proofs(tops, run, levels).select("group", F.col("place").alias("block"), F.col("path").alias("rest"), "root")
-    return blocks.join(upper, ["group", "block"]).select("group", "place", F.concat("path", "rest").alias("path"), "root")
+    return tree, rows, steps
+
+
+def grown(nodes: DataFrame, run: int = RUN, levels: int = LEVELS) -> list[DataFrame]:
+    """Tables of nodes from the leaves to the roots, each with the digests of the blocks of the one before.
+
+    ``nodes`` has ``group, place, size, digest``; places count from 0 without gaps
+    in each group of ``size`` nodes.  The last table has one node for each group.
+    """
+    tables = [nodes]
+    while not tables[-1].filter("size > 1").isEmpty():
+        block = run**levels
+        tree = _in_blocks(tables[-1].withColumn("block", F.expr(f"place div {block}")), run, levels)[0]
+        tops = tree.filter(F.col("node").isNotNull())
+        tables.append(written(tops.select("group", F.col("block").alias("place"), F.ceil(F.col("size") / block).alias("size"), F.col("node").alias("digest")), "tree"))
+    return tables
+
+
+def proofs(tables: list[DataFrame], above: DataFrame, run: int = RUN, levels: int = LEVELS) -> DataFrame:
+    """The leaves of ``grown`` tables with their ``path`` to the root and all other columns of ``above``.
+
+    A path has one step for each level, with the digests of the run before
+    (``left``) and after the node (``right``), both empty if it is alone.  ``above``
+    has a row for each ``group`` with the ``path`` that goes on from the group's root.
+    """
+    if len(tables) == 1:
+        return tables[0].join(above, "group")
+    above = above.withColumn("block", F.lit(0).cast("long"))
+    for depth, nodes in reversed([*enumerate(tables[:-1])]):
+        # Joined before the steps are there: leaves are moved once, while they are small.
+        placed = nodes.withColumn("block", F.expr(f"place div {run**levels}")).join(above.withColumnRenamed("path", "rest"), ["group", "block"])
+        tree, rows, steps = _in_blocks(placed, run, levels)
+        # A leaf's ancestor at a level is the last node of that level up to its own row.
+        own = F.array(*[F.last(s, ignorenulls=True).over(rows.rowsBetween(Window.unboundedPreceding, 0)) for s in steps])
+        tree = tree.withColumn("own", own).withColumn("path", F.concat(F.filter("own", lambda s: s.isNotNull()), "rest")).drop("block", "node", "own", "rest", *steps)
+        if depth:
+            above = written(tree.drop("size", "digest").withColumnRenamed("place", "block"), "paths")
+    return tree
 
 
 def folded(leaf: Column, path: Column) -> Column:
@@ -107,20 +124,16 @@ def document_manifest(docs: DataFrame, received: dict[str, str] | None = None) -
     langs = langs.select(F.col("lang").alias("_lang"), "size", "first", F.col("_seq").alias("group"))
     leaves = written(
         placed.join(langs, F.col("lang").eqNullSafe(F.col("_lang"))).select(
-            "doc_id", "lang", "leaf", "received_leaf", "group", "size", (F.col("_seq") - F.col("first")).alias("place")
+            "doc_id", "lang", F.col("leaf").alias("digest"), "received_leaf", "group", "size", (F.col("_seq") - F.col("first")).alias("place")
         ),
         "leaves",
     )
-    trees = proofs(leaves.select("group", "place", "size", F.col("leaf").alias("digest"))).withColumnRenamed("root", "subroot")
+    trees = grown(leaves)
     count = langs.agg(F.count("*")).scalar()
-    roots = written(trees.filter("place = 0").select("group", "subroot"), "roots")
-    top = proofs(roots.select(F.lit(0).alias("group"), (F.col("group") - 1).alias("place"), count.alias("size"), F.col("subroot").alias("digest")))
-    top = top.select((F.col("place") + 1).alias("group"), F.col("path").alias("rest"), "root")
-    return (
-        leaves.join(trees, ["group", "place"])
-        .join(top, "group")
-        .select("doc_id", "lang", "leaf", "received_leaf", F.concat("path", "rest").alias("path"), "subroot", "root")
-    )
+    top = grown(written(trees[-1].select(F.lit(0).alias("group"), (F.col("group") - 1).alias("place"), count.alias("size"), "digest"), "roots"))
+    end = top[-1].select("group", F.array().cast("array<struct<left:string,right:string>>").alias("path"), F.col("digest").alias("root"))
+    above = proofs(top, end).select((F.col("place") + 1).alias("group"), "path", F.col("digest").alias("subroot"), "root")
+    return proofs(trees, written(above, "roots")).select("doc_id", "lang", F.col("digest").alias("leaf"), "received_leaf", "path", "subroot", "root")
 
 
 def verified(manifest: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from itertools import groupby
 import pytest
 from pyspark.sql import functions as F
 
-from claimguard.llm.manifest import document_manifest, folded, proofs, verified
+from claimguard.llm.manifest import document_manifest, folded, grown, proofs, verified
 
 SCHEMA = "doc_id long, source string, lang string, n_chars int, text string, received int, leaf string"
 
@@ -17,7 +17,7 @@ def leaf_of(fields):
     return digest(*("-" if f is None else f"{len(str(f).encode())}:{f}" for f in fields))
 
 
-def grown(digests, run=2):
+def plain_tree(digests, run=2):
     """Root, and for each leaf the digests beside its way to it, by one plain loop over the levels."""
     beside, at = [[] for _ in digests], list(range(len(digests)))
     while len(digests) > 1:
@@ -32,8 +32,8 @@ def grown(digests, run=2):
 def expected(rows):
     """Results by doc_id and leaf."""
     leaves = sorted(((r[2] is not None, (r[2] or "").encode(), r[0] is not None, r[0] or 0, leaf_of(r[:5])) for r in rows))
-    trees = [(list(g), *grown([x[4] for x in g])) for g in ([*g] for _, g in groupby(leaves, key=lambda x: x[:2]))]
-    root, above = grown([t[1] for t in trees])
+    trees = [(list(g), *plain_tree([x[4] for x in g])) for g in ([*g] for _, g in groupby(leaves, key=lambda x: x[:2]))]
+    root, above = plain_tree([t[1] for t in trees])
     out = [
         (x[3] if x[2] else None, x[4], subroot, root, digest(way + up))
         for (members, subroot, ways), up in zip(trees, above)
@@ -64,11 +64,13 @@ def test_trees_over_many_blocks(spark, run, levels):
     rows = [(g, p, n, digest(f"{g}-{p}")) for g, n in enumerate(sizes) for p in range(n)]
     nodes = spark.createDataFrame(rows, "group int, place long, size long, digest string")
     sides = F.array_join(F.transform("path", lambda s: F.concat(s["left"], s["right"])), "")
-    out = proofs(nodes, run, levels).join(nodes, ["group", "place"])
+    tables = grown(nodes, run, levels)
+    end = tables[-1].select("group", F.array().cast("array<struct<left:string,right:string>>").alias("path"), F.col("digest").alias("root"))
+    out = proofs(tables, end, run, levels)
     got = {(r.group, r.place): (r.root, r.sides, r.folded) for r in out.select("*", sides.alias("sides"), folded(F.col("digest"), F.col("path")).alias("folded")).collect()}
     want = {}
     for g, n in enumerate(sizes):
-        root, beside = grown([r[3] for r in rows if r[0] == g], run)
+        root, beside = plain_tree([r[3] for r in rows if r[0] == g], run)
         want |= {(g, p): (root, beside[p], root) for p in range(n)}
     assert got == want
 
