@@ -34,7 +34,7 @@ from claimguard.schema import CORE_TABLES, LOAD_TABLES, SCHEMAS, STORE_TABLES
 from claimguard.session import as_of_date, run_timestamp, scratch_path
 from claimguard.sources import csv_export as CSV
 from claimguard.sources import store as ST
-from claimguard.sources.tables import load_claims_tables, read_table, table_path
+from claimguard.sources.tables import load_claims_tables, read_table, table_path, tables_folder
 from claimguard.streaming import claims_stream as STR
 
 
@@ -88,7 +88,8 @@ def age_inappropriate_service(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def future_service_dates(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     """Check 3.3: claims starting after the as-of date."""
-    return C.future_service_dates(load_claims_tables(spark, data_dir), as_of_date(spark, as_of))
+    day = as_of_date(spark, as_of)
+    return C.future_service_dates(load_claims_tables(spark, data_dir, since=day), day)
 
 
 def date_logic_errors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -277,7 +278,8 @@ def log_action_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _store(spark: SparkSession, data_dir: str, names=STORE_TABLES) -> dict[str, DataFrame]:
-    return {name: read_table(spark, data_dir, name) for name in names}
+    folder = tables_folder(spark, data_dir)
+    return {name: read_table(spark, folder, name) for name in names}
 
 
 def not_null_violations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -315,18 +317,15 @@ def enforce_constraints(
 ) -> DataFrame:
     """Split claims into accepted and quarantined outputs; return each claim's verdict.
 
-    Writes ``accepted`` and ``quarantine`` below ``out_dir`` (a fresh folder
-    under the checkpoint root by default) and reads the verdicts back.
+    Writes both below ``out_dir`` (a fresh folder under the checkpoint root by
+    default) and reads the verdicts back.
     """
     out = out_dir or scratch_path(spark, "enforce-constraints")
-    claims = read_table(spark, data_dir, "claims")
-    K.write_enforced(claims, f"{out}/accepted", f"{out}/quarantine", mode)
-    accepted = spark.read.parquet(f"{out}/accepted").select(
+    K.write_enforced(read_table(spark, data_dir, "claims"), out, mode)
+    accepted = K.read_enforced(spark, out, True).select(
         "claim_id", F.lit(True).alias("accepted"), F.array().cast("array<string>").alias("reasons")
     )
-    rejected = spark.read.parquet(f"{out}/quarantine").select(
-        "claim_id", F.lit(False).alias("accepted"), "reasons"
-    )
+    rejected = K.read_enforced(spark, out, False).select("claim_id", F.lit(False).alias("accepted"), "reasons")
     return accepted.unionByName(rejected)
 
 
@@ -487,27 +486,27 @@ def sql_check(spark: SparkSession, data_dir: str, checks=None, as_of=None) -> Da
 def streaming_claim_checks(spark: SparkSession, data_dir: str, as_of=None, out_dir: str | None = None) -> DataFrame:
     """Running counts of the row-local claim checks over the claims read as a stream."""
     out = out_dir or scratch_path(spark, "stream-checks")
-    return STR.streaming_claim_checks(spark, table_path(data_dir, "claims"), out, as_of_date(spark, as_of))
+    return STR.streaming_claim_checks(spark, table_path(spark, data_dir, "claims"), out, as_of_date(spark, as_of))
 
 
 def streaming_monthly_trends(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Claims and billed amount per service month, maintained as claims stream in."""
     out = out_dir or scratch_path(spark, "stream-months")
-    return STR.streaming_monthly_trends(spark, table_path(data_dir, "claims"), out)
+    return STR.streaming_monthly_trends(spark, table_path(spark, data_dir, "claims"), out)
 
 
 def streaming_orphaned_claims(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Arriving claims with an unknown patient, appended once each."""
     out = out_dir or scratch_path(spark, "stream-orphans")
     patients = read_table(spark, data_dir, "patients")
-    return STR.streaming_orphaned_claims(spark, table_path(data_dir, "claims"), patients, out)
+    return STR.streaming_orphaned_claims(spark, table_path(spark, data_dir, "claims"), patients, out)
 
 
 def stream_claim_intake(spark: SparkSession, data_dir: str, run_ts=None, out_dir: str | None = None) -> DataFrame:
     """Inbound claim files loaded as they arrive, each row once."""
     out = out_dir or scratch_path(spark, "stream-intake")
     return STR.stream_claim_intake(
-        spark, table_path(data_dir, "claim_intake"), out, run_timestamp(spark, run_ts)
+        spark, table_path(spark, data_dir, "claim_intake"), out, run_timestamp(spark, run_ts)
     )
 
 

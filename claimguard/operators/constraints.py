@@ -16,11 +16,12 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from claimguard.functions.columns import as_text, ci_ai, in_domain
-from claimguard.schema import CLAIM_STATUSES, CLAIM_TYPES, FOREIGN_KEYS, RULES, SCHEMAS
+from claimguard.schema import CLAIM_STATUSES, CLAIM_TYPES, CLAIMS, FOREIGN_KEYS, RULES, SCHEMAS
 
 
 def _any(conds: list[Column]) -> Column:
@@ -226,26 +227,31 @@ class ConstraintViolation(RuntimeError):
     """Raised in 'fail' mode when a load holds a row breaking a constraint."""
 
 
-def write_enforced(
-    claims: DataFrame, accepted_path: str, quarantine_path: str, mode: str = "quarantine"
-) -> dict[str, int]:
-    """Split claims into accepted rows (unchanged) and quarantined rows with reasons.
+def write_enforced(claims: DataFrame, out_dir: str, mode: str = "quarantine") -> dict[str, int]:
+    """Write claims split into accepted rows and quarantined rows with reasons; count both.
 
-    In 'fail' mode nothing is written when any row is rejected; the error
-    names the smallest rejected claim id.  The tagged rows are checkpointed
-    once so both outputs come from one evaluation.
+    One write makes both parts, so they appear together and hold every row once.
+    In 'fail' mode nothing is written when any row is rejected; the error names
+    the smallest rejected claim id.
     """
     if mode not in ("quarantine", "fail"):
         raise ValueError(f"mode must be 'quarantine' or 'fail', not {mode!r}")
-    tagged = tag_claims(claims).checkpoint()
+    tagged = tag_claims(claims)
     if mode == "fail":
-        first_bad = tagged.filter(~F.col("accepted")).agg(F.min("claim_id")).first()[0]
-        if first_bad is not None:
-            raise ConstraintViolation(f"claim {first_bad} breaks a declared constraint")
-    tagged.filter("accepted").select(*claims.columns).write.mode("overwrite").parquet(accepted_path)
-    tagged.filter(~F.col("accepted")).drop("accepted").write.mode("overwrite").parquet(quarantine_path)
-    counts = tagged.groupBy("accepted").count().collect()
-    return {("accepted" if r["accepted"] else "quarantined"): r["count"] for r in counts}
+        rejected = tagged.filter(~F.col("accepted")).agg(F.count(F.lit(1)).alias("n"), F.min("claim_id").alias("first")).first()
+        if rejected["n"]:
+            raise ConstraintViolation(f"claim {rejected['first']} breaks a declared constraint")
+    written = Observation()
+    counts = (F.count_if("accepted").alias("accepted"), F.count_if(~F.col("accepted")).alias("quarantined"))
+    tagged.observe(written, *counts).write.mode("overwrite").partitionBy("accepted").parquet(out_dir)
+    return written.get
+
+
+def read_enforced(spark: SparkSession, out_dir: str, accepted: bool) -> DataFrame:
+    """The accepted claims as they were, or the quarantined ones with their ``reasons``."""
+    schema = T.StructType([*CLAIMS.fields, T.StructField("reasons", T.ArrayType(T.StringType())), T.StructField("accepted", T.BooleanType())])
+    rows = spark.read.schema(schema).parquet(out_dir).filter(F.col("accepted") == F.lit(accepted)).drop("accepted")
+    return rows.drop("reasons") if accepted else rows
 
 
 def cascade_delete(claims: DataFrame, claim_lines: DataFrame, claim_ids: DataFrame):

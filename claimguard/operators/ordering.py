@@ -69,3 +69,28 @@ def running_offsets(df: DataFrame, order: list[str], size: str) -> DataFrame:
         .withColumn("_before", (F.col("_offset") + F.col("_local")).cast("long"))
         .drop("_part", "_local", "_offset")
     )
+
+
+def with_previous(df: DataFrame, order: list[str]) -> DataFrame:
+    """Add ``_previous``: the ``order`` columns of the row just before, null for the first row.
+
+    Rows that share all but the last order column may be any part of the
+    table; ranges split them wherever their values lie.  The first row of a range
+    takes the last row of the nearest range before it.
+    """
+    row = F.struct(*order)
+    located = _ranged(df, order).withColumn("_part", F.spark_partition_id())
+    # One entry for each range, so the array is as long as there are partitions.
+    last = located.groupBy("_part").agg(F.max(row).alias("_row"))
+    lasts = last.agg(F.collect_list(F.struct("_part", "_row"))).scalar()
+    in_part = Window.partitionBy("_part").orderBy(*order)
+    return (
+        located.withColumn("_lasts", lasts)
+        .withColumn(
+            "_previous",
+            F.when(F.row_number().over(in_part) > 1, F.lag(row).over(in_part)).otherwise(
+                F.array_max(F.filter("_lasts", lambda r: r["_part"] < F.col("_part")))["_row"]
+            ),
+        )
+        .drop("_part", "_lasts")
+    )

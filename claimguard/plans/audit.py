@@ -8,8 +8,8 @@ folder per day.
 
 Appending is safe to repeat: a run whose rows (same check time and names)
 are already in the log appends nothing.  Only one writer may append at a
-time; it holds a lock file created atomically in the log folder and removes
-it when done.
+time; it holds a lease on the log folder, which ends by itself if the writer
+dies.
 """
 
 from __future__ import annotations
@@ -23,14 +23,9 @@ from pyspark.sql import functions as F
 from claimguard.functions.columns import ci_ai
 from claimguard.plans import checks as C
 from claimguard.schema import DATA_QUALITY_LOG
-from claimguard.sources.store import (
-    create_file,
-    delete_own_file,
-    delete_own_folder,
-    path_exists,
-    publish_own_folder,
-    read_marker,
-)
+from claimguard.session import checkpoint_root
+from claimguard.sources.lease import LeaseHeld, lease
+from claimguard.sources.store import delete_own_folder, list_names, path_exists, publish_own_path
 from claimguard.sources.tables import ClaimsTables
 
 # The daily checks in log order: (check name, severity, sentence holding the count).
@@ -94,16 +89,20 @@ def start_log(history: DataFrame, log_dir: str) -> None:
     history.select(*DATA_QUALITY_LOG.names).write.mode("errorifexists").parquet(log_dir)
 
 
-class LogBusy(RuntimeError):
-    """Another writer is appending to the quality log."""
-
+def _append(spark: SparkSession, rows: DataFrame, log_dir: str, first_id: int) -> None:
+    """Add one file to the log, named by its first id.
 
-def _locked(spark: SparkSession, log_dir: str, owner: str):
-    """Take the writer's lock.  A run that was stopped finds its own lock and goes on with it."""
-    lock = f"{log_dir.rstrip('/')}/_writer.lock"
-    if not create_file(spark, lock, owner) and read_marker(spark, lock) != owner:
-        raise LogBusy(f"the quality log at {log_dir} is locked by another writer")
-    return lock
+    A writer that outlived its lease finds that name taken if another one has
+    numbered its rows from the same id, and fails instead of using ids twice.
+    """
+    base = log_dir.rstrip("/")
+    new = f"{base}/_new-{uuid.uuid4().hex[:12]}"
+    rows.coalesce(1).write.parquet(new)
+    (part,) = [n for n in list_names(spark, new) if n.startswith("part-")]
+    added = publish_own_path(spark, f"{new}/{part}", f"{base}/rows-{first_id:012d}.parquet")
+    delete_own_folder(spark, new)
+    if not added:
+        raise LeaseHeld(f"another writer has appended to {base}")
 
 
 def append_quality_log(
@@ -119,8 +118,10 @@ def append_quality_log(
     again.  The rows are few (one per check), so they are numbered after a
     sort in one partition.
     """
-    lock = _locked(spark, log_dir, run_ts.isoformat())
-    try:
+    # Counted before the lease starts, so that it covers no more than the append.
+    checkpoint_root(spark)
+    rows = rows.checkpoint()
+    with lease(spark, log_dir):
         existing = read_log(spark, log_dir)
         stored = existing.filter(F.col("check_date") == F.lit(run_ts)).select("check_name")
         fresh = rows.join(stored, "check_name", "left_anti")
@@ -128,13 +129,10 @@ def append_quality_log(
         for column, value in (("table_name", None), ("severity", "Medium"), ("details", None)):
             if column not in filled.columns:
                 filled = filled.withColumn(column, F.lit(value).cast("string"))
-        top = existing.agg(F.coalesce(F.max("log_id"), F.lit(0))).scalar()
+        top = existing.agg(F.coalesce(F.max("log_id"), F.lit(0))).first()[0]
         order = [F.col("_order")] if "_order" in filled.columns else [F.col("check_name")]
-        numbered = filled.withColumn("_top", top).withColumn(
-            "log_id", F.col("_top") + F.row_number().over(Window.orderBy(*order))
-        )
-        new_rows = numbered.select(
-            F.col("log_id").cast("long"),
+        new_rows = filled.select(
+            (F.lit(top) + F.row_number().over(Window.orderBy(*order))).cast("long").alias("log_id"),
             F.lit(run_ts).cast("timestamp").alias("check_date"),
             "check_name",
             "table_name",
@@ -143,11 +141,9 @@ def append_quality_log(
             "details",
             F.lit(False).alias("is_resolved"),
             F.lit(None).cast("timestamp").alias("resolution_date"),
-        ).checkpoint()
-        if not new_rows.isEmpty():
-            new_rows.coalesce(1).write.mode("append").parquet(log_dir)
-    finally:
-        delete_own_file(spark, lock)
+        )
+        if not fresh.isEmpty():
+            _append(spark, new_rows, log_dir, top + 1)
     names = rows.select("check_name")
     return (
         read_log(spark, log_dir)
@@ -178,5 +174,5 @@ def ensure_log(spark: SparkSession, history: DataFrame, log_dir: str) -> None:
         return
     copy = f"{log_dir.rstrip('/')}-{uuid.uuid4().hex[:12]}"
     start_log(history, copy)
-    if not publish_own_folder(spark, copy, log_dir):  # another run was faster
+    if not publish_own_path(spark, copy, log_dir):  # another run was faster
         delete_own_folder(spark, copy)

@@ -18,10 +18,11 @@ import datetime as _dt
 from dataclasses import dataclass
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimguard.functions.columns import as_text, ci_ai, completed_years
+from claimguard.operators.ordering import with_previous
 from claimguard.sources.tables import ClaimsTables
 
 DEFAULT_TOL = Decimal("0.01")
@@ -30,8 +31,6 @@ DEFAULT_K = 2.0
 KNEE_REPLACEMENT_CODES = ("27447", "27486")
 MIN_AGE_FOR_KNEE_REPLACEMENT = 18
 MAX_PLAUSIBLE_AGE = 120
-# Width of the claim-id ranges that split one patient's same-day claims.
-BACK_TO_BACK_SPLIT = 1 << 16
 
 
 def _tol(tol) -> Column:
@@ -348,45 +347,22 @@ def unusual_submission_timing(t: ClaimsTables, k: float = DEFAULT_K) -> DataFram
     )
 
 
-def back_to_back_duplicates(t: ClaimsTables, split: int = BACK_TO_BACK_SPLIT) -> DataFrame:
+def back_to_back_duplicates(t: ClaimsTables) -> DataFrame:
     """6.2: claims starting on the same date as the same patient's previous claim.
 
     Within one (patient, start date) group every claim but the smallest id is
     returned, with the claim just before it.  A single patient (or the null
-    patient) may hold a large share of all claims, so a group is split into
-    claim-id ranges: the predecessor is found inside each range, and the
-    first claim of a range takes the largest id of the nearest earlier range
-    of its group.  No task ever holds a whole group.
+    patient) may hold a large share of all claims, even of one day, so the claims
+    are compared in ranges of their order and no task needs a whole group.
     """
-    group = ["patient_id", "service_start_date"]
-    claims = (
-        t.claims.filter(F.col("service_start_date").isNotNull())
-        .select("claim_id", *group)
-        .withColumn("_range", F.floor(F.col("claim_id") / F.lit(split)))
-    )
-    in_range = Window.partitionBy(*group, "_range").orderBy("claim_id")
-    ranked = claims.withColumn("_prev", F.lag("claim_id").over(in_range))
-    range_max = claims.groupBy(*group, "_range").agg(F.max("claim_id").alias("_range_max"))
-    earlier = Window.partitionBy(*group).orderBy("_range")
-    carry = range_max.withColumn(
-        "_carry", F.lag("_range_max").over(earlier)
-    ).select(*group, "_range", "_carry")
-    r = ranked.filter(F.col("_prev").isNull()).alias("r")
-    c = carry.filter(F.col("_carry").isNotNull()).alias("c")
-    firsts = r.join(
-        c,
-        on=[F.col(f"r.{k}").eqNullSafe(F.col(f"c.{k}")) for k in (*group, "_range")],
-        how="inner",
-    ).select(
-        F.col("r.claim_id").alias("claim_id"),
-        F.col("r.patient_id").alias("patient_id"),
-        F.col("r.service_start_date").alias("service_start_date"),
-        F.col("c._carry").alias("previous_claim_id"),
-    )
-    rest = ranked.filter(F.col("_prev").isNotNull()).select(
-        "claim_id", *group, F.col("_prev").alias("previous_claim_id")
+    order = ["patient_id", "service_start_date", "claim_id"]
+    claims = t.claims.filter(F.col("service_start_date").isNotNull()).select(*order)
+    before = F.col("_previous")
+    return (
+        with_previous(claims, order)
+        .filter(before.isNotNull() & before["patient_id"].eqNullSafe(F.col("patient_id")) & (before["service_start_date"] == F.col("service_start_date")))
+        .select("claim_id", "patient_id", "service_start_date", before["claim_id"].alias("previous_claim_id"))
     )
-    return rest.unionByName(firsts)
 
 
 # ---------------------------------------------------------------- registry

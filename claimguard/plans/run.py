@@ -4,10 +4,10 @@ The sixteen-row check result is computed once and checkpointed; every
 report table is derived from it or from one aggregate over the claims, and
 is itself checkpointed once so that checking, writing and exporting it do
 not compute it again.
-Each report table is written with overwrite into its own folder of the
-output directory (Spark's commit protocol leaves no partial files behind a
-failed write), together with CSV copies and a run-status row written last.
-Running again with the same as-of date rewrites the same rows and files.
+Each run writes its report tables and their CSV copies into a version folder of
+its own and makes it the current one when it is complete.  Readers never see a
+part of a run, nor a report that only an earlier run had.  Running again with
+the same as-of date gives the same rows and files.
 """
 
 from __future__ import annotations
@@ -22,6 +22,7 @@ from claimguard.plans import report as R
 from claimguard.plans import suite as S
 from claimguard.session import checkpoint_root, run_timestamp_for
 from claimguard.sources.csv_export import export_results_csv
+from claimguard.sources.store import current_version, new_version, path_exists, switch_to, version_path
 from claimguard.sources.tables import ClaimsTables
 
 RUN_STATUS = "run_status"
@@ -66,24 +67,30 @@ def full_qa_run(t: ClaimsTables, as_of: _dt.date, out_dir: str) -> DataFrame:
     """
     spark = t.claims.sparkSession
     checkpoint_root(spark)
-    base = out_dir.rstrip("/")
+    version = new_version()
+    base = version_path(out_dir, version)
     # A run that is stopped must not leave an earlier run's success standing.
-    _write_status(spark, base, as_of, "running", None)
+    _write_status(spark, out_dir, as_of, "running", None)
     try:
         results = S.run_checks(t, as_of).checkpoint()
         # Each report is computed once; the writes below read the checkpoint.
         tables = {name: df.checkpoint() for name, df in report_tables(t, results).items()}
         for name, df in tables.items():
             if not df.isEmpty():
-                df.write.mode("overwrite").parquet(f"{base}/{folder_name(name)}")
+                df.write.parquet(f"{base}/{folder_name(name)}")
         export_results_csv(spark, tables, f"{base}/csv")
+        switch_to(spark, out_dir, version)
     except Exception as exc:
-        _write_status(spark, base, as_of, "failed", str(exc))
+        _write_status(spark, out_dir, as_of, "failed", str(exc))
         raise
-    _write_status(spark, base, as_of, "succeeded", None)
-    return spark.read.parquet(f"{base}/{folder_name('Check Results')}").select(
-        "check_name", "issue_count", "severity"
-    )
+    _write_status(spark, out_dir, as_of, "succeeded", None)
+    return read_report(spark, out_dir, "Check Results").select("check_name", "issue_count", "severity")
+
+
+def read_report(spark: SparkSession, out_dir: str, result_name: str) -> DataFrame | None:
+    """A report table of the last complete run, or None if that run had no rows for it."""
+    path = f"{version_path(out_dir, current_version(spark, out_dir))}/{folder_name(result_name)}"
+    return spark.read.parquet(path) if path_exists(spark, path) else None
 
 
 def run_status(spark: SparkSession, out_dir: str) -> DataFrame:

@@ -1,8 +1,8 @@
 """Evaluating the checks together, and the summaries built on their counts.
 
-``run_checks`` evaluates all sixteen checks as one Spark job.  Ten of them
-come from one pass over the claims joined at key grain (see
-``claim_pass``); the others are grouped aggregates of their own.  Each
+``run_checks`` evaluates all sixteen checks as one Spark job.  Eleven of
+them come from one pass over the claims joined at key grain (see
+``claim_pass``), and three more groupings answer the others.  Each
 source contributes partial counts as rows ``(number, n)``, and the partial
 counts are summed per check.  Every check keeps its row, with 0 when it
 found nothing.
@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimguard.operators.joins import left_join_nonnull
@@ -55,26 +55,74 @@ def line_facts(t: ClaimsTables, tol=C.DEFAULT_TOL) -> DataFrame:
         F.sum("line_total").alias("calculated_total"),
         F.count_if(C._line_error(tol)).alias("calc"),
         (F.count_if(F.col("line_total") < 0) + F.count_if(F.col("unit_price") < 0)).alias("neg_line"),
+        F.count("procedure_code").alias("coded"),
+        F.count_if(F.col("procedure_code").isin(*C.KNEE_REPLACEMENT_CODES)).alias("knees"),
     )
 
 
+def patient_facts(patients: DataFrame) -> DataFrame:
+    """One row per patient id: its rows, its male rows and how often it has each birth date."""
+    births = (
+        patients.filter(F.col("patient_id").isNotNull())
+        .groupBy("patient_id", "date_of_birth")
+        .agg(F.count(F.lit(1)).alias("n"), F.count_if(C._male(F.col("gender"))).alias("males"))
+    )
+    return births.groupBy("patient_id").agg(
+        F.sum("n").alias("p_rows"),
+        F.sum("males").alias("p_male"),
+        F.collect_list(F.struct("date_of_birth", "n")).alias("births"),
+    )
+
+
+def repeat_counts(claims: DataFrame) -> DataFrame:
+    """Groups of exact duplicates (4.1) and claims on a day that their patient already has (6.2).
+
+    The finest grouping feeds the coarser one, so the claims are read once.
+    """
+    exact = claims.groupBy(*C.EXACT_DUPLICATE_KEYS).agg(F.count(F.lit(1)).alias("n"))
+    days = exact.groupBy("patient_id", "service_start_date").agg(
+        F.sum("n").alias("n"), F.count_if(F.col("n") >= 2).alias("repeated")
+    )
+    return days.agg(
+        F.coalesce(F.sum("repeated"), F.lit(0)).alias("c41"),
+        F.coalesce(F.sum(F.when(F.col("service_start_date").isNotNull(), F.col("n") - 1)), F.lit(0)).alias("c62"),
+    )
+
+
+def unusual_delays(claims: DataFrame, k: float) -> DataFrame:
+    """How many claims check 6.1 finds, from one row that lists how often each delay occurs."""
+    delays = C.submission_delays(claims).groupBy(F.col("delay_days").cast("double").alias("d")).agg(F.count(F.lit(1)).alias("n"))
+    listed = delays.agg(F.collect_list(F.struct("d", "n")).alias("h"), F.sum("n").alias("claims"), F.sum(F.col("d") * F.col("n")).alias("days"))
+
+    def total(value):
+        return F.aggregate("h", F.lit(0.0), lambda a, x: a + value(x))
+
+    return (
+        listed.withColumn("mean", F.try_divide("days", "claims"))
+        .withColumn("sd", F.sqrt(F.try_divide(total(lambda x: x["n"] * F.pow(x["d"] - F.col("mean"), F.lit(2.0))), "claims")))
+        .select(total(lambda x: F.when(F.abs(x["d"] - F.col("mean")) > F.lit(float(k)) * F.col("sd"), x["n"]).otherwise(0)).alias("c61"))
+    )
+
+
+def _patients_aged(fits) -> Column:
+    """Patient rows of a claim whose age at service start ``fits``."""
+
+    def add(n, birth):
+        age = C.completed_years(birth["date_of_birth"], "service_start_date")
+        return n + F.when(fits(age), birth["n"]).otherwise(0)
+
+    return F.coalesce(F.aggregate("births", F.lit(0).cast("long"), add), F.lit(0))
+
+
 def claim_pass(t: ClaimsTables, as_of: _dt.date, tol=C.DEFAULT_TOL) -> DataFrame:
     """Counts of the checks answered by one pass over claims joined at key grain.
 
-    Claims meet one row per patient id (rows, male rows), one row per
-    provider id and one row per claim id of the lines, so every join is
+    Claims meet one row per patient id (rows, male rows, birth dates), one row
+    per provider id and one row per claim id of the lines, so every join is
     one-to-one; the lines side is a full outer join, which also finds lines
-    of unknown claims.  Checks 1.1, 1.2, 1.3, 2.1, 2.3, 2.4, 3.1, 3.3, 3.4
-    and the claims part of 3.5 come out of a single aggregate.
+    of unknown claims.  Checks 1.1, 1.2, 1.3, 2.1, 2.3, 2.4, 3.1 to 3.4 and
+    the claims part of 3.5 come out of a single aggregate.
     """
-    patients = (
-        t.patients.filter(F.col("patient_id").isNotNull())
-        .groupBy("patient_id")
-        .agg(
-            F.count(F.lit(1)).alias("p_rows"),
-            F.count_if(C._male(F.col("gender"))).alias("p_male"),
-        )
-    )
     providers = (
         t.providers.filter(F.col("provider_id").isNotNull())
         .groupBy("provider_id")
@@ -87,8 +135,13 @@ def claim_pass(t: ClaimsTables, as_of: _dt.date, tol=C.DEFAULT_TOL) -> DataFrame
         )
         .withColumn("is_claim", F.lit(True))
     )
-    claims = left_join_nonnull(claims, patients, "patient_id", "claim_id")
+    claims = left_join_nonnull(claims, patient_facts(t.patients), "patient_id", "claim_id")
     claims = left_join_nonnull(claims, providers, "provider_id", "claim_id")
+    claims = claims.select(
+        "*",
+        _patients_aged(lambda age: age < C.MIN_AGE_FOR_KNEE_REPLACEMENT).alias("minors"),
+        _patients_aged(lambda age: age > C.MAX_PLAUSIBLE_AGE).alias("aged"),
+    ).drop("births")
     both = claims.join(line_facts(t, tol), "claim_id", "full")
     claim = F.col("is_claim").isNotNull()
 
@@ -110,6 +163,7 @@ def claim_pass(t: ClaimsTables, as_of: _dt.date, tol=C.DEFAULT_TOL) -> DataFrame
         F.coalesce(
             F.sum(F.when(claim & C._has_letter_o(F.col("diagnosis_codes")), F.col("p_male"))), F.lit(0)
         ).alias("c31"),
+        F.coalesce(F.sum(F.when(claim, F.col("minors") * F.col("knees") + F.col("aged") * F.col("coded"))), F.lit(0)).alias("c32"),
         count_claims(C._future(as_of)).alias("c33"),
         count_claims(C._reversed()).alias("c34"),
         count_claims(F.col("claim_number").isNull()).alias("c35"),
@@ -124,30 +178,21 @@ def partial_counts(
         F.count_if(F.col("first_name").isNull() | F.col("last_name").isNull()).alias("no_name")
     )
     providers_row = t.providers.agg(F.count_if(F.col("npi_number").isNull()).alias("no_npi"))
-    same_day = (
-        t.claims.filter(F.col("service_start_date").isNotNull())
-        .groupBy("patient_id", "service_start_date")
-        .count()
-        .agg(F.sum(F.col("count") - 1).alias("n"))
-        .select(F.lit("6.2").alias("number"), "n")
-    )
     surplus = C.duplicate_claim_numbers(t).agg(F.sum("surplus").alias("n")).select(
         F.lit("2.2").alias("number"), "n"
     )
     fused = {
         "c11": "1.1", "c12": "1.2", "c13": "1.3", "c21": "2.1", "c23": "2.3", "c24": "2.4",
-        "c31": "3.1", "c33": "3.3", "c34": "3.4", "c35": "3.5",
+        "c31": "3.1", "c32": "3.2", "c33": "3.3", "c34": "3.4", "c35": "3.5",
     }
     parts = [
         _partials(claim_pass(t, as_of, tol), fused),
         _partials(patients_row, {"no_name": "3.5"}),
         _partials(providers_row, {"no_npi": "3.5"}),
         surplus,
-        _counted("3.2", C.age_inappropriate_service(t)),
-        _counted("4.1", C.exact_duplicate_claims(t)),
+        _partials(repeat_counts(t.claims), {"c41": "4.1", "c62": "6.2"}),
         _counted("4.2", C.duplicate_patients(t)),
-        _counted("6.1", C.unusual_submission_timing(t, k)),
-        same_day,
+        _partials(unusual_delays(t.claims, k), {"c61": "6.1"}),
     ]
     out = parts[0]
     for p in parts[1:]:

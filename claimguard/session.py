@@ -9,6 +9,7 @@ the session configuration so that a scheduler can pass them with ``--conf``.
 from __future__ import annotations
 
 import datetime as _dt
+import os
 import uuid
 
 from pyspark.sql import SparkSession
@@ -16,9 +17,8 @@ from pyspark.sql import SparkSession
 AS_OF_CONF = "spark.claimguard.asOf"
 RUN_TS_CONF = "spark.claimguard.runTs"
 
-# The as-of date of the claims extract the jobs are set up for: service
-# dates run to the end of 2026 and later starts count as future-dated.
-EXTRACT_AS_OF = _dt.date(2026, 12, 31)
+# Environment variable for the as-of date of all sessions of a process.
+AS_OF_ENV = "CLAIMGUARD_AS_OF"
 
 # Settings every job relies on: UTC for dates, AQE for runtime re-planning
 # (partition coalescing, skew-join splitting, broadcast only when the measured
@@ -54,9 +54,9 @@ def build_session(
 
 
 def as_of_date(spark: SparkSession, as_of: _dt.date | str | None = None) -> _dt.date:
-    """The as-of date of a run: the argument, else the session setting, else the extract's."""
+    """The as-of date of a run: the argument, else the session's or the process's setting, else today (UTC)."""
     if as_of is None:
-        as_of = spark.conf.get(AS_OF_CONF, None) or EXTRACT_AS_OF
+        as_of = spark.conf.get(AS_OF_CONF, None) or os.environ.get(AS_OF_ENV) or _dt.datetime.now(_dt.timezone.utc)
     if isinstance(as_of, str):
         as_of = _dt.date.fromisoformat(as_of)
     if isinstance(as_of, _dt.datetime):
@@ -100,7 +100,7 @@ def checkpoint_root(spark: SparkSession) -> str:
         configured = spark.sparkContext.getCheckpointDir()
     if not configured:
         master = spark.sparkContext.master
-        if not master.startswith("local"):
+        if not master.startswith("local") or master.startswith("local-cluster"):
             raise RuntimeError("spark.checkpoint.dir must name a shared folder")
         import tempfile
 

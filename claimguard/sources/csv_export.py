@@ -10,7 +10,7 @@ that reading a folder back with the table's schema returns the same rows
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -45,8 +45,12 @@ def _csv_ready(df: DataFrame) -> DataFrame:
     )
 
 
-def write_csv(df: DataFrame, path: str) -> None:
-    _csv_ready(df).write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+def write_csv(df: DataFrame, path: str) -> int:
+    """Write a table and return its number of rows, counted as they are written."""
+    written = Observation()
+    counted = _csv_ready(df).observe(written, F.count(F.lit(1)).alias("rows"))
+    counted.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    return written.get["rows"]
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -57,15 +61,8 @@ def export_tables_csv(
     spark: SparkSession, tables: dict[str, DataFrame], out_dir: str
 ) -> DataFrame:
     """One CSV folder per table (overwriting an earlier export); data lines per table."""
-    counts = None
-    for name, df in tables.items():
-        path = f"{out_dir.rstrip('/')}/{name}"
-        write_csv(df, path)
-        part = read_csv(spark, path, df.schema).groupBy().count().selectExpr(
-            f"'{name}' AS table_name", "count AS row_count"
-        )
-        counts = part if counts is None else counts.unionByName(part)
-    return counts
+    counts = [(name, write_csv(df, f"{out_dir.rstrip('/')}/{name}")) for name, df in tables.items()]
+    return spark.createDataFrame(counts, "table_name string, row_count long")
 
 
 def result_file_name(result_name: str) -> str:
@@ -82,12 +79,10 @@ def export_results_csv(
     """
     written = []
     for name, df in results.items():
-        n = df.count()
-        if n == 0:
+        if df.isEmpty():
             continue
         file_name = result_file_name(name)
-        write_csv(df, f"{out_dir.rstrip('/')}/{file_name}")
-        written.append((name, file_name, n))
+        written.append((name, file_name, write_csv(df, f"{out_dir.rstrip('/')}/{file_name}")))
     return spark.createDataFrame(
         written, "result_name string, file_name string, row_count long"
     )

@@ -65,10 +65,6 @@ def create_file(spark: SparkSession, path: str, text: str) -> bool:
     return True
 
 
-def read_file(spark: SparkSession, path: str) -> str:
-    return "\n".join(r.value for r in spark.read.text(path).collect())
-
-
 def read_marker(spark: SparkSession, path: str) -> str:
     """The text of a small marker file, hidden ones included."""
     fs, jpath = _fs(spark, path)
@@ -91,8 +87,8 @@ def delete_own_folder(spark: SparkSession, path: str) -> None:
     fs.delete(jpath, True)
 
 
-def publish_own_folder(spark: SparkSession, path: str, target: str) -> bool:
-    """Move a folder this run wrote to ``target`` in one step; False when that already exists."""
+def publish_own_path(spark: SparkSession, path: str, target: str) -> bool:
+    """Move a file or folder this run wrote to ``target`` in one step; False when that already exists."""
     jvm = spark.sparkContext._jvm
     fs, source = _fs(spark, path)
     _, place = _fs(spark, target)
@@ -107,6 +103,12 @@ def publish_own_folder(spark: SparkSession, path: str, target: str) -> bool:
     return True
 
 
+def modified_at(spark: SparkSession, path: str) -> float | None:
+    """When a file was written, in seconds since 1970; None if it is gone."""
+    fs, jpath = _fs(spark, path)
+    return fs.getFileStatus(jpath).getModificationTime() / 1000 if fs.exists(jpath) else None
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     fs, jpath = _fs(spark, folder)
     if not fs.exists(jpath):
@@ -152,9 +154,23 @@ def _commits(store_dir: str) -> str:
 def current_version(spark: SparkSession, store_dir: str) -> str | None:
     """The version named by the newest commit marker, or None for an empty store."""
     markers = list_names(spark, _commits(store_dir))
-    if not markers:
-        return None
-    return read_file(spark, f"{_commits(store_dir)}/{markers[-1]}").strip()
+    return markers[-1] if markers else None
+
+
+def version_path(store_dir: str, version: str) -> str:
+    return f"{store_dir.rstrip('/')}/versions/{version}"
+
+
+def new_version(now: _dt.datetime | None = None) -> str:
+    """A name that no other version has and that sorts after all earlier ones."""
+    stamp = (now or _dt.datetime.now(_dt.timezone.utc)).strftime("%Y%m%dT%H%M%S%f")
+    return f"{stamp}-{uuid.uuid4().hex[:8]}"
+
+
+def switch_to(spark: SparkSession, store_dir: str, version: str) -> None:
+    """Make a completely written version the current one, in one step."""
+    if not create_file(spark, f"{_commits(store_dir)}/{version}", version):
+        raise RuntimeError(f"version {version} was committed twice")
 
 
 # Stored claims are partitioned by service month, so reads bounded by
@@ -163,10 +179,20 @@ PARTITIONING = {"claims": ("service_month", "service_start_date")}
 
 
 def _for_storage(name: str, df: DataFrame):
+    """A writer for the table.  Rebalancing gives a month as many files as its rows need, not one from each task."""
     if name not in PARTITIONING:
         return df.write
     column, source = PARTITIONING[name]
-    return df.withColumn(column, F.date_format(source, "yyyy-MM")).write.partitionBy(column)
+    by_month = df.withColumn(column, F.date_format(source, "yyyy-MM")).hint("rebalance", column)
+    return by_month.write.partitionBy(column)
+
+
+def starting_from(stored: DataFrame, name: str, since: _dt.date) -> DataFrame:
+    """Stored rows dated ``since`` or later; of a partitioned table only those months are opened."""
+    column, source = PARTITIONING[name]
+    if column in stored.columns:
+        stored = stored.filter(F.col(column) >= since.strftime("%Y-%m"))
+    return stored.filter(F.col(source) >= F.lit(since))
 
 
 def read_stored(spark: SparkSession, store_dir: str, name: str) -> DataFrame:
@@ -174,7 +200,7 @@ def read_stored(spark: SparkSession, store_dir: str, name: str) -> DataFrame:
     version = current_version(spark, store_dir)
     if version is None:
         raise FileNotFoundError(f"no committed load in {store_dir}")
-    df = spark.read.parquet(f"{store_dir.rstrip('/')}/versions/{version}/{name}")
+    df = spark.read.parquet(f"{version_path(store_dir, version)}/{name}")
     if name in PARTITIONING:
         df = df.drop(PARTITIONING[name][0])
     return df
@@ -187,14 +213,11 @@ def reload_tables(
     missing = [n for n in LOAD_TABLES if n not in tables]
     if missing:
         raise ValueError(f"a full load needs every table; missing {missing}")
-    stamp = (now or _dt.datetime.now(_dt.timezone.utc)).strftime("%Y%m%dT%H%M%S%f")
-    version = f"{stamp}-{uuid.uuid4().hex[:8]}"
-    base = f"{store_dir.rstrip('/')}/versions/{version}"
+    version = new_version(now)
+    base = version_path(store_dir, version)
     for name in LOAD_TABLES:
         _for_storage(name, tables[name]).mode("errorifexists").parquet(f"{base}/{name}")
-    # The marker name sorts after every earlier one; creating it switches all tables.
-    if not create_file(spark, f"{_commits(store_dir)}/{version}", version):
-        raise RuntimeError(f"version {version} was committed twice")
+    switch_to(spark, store_dir, version)
     counts = None
     for name in LOAD_TABLES:
         part = spark.read.parquet(f"{base}/{name}").groupBy().count().selectExpr(

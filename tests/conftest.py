@@ -13,7 +13,7 @@ import duckdb
 import pytest
 
 from claimguard.schema import SCHEMAS
-from claimguard.session import build_session
+from claimguard.session import AS_OF_CONF, build_session
 
 # Collected timestamps are converted in the process time zone; pin it to UTC.
 os.environ["TZ"] = "UTC"
@@ -37,6 +37,8 @@ def spark():
             "spark.checkpoint.dir": ckpt,
             "spark.ui.showConsoleProgress": "false",
             "spark.driver.memory": "4g",
+            # The stored tables end then.
+            AS_OF_CONF: "2026-12-31",
         },
     )
     session.sparkContext.setLogLevel("ERROR")

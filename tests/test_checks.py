@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
+from claimguard.operators.ordering import _ranged, with_previous
 from claimguard.plans import checks as C
 from claimguard.plans import suite as S
 from claimguard.sources.tables import load_claims_tables
@@ -54,9 +57,21 @@ def test_run_checks_matches_sql(spark, sf001_dir, duck_sf001):
     )
 
 
-def test_back_to_back_split_into_ranges_is_exact(spark, sf001_dir):
-    """Splitting same-day groups into tiny claim-id ranges changes nothing."""
+def test_back_to_back_does_not_depend_on_ranges(spark, sf001_dir):
     t = load_claims_tables(spark, sf001_dir)
-    whole = C.back_to_back_duplicates(t, split=1 << 40)
-    pieces = C.back_to_back_duplicates(t, split=3)
-    assert sorted(whole.collect()) == sorted(pieces.collect())
+    found = sorted(C.back_to_back_duplicates(t).collect())
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "61")
+    try:
+        assert sorted(C.back_to_back_duplicates(t).collect()) == found
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+def test_one_day_with_sparse_ids_is_spread_over_tasks(spark):
+    ids = [i * 1_000_003 for i in range(4000)]
+    day = spark.createDataFrame([(1, dt.date(2025, 1, 1), i) for i in ids], "patient_id long, day date, claim_id long")
+    rows = with_previous(day, ["patient_id", "day", "claim_id"]).withColumn("task", F.spark_partition_id()).collect()
+    assert {r["claim_id"]: r["_previous"] and r["_previous"]["claim_id"] for r in rows} == dict(zip(ids, [None, *ids]))
+    share = Counter(r["task"] for r in _ranged(day, ["patient_id", "day", "claim_id"]).withColumn("task", F.spark_partition_id()).collect())
+    assert len(share) == 8 and max(share.values()) < 1500

@@ -51,12 +51,12 @@ def test_enforce_matches_sql(spark, sf001_dir, duck_sf001):
 def test_enforce_splits_without_loss(spark, sf001_dir):
     claims = read_table(spark, sf001_dir, "claims")
     out = tempfile.mkdtemp(prefix="enforce-")
-    counts = K.write_enforced(claims, f"{out}/ok", f"{out}/bad")
-    accepted = spark.read.parquet(f"{out}/ok")
-    rejected = spark.read.parquet(f"{out}/bad")
-    assert accepted.count() + rejected.count() == claims.count()
-    assert counts["accepted"] == accepted.count()
-    assert accepted.columns == claims.columns
+    counts = K.write_enforced(claims, out)
+    accepted, rejected = K.read_enforced(spark, out, True), K.read_enforced(spark, out, False)
+    assert counts == {"accepted": accepted.count(), "quarantined": rejected.count()}
+    assert accepted.schema == claims.schema
+    both = accepted.unionByName(rejected.drop("reasons"))
+    assert sorted(both.collect(), key=repr) == sorted(claims.collect(), key=repr)
     assert rejected.filter(F.size("reasons") == 0).count() == 0
 
 
@@ -64,8 +64,11 @@ def test_enforce_fail_mode_writes_nothing(spark, sf001_dir):
     claims = read_table(spark, sf001_dir, "claims")
     out = tempfile.mkdtemp(prefix="enforce-fail-")
     with pytest.raises(K.ConstraintViolation, match="claim"):
-        K.write_enforced(claims, f"{out}/ok", f"{out}/bad", mode="fail")
-    assert not os.path.exists(f"{out}/ok") and not os.path.exists(f"{out}/bad")
+        K.write_enforced(claims, out, mode="fail")
+    # A rejected row without an id stops the load too.
+    with pytest.raises(K.ConstraintViolation):
+        K.write_enforced(claims.limit(1).withColumn("claim_id", F.lit(None).cast("long")).withColumn("patient_id", F.lit(None).cast("long")), out, mode="fail")
+    assert not os.listdir(out)
 
 
 def test_cascade_delete(spark):

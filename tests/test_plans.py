@@ -56,8 +56,7 @@ def test_joins_to_parents_read_the_claims_once(spark, sf001_dir):
     scans = lambda df: len(re.findall(r"FileScan parquet .*/claims\.parquet", physical_plan(df)))
     assert scans(joined) == 1
     assert scans(FD.claim_findings(t, AS_OF)) <= 6
-    # Four of these are the same subquery (mean delay) or shuffle (ages), which run once.
-    assert scans(S.run_checks(t, AS_OF)) <= 11
+    assert scans(S.run_checks(t, AS_OF)) <= 4
 
 
 def test_null_keys_are_spread_and_match_nothing(spark):
@@ -111,7 +110,7 @@ def test_hot_patient_and_null_keys(spark):
         make(spark, "patients", patients), make(spark, "providers", []),
         make(spark, "claims", claims), make(spark, "claim_lines", []),
     )
-    got = {r[0]: r[3] for r in C.back_to_back_duplicates(t, split=16).collect()}
+    got = {r[0]: r[3] for r in C.back_to_back_duplicates(t).collect()}
     by_group = {}
     for c in claims:
         by_group.setdefault((c["patient_id"], c["service_start_date"]), []).append(c["claim_id"])

@@ -89,7 +89,7 @@ def test_fused_counts_equal_detail_counts(spark, patients, providers, claims, li
         "4.1": C.exact_duplicate_claims(t).count(),
         "4.2": C.duplicate_patients(t).count(),
         "6.1": C.unusual_submission_timing(t).count(),
-        "6.2": C.back_to_back_duplicates(t, split=4).count(),
+        "6.2": C.back_to_back_duplicates(t).count(),
     }
     assert fused == detail
     # Check 2.1 by hand, from the rows as generated.

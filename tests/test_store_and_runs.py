@@ -5,18 +5,22 @@ from __future__ import annotations
 import datetime as dt
 import os
 import tempfile
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import functions as F
 
+from claimguard import jobs
 from claimguard.plans import audit as AU
 from claimguard.plans import run as RUN
 from claimguard.plans import sqlcheck as SQ
 from claimguard.plans import suite as S
 from claimguard.schema import LOAD_TABLES, SCHEMAS, STORE_TABLES
+from claimguard.session import AS_OF_CONF, as_of_date
 from claimguard.sources import csv_export as CSV
 from claimguard.sources import store as ST
-from claimguard.sources.tables import load_claims_tables, read_table
+from claimguard.sources.lease import LeaseHeld, lease
+from claimguard.sources.tables import ClaimsTables, load_claims_tables, read_table
 
 AS_OF = dt.date(2026, 12, 31)
 RUN_TS = dt.datetime(2026, 12, 31, 6, 0, 0)
@@ -125,12 +129,102 @@ def test_daily_audit_appends_once(spark, sf001_dir):
     assert counts["Duplicate Claims Check"] == dup_groups
 
 
-def test_daily_audit_refuses_a_second_writer(spark, sf001_dir):
+def test_one_writer_at_a_time_and_dead_ones_lose_their_lease(spark, tiny_dir):
+    folder = fresh("lease-")
+    with lease(spark, folder):
+        with pytest.raises(LeaseHeld):
+            with lease(spark, folder):
+                pass
+        # With no time left the holder counts as dead, and the next writer's lease holds.
+        with lease(spark, folder, seconds=0):
+            with pytest.raises(LeaseHeld):
+                with lease(spark, folder):
+                    pass
+    # The holder that was taken for dead removed only its own lease.
+    assert not [n for n in os.listdir(folder) if n.startswith("_lease-")]
+    with lease(spark, folder):
+        pass
+    ST.create_file(spark, f"{folder}/_lease-000000007", "dead")
+    with pytest.raises(LeaseHeld):
+        with lease(spark, folder):
+            pass
+    with lease(spark, folder, seconds=0):
+        pass
+
+
+def test_two_runs_at_once_append_once(spark, tiny_dir):
+    t = load_claims_tables(spark, tiny_dir)
+    history = read_table(spark, tiny_dir, "data_quality_log")
     log = os.path.join(fresh("log-"), "data_quality_log")
-    AU.ensure_log(spark, read_table(spark, sf001_dir, "data_quality_log"), log)
-    assert ST.create_file(spark, f"{log}/_writer.lock", "other")
-    with pytest.raises(AU.LogBusy):
-        AU.append_daily_audit(spark, load_claims_tables(spark, sf001_dir), RUN_TS, log)
+    AU.ensure_log(spark, history, log)
+
+    def run(_):
+        try:
+            return len(AU.append_daily_audit(spark, t, RUN_TS, log).collect())
+        except LeaseHeld:
+            return None
+
+    with ThreadPoolExecutor(3) as pool:
+        done = list(pool.map(run, range(3)))
+    assert 3 in done and set(done) <= {3, None}
+    stored = AU.read_log(spark, log)
+    assert stored.count() == history.count() + 3
+    assert stored.select("log_id").distinct().count() == stored.count()
+
+
+def test_a_writer_past_its_lease_cannot_reuse_ids(spark, tiny_dir):
+    history = read_table(spark, tiny_dir, "data_quality_log")
+    log = os.path.join(fresh("log-"), "data_quality_log")
+    AU.ensure_log(spark, history, log)
+    rows = history.limit(1)
+    AU._append(spark, rows, log, 5000)
+    with pytest.raises(LeaseHeld):
+        AU._append(spark, rows, log, 5000)
+    assert AU.read_log(spark, log).count() == history.count() + 1
+
+
+@pytest.mark.parametrize("scheme", ["", "file://"])
+def test_jobs_read_a_reloaded_store(spark, tiny_dir, scheme):
+    store = fresh("jobs-store-")
+    jobs.reload_claims_tables(spark, tiny_dir, store)
+    want = sorted(jobs.run_checks(spark, tiny_dir).collect())
+    assert sorted(jobs.run_checks(spark, f"{scheme}{store}").collect()) == want
+    version = ST.version_path(store, ST.current_version(spark, store))
+    assert sorted(jobs.run_checks(spark, f"{scheme}{version}/").collect()) == want
+    assert sorted(jobs.table_counts(spark, f"{scheme}{store}").collect()) == sorted(jobs.table_counts(spark, tiny_dir).collect())
+
+
+def test_future_claims_open_only_their_months(spark, tiny_dir):
+    store = fresh("months-")
+    jobs.reload_claims_tables(spark, tiny_dir, store)
+    found = jobs.future_service_dates(spark, store)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(service_month" in plan and ">= 2026-12)" in plan
+    assert sorted(found.collect()) == sorted(jobs.future_service_dates(spark, tiny_dir).collect()) != []
+
+
+def test_stored_months_have_few_files(spark, tiny_dir):
+    store = fresh("files-")
+    tables = {n: read_table(spark, tiny_dir, n) for n in LOAD_TABLES}
+    tables["claims"] = tables["claims"].repartition(40)
+    ST.reload_tables(spark, store, tables)
+    claims = os.path.join(ST.version_path(store, ST.current_version(spark, store)), "claims")
+    months = [m for m in os.listdir(claims) if m.startswith("service_month=")]
+    assert len(months) > 12
+    assert all(len([f for f in os.listdir(os.path.join(claims, m)) if f.endswith(".parquet")]) == 1 for m in months)
+
+
+def test_today_is_the_default_as_of_date(spark, monkeypatch):
+    monkeypatch.delenv("CLAIMGUARD_AS_OF", raising=False)
+    set_before = spark.conf.get(AS_OF_CONF)
+    spark.conf.unset(AS_OF_CONF)
+    try:
+        assert abs((as_of_date(spark) - dt.datetime.now(dt.timezone.utc).date()).days) <= 1
+        monkeypatch.setenv("CLAIMGUARD_AS_OF", "2025-02-03")
+        assert as_of_date(spark) == dt.date(2025, 2, 3)
+    finally:
+        spark.conf.set(AS_OF_CONF, set_before)
+    assert as_of_date(spark) == AS_OF and as_of_date(spark, "2024-01-01") == dt.date(2024, 1, 1)
 
 
 def test_full_run_writes_reports_and_matches_checks(spark, sf001_dir):
@@ -140,12 +234,28 @@ def test_full_run_writes_reports_and_matches_checks(spark, sf001_dir):
     want = S.run_checks(t, AS_OF).select("check_name", "issue_count", "severity")
     assert got == sorted(want.collect())
     for name in ("summary_statistics", "top_patients", "issues_by_severity", "priority_issues"):
-        assert spark.read.parquet(f"{out}/{name}").count() > 0
+        assert RUN.read_report(spark, out, name).count() > 0
     assert RUN.run_status(spark, out).first()["status"] == "succeeded"
     again = RUN.full_qa_run(t, AS_OF, out)
     assert sorted(again.collect()) == got
 
 
+def test_a_report_that_became_empty_is_gone(spark, tiny_dir):
+    t = load_claims_tables(spark, tiny_dir)
+    out = fresh("rerun-")
+    RUN.full_qa_run(t, AS_OF, out)
+    assert RUN.read_report(spark, out, "Priority Issues").count() > 0
+    nothing = ClaimsTables(*(df.limit(0) for df in t.as_dict().values()))
+    RUN.full_qa_run(nothing, AS_OF, out)
+    assert RUN.read_report(spark, out, "Priority Issues") is None
+    assert {r["issue_count"] for r in RUN.read_report(spark, out, "Check Results").collect()} == {0}
+    # A run that stops halfway leaves the last complete one standing.
+    broken = ClaimsTables(t.patients, t.providers.withColumn("provider_name", F.raise_error(F.lit("stopped"))), t.claims, t.claim_lines)
+    with pytest.raises(Exception, match="stopped"):
+        RUN.full_qa_run(broken, AS_OF, out)
+    assert RUN.read_report(spark, out, "Priority Issues") is None and RUN.run_status(spark, out).first()["status"] == "failed"
+
+
 def test_full_run_failure_is_recorded(spark, sf001_dir):
     t = load_claims_tables(spark, sf001_dir)
     bad = t.__class__(
@@ -212,4 +322,4 @@ def test_a_stop_while_copying_the_history_loses_none_of_it(spark, tiny_dir, tmp_
     assert AU.read_log(spark, log_dir).count() == history.count()
     own = tmp_path / "later"
     AU.start_log(history, str(own))
-    assert not ST.publish_own_folder(spark, str(own), log_dir)
+    assert not ST.publish_own_path(spark, str(own), log_dir)

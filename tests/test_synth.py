@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections import Counter
 from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
+from claimguard import jobs
 from claimguard.operators import synth as SY
 from claimguard.plans import checks as C
 from claimguard.schema import SCHEMAS
@@ -159,3 +161,47 @@ def test_clean_data_needs_room_for_distinct_days(spark):
     d, p = SY.code_lookups(spark)
     with pytest.raises(ValueError):
         SY.generate_dataset(spark, 2, 3, 1000, 1, TODAY, d, p, defects=False)
+
+
+def test_draws_are_distinct_and_even(spark):
+    draws = F.array(*SY.distinct_draws(5, "d", F.col("id"), 4, 3))
+    picked = [r[0] for r in spark.range(6000).select(draws).collect()]
+    assert all(len(set(p)) == 3 and set(p) <= {0, 1, 2, 3} for p in picked)
+    # All 24 ordered choices of 3 out of 4 are about equally frequent.
+    counts = Counter(map(tuple, picked))
+    assert len(counts) == 24 and max(counts.values()) < 2 * min(counts.values())
+    assert len(SY.distinct_draws(5, "d", F.col("id"), 2, 3)) == 2 and SY.distinct_draws(5, "d", F.col("id"), 0, 3) == []
+
+
+def test_large_and_empty_lookups(spark):
+    codes = spark.range(150_000).select(
+        F.format_string("X%06d", "id").alias("diagnosis_code"), F.lit("d").alias("description"),
+        F.lit("c").alias("category"), F.lit(False).alias("is_chronic"), F.lit(False).alias("is_preventable"),
+    )
+    claims = SY.generate_claims(spark, 500, 20, 5, 3, TODAY, codes, defects=False).collect()
+    lists = [r["diagnosis_codes"].split(",") for r in claims if r["diagnosis_codes"]]
+    assert len(claims) == 500 and len({c for x in lists for c in x}) > 500
+    assert {len(x) for x in lists} == {1, 2, 3} and all(len(set(x)) == len(x) for x in lists)
+    none = SY.generate_claims(spark, 50, 20, 5, 3, TODAY, codes.limit(0), defects=False)
+    assert none.count() == 50 and none.filter("diagnosis_codes IS NOT NULL").count() == 0
+
+
+def test_given_lookups_are_completed(spark):
+    built_d, built_p = SY.code_lookups(spark)
+    own = built_d.limit(1).withColumn("description", F.lit("own")).unionByName(
+        built_d.limit(1).withColumn("diagnosis_code", F.lit("OWN.1"))
+    )
+    d, p = SY.merged_lookups(spark, own, built_p.limit(0))
+    assert d.count() == built_d.count() + 1 and d.filter("description = 'own'").count() == 1
+    assert sorted(p.collect()) == sorted(built_p.collect())
+
+
+def test_generated_jobs(spark, tiny_dir):
+    codes = jobs.code_lookups(spark, tiny_dir)
+    assert codes.groupBy("lookup", "code").count().filter("count > 1").count() == 0
+    stored = {r[0] for r in read_table(spark, tiny_dir, "diagnosis_codes").select("diagnosis_code").collect()}
+    assert stored <= {r["code"] for r in codes.filter("lookup = 'diagnosis_codes'").collect()}
+    counts = {r["table_name"]: r["row_count"] for r in jobs.generate_claims_dataset(spark, tiny_dir).collect()}
+    for name in ("patients", "providers", "claims"):
+        assert counts[name] == read_table(spark, tiny_dir, name).count()
+    assert counts["claims"] <= counts["claim_lines"] <= 5 * counts["claims"]
