@@ -17,9 +17,10 @@ weighted Jaccard similarity of these sets (shared weight by total weight) is
    split by the next band and get a new first, until no group is left.  Every
    band picks another first, so similar texts meet through several of them.
 4. Similar texts can still miss each other if only one of them resembles their
-   group's first: a variant and its later revision.  Where a group has fallen
-   into several classes, its texts are set against its most central one, and
-   those that share differences from it are compared with each other.
+   group's first: a variant and its later revision.  Texts that met, directly or
+   through others, are a family.  Where a family has fallen into several classes,
+   each text is sampled anew by what sets it apart from the family's most linked
+   text, mostly its own edits, and the third step is repeated with these samples.
 5. Linked texts form a class.  Equal texts are one text all along, so a text
    copied a million times costs no more than one.
 """
@@ -28,13 +29,13 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import partial
+from itertools import count
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from claimguard.llm.common import corpus_table, without, written
 from claimguard.operators.graph import connected_components
@@ -154,10 +155,10 @@ def _log_weights(hashes: np.ndarray, times: np.ndarray, table: np.ndarray) -> np
     return np.log(times.astype(np.float32)) + np.maximum(table[0][one], table[1][two])
 
 
-def weighted_samples(hashes: np.ndarray, log_weight: np.ndarray, starts: np.ndarray) -> np.ndarray:
+def weighted_samples(hashes: np.ndarray, log_weight: np.ndarray, starts: np.ndarray, per_band: int = BAND_SAMPLES) -> np.ndarray:
     """Band keys by text.  Gamma and uniform variates are looked up by the bits of a shingle's hash."""
     bands = np.zeros((len(starts), BANDS), np.uint64)
-    for k, odd in enumerate(_ODD):
+    for k, odd in enumerate(_ODD[: BANDS * per_band]):
         x = hashes * odd
         x ^= x >> np.uint64(29)
         x *= np.uint64(0x94D049BB133111EB)
@@ -170,7 +171,7 @@ def weighted_samples(hashes: np.ndarray, log_weight: np.ndarray, starts: np.ndar
         name = (x + level.astype(np.int64).view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(32)
         key = ((rank + np.float32(256)).view(np.uint32).astype(np.uint64) << np.uint64(32)) | name
         won = np.minimum.reduceat(key, starts) & np.uint64(0xFFFFFFFF)
-        band = k // BAND_SAMPLES
+        band = k // per_band
         bands[:, band] = _mix(bands[:, band] + won + np.uint64(k + 1))
     return bands
 
@@ -186,14 +187,17 @@ def _sign(batches: Iterator[pa.RecordBatch], table: np.ndarray) -> Iterator[pa.R
         yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("text_key"), bands], ["doc_id", "text_key", "bands"])
 
 
-def _differences(own: np.ndarray, weight: np.ndarray, other: np.ndarray, other_weight: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Shingles that weigh more (odd keys) or less (even keys) than in another text, and by how much."""
+def _difference_bands(own: np.ndarray, weight: np.ndarray, other: np.ndarray, other_weight: np.ndarray) -> np.ndarray:
+    """Samples of what a text has more (odd keys) or less (even keys) than another one; none if that is nothing."""
     both = np.union1d(own, other)
     more = np.zeros(len(both), np.float32)
     more[np.searchsorted(both, own)] = weight
     more[np.searchsorted(both, other)] -= other_weight
     at = np.flatnonzero(more)
-    return (both[at] * np.uint64(2) + (more[at] > 0)).astype(np.int64), np.abs(more[at])
+    if not len(at):
+        return np.zeros(0, np.int64)
+    keys = _mix(both[at] * np.uint64(2) + (more[at] > 0))
+    return weighted_samples(keys, np.log(np.abs(more[at])), np.zeros(1, np.int64), 1)[0].view(np.int64)
 
 
 def _similar(batches: Iterator[pa.RecordBatch], table: np.ndarray, differences: bool) -> Iterator[pa.RecordBatch]:
@@ -216,25 +220,24 @@ def _similar(batches: Iterator[pa.RecordBatch], table: np.ndarray, differences:
                 members.append(row + i)
                 similarity.append(float(shared / (weight.sum() + first[1].sum() - shared)))
                 if differences:
-                    apart.append(_differences(own, weight, *first))
+                    apart.append(_difference_bands(own, weight, *first))
         columns = {
             "text_key": pa.array([keys[i] for i in members], pa.binary()),
             "leader": pa.array([groups[i] for i in members], pa.binary()),
             "similarity": pa.array(similarity, pa.float64()),
         }
         if differences:
-            columns["keys"] = pa.array([k for k, _ in apart], pa.list_(pa.int64()))
-            columns["weights"] = pa.array([w for _, w in apart], pa.list_(pa.float32()))
+            columns["bands"] = pa.array(apart, pa.list_(pa.int64()))
         yield pa.RecordBatch.from_pydict(columns)
 
 
 def _compare(pairs: DataFrame, texts: DataFrame, table: np.ndarray, differences: bool = False) -> DataFrame:
     """``text_key, leader, similarity, same`` for pairs of text keys, by their full texts.
 
-    With ``differences`` also ``keys, weights``: how the text differs from the leader.
+    With ``differences`` also ``bands``: samples of how the text differs from the leader.
     """
     sizes = pairs.groupBy("leader").agg(F.ceil(F.count("*") / MEMBERS_PER_TASK).alias("parts"))
-    schema = "text_key binary, leader binary, similarity double" + ", keys array<long>, weights array<float>" * differences
+    schema = "text_key binary, leader binary, similarity double" + ", bands array<long>" * differences
     salted = pairs.join(sizes, "leader").withColumn("part", F.pmod(F.xxhash64("text_key"), "parts"))
     leaders = salted.select("leader", "part").distinct().select(F.col("leader").alias("text_key"), "leader", "part")
     wanted = salted.select("text_key", "leader", "part").unionByName(leaders)
@@ -248,84 +251,12 @@ def _compare(pairs: DataFrame, texts: DataFrame, table: np.ndarray, differences:
     )
 
 
-def _split_groups(compared: DataFrame, links: DataFrame) -> DataFrame:
-    """``leader, text_key, class``: groups whose texts are in several classes, without texts far from the leader.
-
-    One minus the similarity is a metric, so a text that resembles one of the
-    leader's near duplicates is at most twice as far from the leader.
-    """
-    near = compared.filter(F.col("similarity") >= 2 * SIMILARITY - 1 - 1e-6).select("leader", "text_key")
-    members = near.unionByName(near.select("leader", F.col("leader").alias("text_key"))).distinct()
-    classes = connected_components(links).withColumnRenamed("node", "text_key")
-    classed = members.join(classes, "text_key", "left").select(
-        "leader", "text_key", F.coalesce("component", "text_key").alias("class")
-    )
-    classed = written(classed, "members")
-    split = classed.groupBy("leader").agg(F.min("class").alias("a"), F.max("class").alias("b")).filter("a != b")
-    return written(classed.join(split, "leader", "left_semi"), "split")
-
-
-def _central_texts(groups: DataFrame, signed: DataFrame) -> DataFrame:
-    """``leader, centre``: the text of each group whose bands agree with most others."""
-    bands = signed.join(groups.select("text_key").distinct(), "text_key", "left_semi")
-    bands = bands.groupBy("text_key").agg(F.first("bands").alias("bands"))
-    rows = groups.join(bands, "text_key").select("leader", "text_key", F.posexplode("bands").alias("band", "key"))
-    agreeing = rows.groupBy("leader", "band", "key").agg(F.count("*").alias("n"))
-    sums = rows.join(agreeing, ["leader", "band", "key"]).groupBy("leader", "text_key").agg(F.sum("n").alias("n"))
-    return sums.groupBy("leader").agg(F.max_by("text_key", F.struct("n", "text_key")).alias("centre"))
-
-
-def _links_past_leaders(compared: DataFrame, links: DataFrame, signed: DataFrame, texts: DataFrame, table: np.ndarray) -> DataFrame | None:
-    """``src, dst``: similar texts of a group that its leader did not link.
-
-    If a text is unlike the centre but resembles another one, the two share at
-    least s / (1 + s) of the other's differences from the centre, s being
-    SIMILARITY.  So it is enough to look the other up by its rarest
-    differences that make up the rest, which are its own edits as a rule.
-    """
-    groups = _split_groups(compared, links)
-    if groups.isEmpty():
-        return None
-    pairs = groups.join(_central_texts(groups, signed), "leader").select("text_key", F.col("centre").alias("leader"))
-    apart = written(
-        _compare(pairs.filter(F.col("text_key") != F.col("leader")).distinct(), texts, table, differences=True), "differences"
-    )
-    classes = groups.select("text_key", "class").distinct()
-    each = apart.join(classes, "text_key").select(
-        "leader", "text_key", "class", "same", F.explode(F.arrays_zip("keys", "weights")).alias("d")
-    ).select("leader", "text_key", "class", "same", F.col("d.keys").alias("key"), F.col("d.weights").alias("weight"))
-    held = each.groupBy("leader", "key").agg(F.count("*").alias("n"), F.min("class").alias("a"), F.max("class").alias("b"))
-    own = Window.partitionBy("leader", "text_key")
-    rarest = own.orderBy("n", "key").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    listed = (
-        each.join(held, ["leader", "key"])
-        .withColumn("before", F.sum("weight").over(rarest) - F.col("weight"))
-        .withColumn("all", F.sum("weight").over(own))
-        .filter(F.col("before") <= F.col("all") / (1 + SIMILARITY) + 1e-3)
-        .filter("a != b")
-        .select("leader", "key", F.col("text_key").alias("other"), F.col("class").alias("other_class"))
-    )
-    candidates = written(
-        each.filter(~F.col("same"))
-        .join(listed, ["leader", "key"])
-        .filter(F.col("class") != F.col("other_class"))
-        .select(F.col("other").alias("text_key"), F.col("text_key").alias("leader"))
-        .distinct(),
-        "candidates",
-    )
-    found = apart.select("text_key", "leader", "same").unionByName(
-        _compare(candidates, texts, table).select("text_key", "leader", "same")
-    )
-    return written(found.filter("same").select(F.col("text_key").alias("src"), F.col("leader").alias("dst")), "links")
-
-
-def _links(signed: DataFrame, documents: DataFrame, table: np.ndarray) -> DataFrame | None:
-    """``src, dst``: text keys whose texts are similar."""
-    distinct = signed.groupBy("text_key").agg(F.first("bands").alias("bands"))
-    open_rows = distinct.select("text_key", "bands", F.posexplode("bands").alias("band", "key"))
+def _compare_met(signed: DataFrame, texts: DataFrame | None, documents: DataFrame, table: np.ndarray) -> tuple[DataFrame | None, DataFrame | None]:
+    """Texts that agree in a band, compared with the first of their group; and the table of their texts."""
+    open_rows = signed.select("text_key", "bands", F.posexplode("bands").alias("band", "key"))
     seen = None
-    texts = None
-    for level in range(1, BANDS + 1):
+    # Every level takes the first text out of each group, so the groups come to an end.
+    for level in count(1):
         # Each band has an order of its own, so a text meets several first ones.
         order = F.struct(F.xxhash64("text_key", "band"), "text_key")
         groups = open_rows.groupBy("band", "key").agg(
@@ -336,7 +267,7 @@ def _links(signed: DataFrame, documents: DataFrame, table: np.ndarray) -> DataFr
             "meetings",
         )
         if met.isEmpty():
-            break
+            return seen, texts
         if texts is None:
             # Only texts that met another one are read again; later levels need no others.
             needed = met.select("text_key").union(met.select("leader")).distinct()
@@ -351,11 +282,42 @@ def _links(signed: DataFrame, documents: DataFrame, table: np.ndarray) -> DataFr
         open_rows = met.join(compared.filter(~F.col("same")), ["text_key", "leader"]).select(
             "text_key", "bands", "band", F.xxhash64("key", further).alias("key")
         )
+
+
+def _as_links(compared: DataFrame) -> DataFrame:
+    return compared.filter("same").select(F.col("text_key").alias("src"), F.col("leader").alias("dst"))
+
+
+def _divided_families(seen: DataFrame) -> DataFrame:
+    """``text_key, leader``: texts of families that hold several classes, with the family's most linked text."""
+    families = connected_components(seen.select(F.col("text_key").alias("src"), F.col("leader").alias("dst")))
+    classes = connected_components(_as_links(seen)).withColumnRenamed("component", "class")
+    members = written(
+        families.join(classes, "node", "left").select(
+            F.col("node").alias("text_key"), F.col("component").alias("family"), F.coalesce("class", "node").alias("class")
+        ),
+        "families",
+    )
+    divided = members.groupBy("family").agg(F.min("class").alias("a"), F.max("class").alias("b")).filter("a != b").select("family")
+    linked = seen.groupBy(F.col("leader").alias("text_key")).agg(F.count_if("same").alias("n"))
+    centres = (
+        linked.join(members, "text_key").groupBy("family").agg(F.max_by("text_key", F.struct("n", "text_key")).alias("leader")).join(divided, "family")
+    )
+    return members.join(centres, "family").filter(F.col("text_key") != F.col("leader")).select("text_key", "leader")
+
+
+def _links(signed: DataFrame, documents: DataFrame, table: np.ndarray) -> DataFrame | None:
+    """``src, dst``: text keys whose texts are similar."""
+    distinct = signed.groupBy("text_key").agg(F.first("bands").alias("bands"))
+    seen, texts = _compare_met(distinct, None, documents, table)
     if seen is None:
         return None
-    links = seen.filter("same").select(F.col("text_key").alias("src"), F.col("leader").alias("dst"))
-    more = _links_past_leaders(seen, links, signed, texts, table)
-    return links if more is None else links.unionByName(more)
+    # Two texts that resemble each other share most of what sets them apart from a third one.
+    apart = written(_compare(_divided_families(seen), texts, table, differences=True), "differences")
+    bands = F.transform("bands", lambda key: F.xxhash64("leader", key))
+    again, _ = _compare_met(apart.select("text_key", bands.alias("bands")), texts, documents, table)
+    links = _as_links(seen).unionByName(_as_links(apart))
+    return written(links if again is None else links.unionByName(_as_links(again)), "links")
 
 
 def _text_key() -> Column:
