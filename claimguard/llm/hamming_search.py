@@ -83,7 +83,8 @@ def nearest_codes(codes: DataFrame, queries: DataFrame, k: int = NEIGHBOURS) ->
         )
         apart = _differing(F.col("query"), F.col("code"))
         found = (
-            probes.join(index, ["segment", "value"])
+            # Spark takes the probes for few, as it sees them before they are made; they must not be broadcast.
+            probes.hint("merge").join(index, ["segment", "value"])
             .filter(F.size("query") == F.size("code"))
             .withColumn("apart", apart)
             # A code is met through several segments; the first of the nearest counts.
@@ -93,6 +94,8 @@ def nearest_codes(codes: DataFrame, queries: DataFrame, k: int = NEIGHBOURS) ->
         )
         if best is not None:
             found = found.unionByName(best.join(open_queries, "query", "left_semi"))
+        # An id with several vectors is one neighbour, as near as the nearest of them.
+        found = found.groupBy("query", "neighbour_id").agg(F.min("distance").alias("distance"))
         nearest = Window.partitionBy("query").orderBy("distance", "neighbour_id")
         best = written(found.withColumn("n", F.row_number().over(nearest)).filter(F.col("n") <= k + 1).drop("n"), "nearest")
         reached = best.groupBy("query").agg(F.count("*").alias("n"), F.max("distance").alias("farthest"))

@@ -155,23 +155,29 @@ def _log_weights(hashes: np.ndarray, times: np.ndarray, table: np.ndarray) -> np
     return np.log(times.astype(np.float32)) + np.maximum(table[0][one], table[1][two])
 
 
-def weighted_samples(hashes: np.ndarray, log_weight: np.ndarray, starts: np.ndarray, per_band: int = BAND_SAMPLES) -> np.ndarray:
-    """Band keys by text.  Gamma and uniform variates are looked up by the bits of a shingle's hash."""
+def _draw(hashes: np.ndarray, odd: np.ndarray, log_weight: np.ndarray) -> np.ndarray:
+    """What each shingle offers for a sample: the smallest wins, and its lower half names the sample.
+
+    Gamma and uniform variates are looked up by the bits of a shingle's hash.
+    """
+    x = hashes * odd
+    x ^= x >> np.uint64(29)
+    x *= np.uint64(0x94D049BB133111EB)
+    x ^= x >> np.uint64(32)
+    r = _GAMMA[x & _LOW]
+    beta = ((x >> np.uint64(16)) & _LOW).astype(np.float32) / np.float32(65536)
+    level = np.floor(log_weight / r + beta)
+    rank = _LOG_GAMMA[(x >> np.uint64(32)) & _LOW] - r * (level - beta + 1)
+    name = (x + level.astype(np.int64).view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(32)
+    return ((rank + np.float32(256)).view(np.uint32).astype(np.uint64) << np.uint64(32)) | name
+
+
+def weighted_samples(hashes: np.ndarray, log_weight: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Band keys by text."""
     bands = np.zeros((len(starts), BANDS), np.uint64)
-    for k, odd in enumerate(_ODD[: BANDS * per_band]):
-        x = hashes * odd
-        x ^= x >> np.uint64(29)
-        x *= np.uint64(0x94D049BB133111EB)
-        x ^= x >> np.uint64(32)
-        r = _GAMMA[x & _LOW]
-        beta = ((x >> np.uint64(16)) & _LOW).astype(np.float32) / np.float32(65536)
-        level = np.floor(log_weight / r + beta)
-        rank = _LOG_GAMMA[(x >> np.uint64(32)) & _LOW] - r * (level - beta + 1)
-        # The smallest rank wins; the lower half of the key names the sample.
-        name = (x + level.astype(np.int64).view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(32)
-        key = ((rank + np.float32(256)).view(np.uint32).astype(np.uint64) << np.uint64(32)) | name
-        won = np.minimum.reduceat(key, starts) & np.uint64(0xFFFFFFFF)
-        band = k // per_band
+    for k, odd in enumerate(_ODD):
+        won = np.minimum.reduceat(_draw(hashes, odd, log_weight), starts) & np.uint64(0xFFFFFFFF)
+        band = k // BAND_SAMPLES
         bands[:, band] = _mix(bands[:, band] + won + np.uint64(k + 1))
     return bands
 
@@ -187,17 +193,29 @@ def _sign(batches: Iterator[pa.RecordBatch], table: np.ndarray) -> Iterator[pa.R
         yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("text_key"), bands], ["doc_id", "text_key", "bands"])
 
 
-def _difference_bands(own: np.ndarray, weight: np.ndarray, other: np.ndarray, other_weight: np.ndarray) -> np.ndarray:
-    """Samples of what a text has more (odd keys) or less (even keys) than another one; none if that is nothing."""
+def _difference_bands(own: np.ndarray, weight: np.ndarray, other: np.ndarray, other_weight: np.ndarray, similar: bool) -> np.ndarray:
+    """Single samples of what sets a text apart from another one; none if nothing does.
+
+    What the text has more counts always, what it lacks only in every second
+    sample and only if the two are ``similar``: all texts lack most of a long one.
+    """
     both = np.union1d(own, other)
     more = np.zeros(len(both), np.float32)
     more[np.searchsorted(both, own)] = weight
     more[np.searchsorted(both, other)] -= other_weight
-    at = np.flatnonzero(more)
-    if not len(at):
-        return np.zeros(0, np.int64)
-    keys = _mix(both[at] * np.uint64(2) + (more[at] > 0))
-    return weighted_samples(keys, np.log(np.abs(more[at])), np.zeros(1, np.int64), 1)[0].view(np.int64)
+    bands = np.zeros((2, len(_ODD)), np.uint64)
+    kinds = [more > 0, (more != 0) if similar else more > 0]
+    for kind, at in enumerate(map(np.flatnonzero, kinds)):
+        if len(at):
+            keys = _mix(both[at] * np.uint64(2) + (more[at] > 0))
+            won = _draw(keys, _ODD[:, None], np.log(np.abs(more[at]))).min(1) & np.uint64(0xFFFFFFFF)
+            bands[kind] = _mix(won + np.arange(1, len(_ODD) + 1, dtype=np.uint64))
+    if not bands.any():
+        return bands[0, :0].view(np.int64)
+    # A text that only lacks something is found by that alone.
+    bands[0] = np.where(bands[0] == 0, bands[1], bands[0])
+    bands[0, 1::2] = bands[1, 1::2]
+    return bands[0].view(np.int64)
 
 
 def _similar(batches: Iterator[pa.RecordBatch], table: np.ndarray, differences: bool) -> Iterator[pa.RecordBatch]:
@@ -220,7 +238,8 @@ def _similar(batches: Iterator[pa.RecordBatch], table: np.ndarray, differences:
                 members.append(row + i)
                 similarity.append(float(shared / (weight.sum() + first[1].sum() - shared)))
                 if differences:
-                    apart.append(_difference_bands(own, weight, *first))
+                    # Half as near as near duplicates: what links one of them may still be similar to both.
+                    apart.append(_difference_bands(own, weight, *first, similarity[-1] >= 2 * SIMILARITY - 1))
         columns = {
             "text_key": pa.array([keys[i] for i in members], pa.binary()),
             "leader": pa.array([groups[i] for i in members], pa.binary()),
@@ -278,7 +297,7 @@ def _compare_met(signed: DataFrame, texts: DataFrame | None, documents: DataFram
         compared = written(_compare(met.select("text_key", "leader").distinct(), texts, table), "compared")
         seen = compared if seen is None else seen.unionByName(compared)
         # Texts unlike their group's first one are split by one more band.
-        further = F.get("bands", F.pmod(F.col("band") + level, F.lit(BANDS)))
+        further = F.get("bands", F.pmod(F.col("band") + level, F.size("bands")))
         open_rows = met.join(compared.filter(~F.col("same")), ["text_key", "leader"]).select(
             "text_key", "bands", "band", F.xxhash64("key", further).alias("key")
         )

@@ -37,9 +37,8 @@ LEAST_SCATTER = 0.2
 # Characters of average text mixed into each document's shares, which keeps
 # short texts from standing out by chance.
 PRIOR_CHARS = 300
-# Groups with fewer documents are judged together with their language's others.
+# Sources with fewer documents in a language are judged by all documents of the language.
 MIN_GROUP = 50
-MAX_STEPS = 20
 # Steps end when no determinant shrinks by more than this share.
 LEAST_GAIN = 0.01
 
@@ -114,21 +113,20 @@ def _statistics(df: DataFrame) -> DataFrame:
 
 
 def _peer_groups(df: DataFrame) -> DataFrame:
-    """Add ``peers``: language and source, or only the language for small groups, or null for too few rows."""
+    """Add ``peers``, the group that judges a row, and ``pools``, the groups whose estimates it takes part in.
+
+    A source is judged by its own documents of the language, a small one by all
+    documents of the language.  ``peers`` is null if those are too few as well.
+    """
     df = df.withColumn("own", F.to_json(F.struct("lang", "source")))
     sizes = df.groupBy("own", "lang").agg(F.count("*").alias("n"))
-    small = sizes.filter(F.col("n") < MIN_GROUP).withColumn("wide", F.to_json(F.struct("lang")))
-    wide = small.groupBy("wide").agg(F.sum("n").alias("together")).filter(F.col("together") >= MIN_GROUP)
-    moved = written(
-        small.join(wide, "wide", "left").select(
-            "own", F.when(F.col("together").isNotNull(), F.col("wide")).alias("wider"), F.lit(True).alias("moved")
-        ),
-        "moved",
-    )
-    return df.join(moved, "own", "left").select(
-        *[c for c in df.columns if c != "own"],
-        F.when(F.col("moved"), F.col("wider")).otherwise(F.col("own")).alias("peers"),
-    )
+    sizes = sizes.select("own", "n", F.concat(F.lit("all "), F.to_json(F.struct("lang"))).alias("wide"))
+    langs = sizes.groupBy("wide").agg(F.sum("n").alias("together"), F.min("n").alias("least"))
+    own = F.when(F.col("n") >= MIN_GROUP, F.col("own"))
+    wide = F.when(F.col("together") >= MIN_GROUP, F.col("wide"))
+    pools = F.array_compact(F.array(own, F.when(F.col("least") < MIN_GROUP, wide)))
+    groups = written(sizes.join(langs, "wide").select("own", F.coalesce(own, wide).alias("peers"), pools.alias("pools")), "groups")
+    return df.join(groups, "own").drop("own")
 
 
 def _distance() -> Column:
@@ -177,7 +175,7 @@ def robust_estimates(rows: DataFrame) -> DataFrame:
         ),
         "estimates",
     )
-    for _ in range(MAX_STEPS):
+    while True:
         near = rows.join(best, "peers").withColumn("distance", _distance())
         edge = written(
             near.groupBy("peers", "start").agg(
@@ -207,9 +205,9 @@ def judge_quality(documents: DataFrame) -> DataFrame:
     failed = (F.col("n_words") < MIN_WORDS) | (
         100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words")
     )
-    estimates = robust_estimates(rows.filter(F.col("peers").isNotNull()).select("peers", *STATISTICS))
+    estimates = robust_estimates(rows.select(F.explode("pools").alias("peers"), *STATISTICS))
     judged = rows.join(estimates, "peers", "left").select(
-        *without(rows, ["peers", *STATISTICS]), failed.alias("base_failed"), _distance().alias("distance")
+        *without(rows, ["peers", "pools", *STATISTICS]), failed.alias("base_failed"), _distance().alias("distance")
     )
     near = F.coalesce(F.col("distance") <= MAX_DISTANCE, F.lit(True))
     return judged.withColumn("kept", ~F.col("base_failed") & near)

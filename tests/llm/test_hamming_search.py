@@ -26,6 +26,17 @@ def test_repeated_and_far_codes(spark):
     assert got == want
 
 
+def test_ids_with_several_codes_count_once(spark):
+    rng = random.Random(9)
+    rows = [(0, [0, 0])] + [(1, [1 << b, 0]) for b in range(16)] + [(i, [rng.getrandbits(6), 0]) for i in range(2, 12) for _ in range(3)]
+    df = spark.createDataFrame(rows, "id long, code array<int>")
+    nearest = {}
+    for i, code in rows[1:]:
+        nearest[i] = min(nearest.get(i, 99), code[0].bit_count())
+    got = [(r["distance"], r["neighbour_id"]) for r in nearest_codes(df, df.filter("id = 0"), k=3).orderBy("place").collect()]
+    assert got == sorted((d, i) for i, d in nearest.items())[:3]
+
+
 def test_signs_and_empty_tables(spark):
     df = spark.createDataFrame([([1.0, -1.0, 0.0, None, float("nan"), 2.0] + [0.0] * 11 + [3.0],)], "v array<float>")
     assert df.select(sign_code(F.col("v")).alias("c")).first()["c"] == [0b100001, 0b10]

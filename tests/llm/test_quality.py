@@ -51,6 +51,18 @@ def test_outliers_among_peers_go_and_others_stay(spark):
     assert not any(judged[1000 + i]["kept"] or judged[1000 + i]["base_failed"] for i in range(60))
 
 
+def test_small_sources_are_judged_by_their_language(spark):
+    rng = random.Random(3)
+    junk = lambda: " ".join(f"#${w}%&|" for w in usual_text(rng).split())
+    rows = [(i, usual_text(rng), "en", "web") for i in range(400)]
+    # Made-up junk in a tiny source, beside usual texts in another one.
+    rows += [(1000 + i, junk(), "en", "tiny") for i in range(10)] + [(2000 + i, usual_text(rng), "en", None) for i in range(10)]
+    # A language with too few documents to compare with.
+    rows += [(3000 + i, junk(), "de", "web") for i in range(10)]
+    kept = {r["doc_id"] for r in judge_quality(spark.createDataFrame(rows, SCHEMA)).filter("kept").collect()}
+    assert kept == {r[0] for r in rows if not 1000 <= r[0] < 2000}
+
+
 def test_odd_rows_have_a_verdict(spark, odd_dir):
     documents = spark.read.parquet(f"{odd_dir}/documents.parquet")
     rows = document_quality(spark, odd_dir).collect()
