@@ -290,8 +290,9 @@ def host_paths(pages: DataFrame) -> DataFrame:
     """
     host, _ = split_url(F.col("url"))
     votes = pages.select(host.alias("host"), _best_paths("html").alias("path")).groupBy("host", "path").agg(F.count("*").alias("n"))
-    ranked = F.struct((-F.col("n")).alias("n"), "path")
-    return votes.filter(F.col("path") != "").groupBy("host").agg(F.min_by("path", ranked).alias("path"))
+    # No filter on the path here: Spark would move it below the grouping and parse every page twice.
+    ranked = F.when(F.col("path") != "", F.struct((-F.col("n")).alias("n"), "path"))
+    return votes.groupBy("host").agg(F.min_by("path", ranked).alias("path"))
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
