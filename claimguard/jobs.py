@@ -18,11 +18,13 @@ from claimguard.operators import approx as AP
 from claimguard.operators import changes as CH
 from claimguard.operators import clusters as CL
 from claimguard.operators import constraints as K
+from claimguard.operators import deduplicate as D
 from claimguard.operators import intake as I
 from claimguard.operators import loads as L
 from claimguard.operators import synth as SY
 from claimguard.plans import analytics as A
 from claimguard.plans import audit as AU
+from claimguard.plans import billing as B
 from claimguard.plans import checks as C
 from claimguard.plans import findings as FD
 from claimguard.plans import line_findings as LF
@@ -597,3 +599,63 @@ def provider_duplicate_clusters(spark: SparkSession, data_dir: str) -> DataFrame
 def claim_repair_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Claims whose header does not reconcile: the line-sum amount and whether the lines look wrong."""
     return FD.claim_repair_suggestions(load_claims_tables(spark, data_dir))
+
+
+def adjudication_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Claims whose status contradicts their payment, denial reason or processing date."""
+    return B.adjudication_conflicts(read_table(spark, data_dir, "claims"))
+
+
+def code_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often and for how much each diagnosis and procedure code is billed."""
+    names = ("claims", "claim_lines", "diagnosis_codes", "procedure_codes")
+    return B.code_usage(*[read_table(spark, data_dir, name) for name in names])
+
+
+def claims_lag_triangle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How claims of each service month arrive over the following months."""
+    return B.claims_lag_triangle(read_table(spark, data_dir, "claims"))
+
+
+def remove_duplicate_records(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write patients, claims and lines without duplicates; return the removed ids and what replaces them.
+
+    The result is a data folder of its own with the removed ids beside the
+    tables; the input stays as it is.
+    """
+    out = (out_dir or scratch_path(spark, "deduplicated")).rstrip("/")
+    names = ("patients", "claims", "claim_lines")
+    for name, table in D.remove_duplicates(*[read_table(spark, data_dir, name) for name in names]).items():
+        table.write.parquet(f"{out}/{name}.parquet")
+    return spark.read.parquet(f"{out}/removed.parquet")
+
+
+def clean_claims_dataset(
+    spark: SparkSession, data_dir: str, seed: int = 42, as_of=None, out_dir: str | None = None
+) -> DataFrame:
+    """Generate as many claims as are stored, without any defect, and prove it with all checks.
+
+    Writes the four tables as a data folder of its own and fails if a check
+    finds something in them.  Returns one row per claim with the patient's
+    gender and the count and sum of its lines.
+    """
+    out = (out_dir or scratch_path(spark, "clean")).rstrip("/")
+    today = as_of_date(spark, as_of)
+    n = read_table(spark, data_dir, "claims").count()
+    lookups = [read_table(spark, data_dir, name) for name in ("diagnosis_codes", "procedure_codes")]
+    # A patient has at most one claim on each day of the year.
+    tables = SY.generate_dataset(spark, -(-n // 366), -(-n // 1000), n, seed, today, *lookups, defects=False)
+    for name in CORE_TABLES:
+        tables[name].write.parquet(f"{out}/{name}.parquet")
+    t = load_claims_tables(spark, out)
+    found = S.run_checks(t, today).filter("issue_count > 0").collect()
+    if found:
+        raise RuntimeError(f"the generated data set has defects: {[(r.check_name, r.issue_count) for r in found]}")
+    lines = t.claim_lines.groupBy("claim_id").agg(
+        F.count("*").alias("line_count"), F.sum("line_total").cast("decimal(20,2)").alias("calculated_total")
+    )
+    return t.claims.join(t.patients.select("patient_id", "gender"), "patient_id").join(lines, "claim_id").select(
+        "claim_id", "claim_number", "patient_id", "gender", "provider_id", "claim_type", "service_start_date",
+        "service_end_date", "submitted_date", "claim_amount", "paid_amount", "status", "diagnosis_codes",
+        "line_count", "calculated_total",
+    )

@@ -18,11 +18,12 @@ from claimguard.functions.columns import ci_ai
 from claimguard.operators.graph import connected_components
 
 
-def _star_edges(members: DataFrame, keys: list, id_col: str = "patient_id") -> DataFrame:
+def star_edges(members: DataFrame, keys: list, id_col: str = "patient_id") -> DataFrame:
     """Edges from each member id to the smallest id of its key group."""
     keyed = members.select(id_col, *[k.alias(f"_k{i}") for i, k in enumerate(keys)])
     key_cols = [f"_k{i}" for i in range(len(keys))]
-    heads = keyed.groupBy(*key_cols).agg(F.min(id_col).alias("dst"))
+    # Only groups of several ids have edges, so the join's right side is as small as the duplicates are few.
+    heads = keyed.groupBy(*key_cols).agg(F.min(id_col).alias("dst"), F.max(id_col).alias("_last")).filter("dst < _last")
     return (
         keyed.join(heads, key_cols)
         .select(F.col(id_col).alias("src"), "dst")
@@ -44,18 +45,16 @@ def _clusters(edges: DataFrame, id_col: str) -> DataFrame:
     )
 
 
+def same_name_edges(patients: DataFrame) -> DataFrame:
+    """Links between patients with the same names, ignoring case and accents, and the same birth date."""
+    known = patients.dropna(subset=["patient_id", "first_name", "last_name", "date_of_birth"])
+    return star_edges(known, [ci_ai("first_name"), ci_ai("last_name"), F.col("date_of_birth")])
+
+
 def patient_link_edges(patients: DataFrame) -> DataFrame:
     ids = patients.filter(F.col("patient_id").isNotNull())
-    by_ssn = _star_edges(ids.filter(F.col("ssn").isNotNull()), [F.col("ssn")])
-    by_name = _star_edges(
-        ids.filter(
-            F.col("first_name").isNotNull()
-            & F.col("last_name").isNotNull()
-            & F.col("date_of_birth").isNotNull()
-        ),
-        [ci_ai("first_name"), ci_ai("last_name"), F.col("date_of_birth")],
-    )
-    return by_ssn.unionByName(by_name)
+    by_ssn = star_edges(ids.filter(F.col("ssn").isNotNull()), [F.col("ssn")])
+    return by_ssn.unionByName(same_name_edges(patients))
 
 
 def patient_duplicate_clusters(patients: DataFrame) -> DataFrame:
@@ -65,8 +64,8 @@ def patient_duplicate_clusters(patients: DataFrame) -> DataFrame:
 
 def provider_link_edges(providers: DataFrame) -> DataFrame:
     ids = providers.filter(F.col("provider_id").isNotNull())
-    by_npi = _star_edges(ids.filter(F.col("npi_number").isNotNull()), [F.col("npi_number")], "provider_id")
-    by_tax = _star_edges(ids.filter(F.col("tax_id").isNotNull()), [F.col("tax_id")], "provider_id")
+    by_npi = star_edges(ids.filter(F.col("npi_number").isNotNull()), [F.col("npi_number")], "provider_id")
+    by_tax = star_edges(ids.filter(F.col("tax_id").isNotNull()), [F.col("tax_id")], "provider_id")
     return by_npi.unionByName(by_tax)
 
 
