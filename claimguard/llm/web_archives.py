@@ -173,10 +173,21 @@ def stored_members(read: ReadRange, size: int) -> dict[str, tuple[int, int]]:
     return members
 
 
+def arrow_address(path: str) -> str:
+    """A path as Spark names it, as the URI by which Arrow opens it.
+
+    Spark names S3 by its client (``s3a``), writes ``file:/`` with one slash, and
+    doesn't escape blanks and other characters that a URI can't hold.
+    """
+    scheme, separator, rest = path.partition(":/")
+    if not separator:
+        return path
+    scheme = {"s3a": "s3", "s3n": "s3"}.get(scheme, scheme)
+    return f"{scheme}:/{quote(rest if rest.startswith('/') else '//' + rest, safe='/:@')}"
+
+
 def _open(path: str):
-    if path.startswith("file:/") and not path.startswith("file:///"):
-        path = "file:///" + path.removeprefix("file:/").lstrip("/")
-    system, inner = fs.FileSystem.from_uri(path)
+    system, inner = fs.FileSystem.from_uri(arrow_address(path))
     return system.open_input_file(inner)
 
 

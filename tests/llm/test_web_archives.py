@@ -56,3 +56,13 @@ def test_zip64_end_record(monkeypatch):
 def test_no_pages(spark):
     W.write_packages(spark.createDataFrame([], "page_id long, url string, html string"), path := scratch_path(spark, "archives"))
     assert W.read_packages(spark, path).count() == 0
+
+
+def test_paths_as_spark_names_them_can_be_opened(tmp_path):
+    assert W.arrow_address("s3a://bucket/run 1/a.zip") == "s3://bucket/run%201/a.zip"
+    assert W.arrow_address("hdfs://name:8020/a.zip") == "hdfs://name:8020/a.zip"
+    assert W.arrow_address("file:/data/a.zip") == W.arrow_address("file:///data/a.zip") == "file:///data/a.zip"
+    (tmp_path / "50% é.bin").write_bytes(b"whole")
+    for path in (f"file:{tmp_path}/50% é.bin", f"file://{tmp_path}/50% é.bin", f"{tmp_path}/50% é.bin"):
+        with W._open(path) as file:
+            assert file.read() == b"whole"
