@@ -1,6 +1,6 @@
 """Approximate aggregates with a stated error, for figures that do not need exact answers.
 
-Both run as ordinary partial aggregations: the sketches (HyperLogLog++ for
+Both run as ordinary partial aggregations: the sketches (HyperLogLog for
 distinct counts, a quantile summary for percentiles) are merged after the
 shuffle, so a provider or claim type holding a large share of all claims
 costs no more than a small one.
@@ -13,22 +13,22 @@ from pyspark.sql import functions as F
 
 from claimguard.plans.checks import submission_delays
 
-# Relative standard deviation of the distinct-count sketch; 5% is five
-# standard deviations away.
-DISTINCT_RSD = 0.01
+# Logarithm of the sketch's registers: a standard deviation of 0.8%.  A sketch
+# starts as a short list, so a provider with few patients takes little memory.
+DISTINCT_REGISTERS_LOG2 = 14
 # Quantile summary accuracy: rank error at most 1/accuracy of the group size.
 QUANTILE_ACCURACY = 10000
 DELAY_QUANTILES = (0.5, 0.9, 0.99)
 
 
-def approx_distinct_patients_by_provider(claims: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def approx_distinct_patients_by_provider(claims: DataFrame, registers_log2: int = DISTINCT_REGISTERS_LOG2) -> DataFrame:
     """Per billing provider id: exact claim count and estimated distinct patients."""
     return (
         claims.filter(F.col("provider_id").isNotNull())
         .groupBy("provider_id")
         .agg(
             F.count(F.lit(1)).alias("claim_count"),
-            F.approx_count_distinct("patient_id", rsd).cast("double").alias("approx_patients"),
+            F.hll_sketch_estimate(F.hll_sketch_agg("patient_id", registers_log2)).cast("double").alias("approx_patients"),
         )
     )
 

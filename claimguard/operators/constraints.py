@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from claimguard.functions.columns import as_text, ci_ai, in_domain
+from claimguard.operators.joins import anti_join_nonnull
 from claimguard.schema import CLAIM_STATUSES, CLAIM_TYPES, CLAIMS, FOREIGN_KEYS, RULES, SCHEMAS
 
 
@@ -264,7 +265,7 @@ def cascade_delete(claims: DataFrame, claim_lines: DataFrame, claim_ids: DataFra
     )
     return (
         claims.join(ids, "claim_id", "left_anti"),
-        claim_lines.join(ids, "claim_id", "left_anti").select(*claim_lines.columns),
+        anti_join_nonnull(claim_lines, ids, "claim_id", spread="line_id"),
     )
 
 

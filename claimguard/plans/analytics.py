@@ -48,8 +48,9 @@ def quality_dashboard(t: ClaimsTables, as_of: _dt.date) -> DataFrame:
     """One-row dashboard over patient rows paired with their claims.
 
     A patient row with k claims counts k times (a patient without claims
-    counts once, as an empty claim).  Claims are summarised per patient id
-    first, so the join carries one row per patient instead of one per claim.
+    counts once, as an empty claim).  Patients and claims are both summarised
+    per patient id first, so each is read once and the join carries one row per
+    patient.
     """
     per_patient = (
         t.claims.filter(F.col("patient_id").isNotNull())
@@ -64,27 +65,25 @@ def quality_dashboard(t: ClaimsTables, as_of: _dt.date) -> DataFrame:
             F.count("claim_amount").alias("amount_n"),
         )
     )
-    pairs = t.patients.select("patient_id", "date_of_birth", "gender").join(
-        per_patient, "patient_id", "left"
+    # A patient id can stand on several rows.
+    people = t.patients.groupBy("patient_id").agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.count_if(F.col("date_of_birth") > F.lit(as_of)).alias("n_future"),
+        F.count_if(F.col("gender").isNull()).alias("n_no_gender"),
     )
-    weight = F.coalesce(F.col("n"), F.lit(0))
-    pair_rows = F.greatest(weight, F.lit(1))
-    totals = pairs.agg(
-        F.count_distinct("patient_id").alias("total_patients"),
-        F.sum(F.when(F.col("date_of_birth") > F.lit(as_of), pair_rows).otherwise(0)).alias("future_dob"),
-        F.sum(F.when(F.col("gender").isNull(), pair_rows).otherwise(0)).alias("no_gender"),
-        F.sum(F.when(weight > 0, F.col("n_zero")).otherwise(1)).alias("zero"),
-        F.sum(F.when(weight > 0, F.col("n_nodiag")).otherwise(1)).alias("nodiag"),
-        F.sum("amount_sum").alias("amount_sum"),
-        F.sum("amount_n").alias("amount_n"),
+    # Without claims, a patient row makes one pair with an empty claim.
+    claims_each = F.coalesce(F.col("n"), F.lit(1))
+    totals = people.join(per_patient, "patient_id", "left").agg(
+        F.count("patient_id").alias("total_patients"),
+        F.coalesce(F.sum("n"), F.lit(0)).alias("total_claims"),
+        F.sum(F.col("n_future") * claims_each).alias("future_dob"),
+        F.sum(F.col("n_no_gender") * claims_each).alias("no_gender"),
+        F.sum(F.col("n_rows") * F.coalesce("n_zero", F.lit(1))).alias("zero"),
+        F.sum(F.col("n_rows") * F.coalesce("n_nodiag", F.lit(1))).alias("nodiag"),
+        F.sum(F.col("n_rows") * F.col("amount_sum")).cast("decimal(20,2)").alias("amount_sum"),
+        F.sum(F.col("n_rows") * F.col("amount_n")).alias("amount_n"),
     )
-    matched = (
-        t.claims.filter(F.col("patient_id").isNotNull())
-        .join(t.patients.select("patient_id"), "patient_id", "left_semi")
-        .agg(F.count_distinct("claim_id"))
-        .scalar()
-    )
-    return totals.withColumn("total_claims", matched).select(
+    return totals.select(
         F.lit("Data Quality Dashboard").alias("report_name"),
         F.lit(as_of).alias("report_date"),
         F.col("total_patients").cast("long").alias("total_patients"),

@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 
 from claimguard.functions.columns import year_month
 from claimguard.operators import loads as L
+from claimguard.operators.joins import anti_join_nonnull
 from claimguard.plans import checks as C
 from claimguard.schema import CLAIM_INTAKE, CLAIMS
 from claimguard.sources.store import delete_own_folder, is_file, list_names
@@ -168,9 +169,8 @@ def streaming_monthly_trends(spark: SparkSession, claims_path: str, out_dir: str
 def flag_orphans(claims: DataFrame, patients: DataFrame) -> DataFrame:
     """Arriving claims whose patient is null or unknown (stream-static anti join)."""
     known = patients.select("patient_id").filter(F.col("patient_id").isNotNull())
-    return claims.join(known, "patient_id", "left_anti").select(
-        "claim_id", "patient_id", "created_date"
-    )
+    arriving = claims.select("claim_id", "patient_id", "created_date")
+    return anti_join_nonnull(arriving, known, "patient_id", spread="claim_id")
 
 
 def streaming_orphaned_claims(

@@ -6,9 +6,10 @@ import datetime as dt
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from claimguard.operators.constraints import unique_violations
-from claimguard.operators.joins import left_join_nonnull
+from claimguard.operators.joins import anti_join_nonnull, left_join_nonnull
 from claimguard.plans import analytics as A
 from claimguard.plans import checks as C
 from claimguard.plans import findings as FD
@@ -130,3 +131,19 @@ def test_hot_patient_and_null_keys(spark):
         numbers.setdefault(key, []).append(c["claim_id"])
     surplus = {cid for ids in numbers.values() for cid in ids if cid != min(ids)}
     assert {cid for cid, checks in flagged.items() if "2.2" in checks} == surplus
+
+
+def test_anti_join_deals_out_null_keys(spark):
+    left = spark.range(4000).select(F.col("id").alias("row"), F.when(F.col("id") % 2 == 0, F.col("id") % 10).alias("k"))
+    right = spark.createDataFrame([(0,), (4,), (4,)], "k long")
+    # Both sides are shuffled, as they are when neither is small.
+    joined = anti_join_nonnull(left, right.hint("shuffle_merge"), "k", "row")
+    assert joined.columns == ["row", "k"]
+    assert {r["k"] for r in joined.collect()} == {None, 2, 6, 8}
+    assert joined.count() == 2000 + 3 * 400
+    assert re.search(r"hashpartitioning\(k#\w+, _salt#", physical_plan(joined))
+
+
+def test_dashboard_reads_each_table_once(spark, sf001_dir):
+    plan = physical_plan(A.quality_dashboard(load_claims_tables(spark, sf001_dir), AS_OF))
+    assert plan.count("FileScan parquet") == 2
