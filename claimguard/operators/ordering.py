@@ -84,12 +84,14 @@ def with_previous(df: DataFrame, order: list[str]) -> DataFrame:
     last = located.groupBy("_part").agg(F.max(row).alias("_row"))
     lasts = last.agg(F.collect_list(F.struct("_part", "_row"))).scalar()
     in_part = Window.partitionBy("_part").orderBy(*order)
+    # Only the first row of a range looks at the array, which must not travel with the rows.
     return (
-        located.withColumn("_lasts", lasts)
+        located.withColumn("_previous", F.lag(row).over(in_part))
+        .withColumn("_lasts", lasts)
         .withColumn(
             "_previous",
-            F.when(F.row_number().over(in_part) > 1, F.lag(row).over(in_part)).otherwise(
-                F.array_max(F.filter("_lasts", lambda r: r["_part"] < F.col("_part")))["_row"]
+            F.coalesce(
+                "_previous", F.array_max(F.filter("_lasts", lambda r: r["_part"] < F.col("_part")))["_row"]
             ),
         )
         .drop("_part", "_lasts")

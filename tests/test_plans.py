@@ -60,6 +60,12 @@ def test_joins_to_parents_read_the_claims_once(spark, sf001_dir):
     assert scans(S.run_checks(t, AS_OF)) <= 4
 
 
+def test_ends_of_ranges_do_not_travel_with_the_claims(spark, sf001_dir):
+    plan = physical_plan(C.back_to_back_duplicates(load_claims_tables(spark, sf001_dir)))
+    window = plan.index("Window [")
+    assert "Subquery" in plan[:window] and "_lasts" not in plan[window:].split("Subqueries")[0]
+
+
 def test_null_keys_are_spread_and_match_nothing(spark):
     left = spark.range(2000).selectExpr("id AS claim_id", "IF(id < 1000, NULL, id % 3) AS k")
     right = spark.createDataFrame([(0, "a"), (1, "b"), (None, "c")], "k long, name string")
