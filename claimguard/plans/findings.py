@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimguard.functions.columns import ci_ai, year_month
@@ -37,12 +37,22 @@ def claim_flags(
     providers = t.providers.filter(F.col("provider_id").isNotNull()).groupBy("provider_id").agg(
         F.lit(True).alias("_known_provider")
     )
-    # First claim id of each claim-number group (case/accent-insensitive); the
-    # null group is one value, so its claims need no join.
+    # First claim id of each claim-number group (case/accent-insensitive) that has
+    # several claims, by the spellings in it: plain text joins without working out
+    # a collation key for every comparison.  The null group is one value, so its
+    # claims need no join.
+    same_number = Window.partitionBy(ci_ai("claim_number"))
     number_groups = (
         t.claims.filter(F.col("claim_number").isNotNull())
-        .groupBy(ci_ai("claim_number").alias("_number_key"))
-        .agg(F.min("claim_id").alias("_first_in_number"))
+        .groupBy("claim_number")
+        .agg(F.min("claim_id").alias("_first"), F.count(F.lit(1)).alias("_n"))
+        .select(
+            "claim_number",
+            F.min("_first").over(same_number).alias("_first_in_number"),
+            F.sum("_n").over(same_number).alias("_n"),
+        )
+        .filter(F.col("_n") >= 2)
+        .drop("_n")
     )
     first_unnumbered = (
         t.claims.filter(F.col("claim_number").isNull()).agg(F.min("claim_id")).scalar()
@@ -67,10 +77,9 @@ def claim_flags(
         )
     )
 
-    keyed = claims.withColumn("_number_key", ci_ai("claim_number"))
-    keyed = left_join_nonnull(keyed, patients, "patient_id", "claim_id")
+    keyed = left_join_nonnull(claims, patients, "patient_id", "claim_id")
     keyed = left_join_nonnull(keyed, providers, "provider_id", "claim_id")
-    keyed = left_join_nonnull(keyed, number_groups, "_number_key", "claim_id").withColumn(
+    keyed = left_join_nonnull(keyed, number_groups, "claim_number", "claim_id").withColumn(
         "_first_in_number",
         F.when(F.col("claim_number").isNull(), first_unnumbered).otherwise(F.col("_first_in_number")),
     )
