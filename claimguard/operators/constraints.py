@@ -73,28 +73,28 @@ def unique_violations(tables: Mapping[str, DataFrame]) -> DataFrame:
     report the smallest raw spelling; numeric keys report decimal text.
     Nulls never collide.
     """
-    parts = []
+    numbers, repeated = [], []
     for table in ("patients", "providers", "claims", "claim_lines"):
-        df = tables[table]
         for column in RULES[table].unique:
-            is_text = SCHEMAS[table][column].dataType.simpleString() == "string"
-            key = ci_ai(column) if is_text else F.col(column)
-            groups = df.filter(F.col(column).isNotNull()).groupBy(key.alias("_key"))
-            count = F.count(F.lit(1)).alias("row_count")
-            if is_text:
-                counted = groups.agg(F.min(column).alias("key_value"), count)
-            else:  # a number has one text, so grouping need not keep any
-                counted = groups.agg(count).withColumn("key_value", as_text("_key"))
-            parts.append(
-                counted.filter(F.col("row_count") >= 2)
-                .select(
-                    F.lit(table).alias("table_name"),
-                    F.lit(column).alias("column_name"),
-                    "key_value",
-                    "row_count",
-                )
+            keys = tables[table].filter(F.col(column).isNotNull()).select(
+                F.lit(table).alias("table_name"), F.lit(column).alias("column_name"), F.col(column).alias("_key")
             )
-    return _union(parts)
+            if SCHEMAS[table][column].dataType.simpleString() == "string":
+                groups = keys.groupBy("table_name", "column_name", ci_ai("_key").alias("_group"))
+                repeated.append(groups.agg(F.min("_key").alias("key_value"), F.count(F.lit(1)).alias("row_count")).drop("_group"))
+            else:
+                numbers.append(keys)
+    # Nearly all numbers differ, so counting them before the shuffle would only take
+    # memory.  They are so small that tasks sized by bytes would hold too many of them.
+    tasks = int(numbers[0].sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    counted = (
+        _union(numbers)
+        .repartition(tasks, "_key")
+        .groupBy("table_name", "column_name", "_key")
+        .agg(F.count(F.lit(1)).alias("row_count"))
+        .select("table_name", "column_name", as_text("_key").alias("key_value"), "row_count")
+    )
+    return _union([*repeated, counted]).filter(F.col("row_count") >= 2)
 
 
 def foreign_key_violations(tables: Mapping[str, DataFrame]) -> DataFrame:

@@ -89,6 +89,11 @@ def test_grouping_claims_by_status_and_lines_by_id_needs_no_sort(spark, sf001_di
     assert first(unique_violations(t.as_dict()).filter("table_name = 'claim_lines'")) == "HashAggregate"
 
 
+def test_numbers_are_dealt_out_before_they_are_counted(spark, sf001_dir):
+    plan = physical_plan(unique_violations(load_claims_tables(spark, sf001_dir).as_dict()).filter("table_name = 'claim_lines'"))
+    assert "HashAggregate" in plan and "HashAggregate" not in plan[plan.index("REPARTITION_BY_NUM"):]
+
+
 def test_results_survive_repartitioning(spark, sf001_dir):
     t = load_claims_tables(spark, sf001_dir)
     shuffled = ClaimsTables(
