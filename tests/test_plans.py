@@ -60,7 +60,7 @@ def test_joins_to_parents_read_the_claims_once(spark, sf001_dir):
     assert scans(S.run_checks(t, AS_OF)) <= 4
 
 
-@pytest.mark.parametrize("plan", [FD.monthly_quality_trend, FD.claim_findings])
+@pytest.mark.parametrize("plan", [FD.monthly_quality_trend, FD.claim_findings, FD.provider_quality_scorecard])
 def test_claims_are_not_joined_by_collation_keys(spark, sf001_dir, plan):
     # A sort for such a join works out two collation keys for each comparison.
     assert "collationkey" not in physical_plan(plan(load_claims_tables(spark, sf001_dir), AS_OF)).lower()
