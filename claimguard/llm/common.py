@@ -2,19 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimguard.session import scratch_path
+from claimguard.sources.intermediate import finished as finished, shuffles_removed as shuffles_removed, written as written
 from claimguard.sources.tables import read_table
 
 # White space that separates words: blank, tab, line feed, vertical tab,
 # form feed and carriage return.
 SPACES = " \t\n\x0b\x0c\r"
-REMOVE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -22,29 +18,6 @@ def corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_table(spark, data_dir, name)
 
 
-@contextmanager
-def shuffles_removed(spark: SparkSession) -> Iterator[None]:
-    """Spark jobs inside remove their shuffle files when they end, not when the driver collects garbage."""
-    before = spark.conf.get(REMOVE_SHUFFLES)
-    spark.conf.set(REMOVE_SHUFFLES, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(REMOVE_SHUFFLES, before)
-
-
-def written(df: DataFrame, purpose: str) -> DataFrame:
-    """Write ``df`` below the shared checkpoint folder and return it as read back.
-
-    Cuts the lineage: later jobs read these files, whatever executors were
-    lost meanwhile, and values drawn at random stay as they were drawn.
-    """
-    path = scratch_path(df.sparkSession, purpose)
-    with shuffles_removed(df.sparkSession):
-        df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def unit_random(*keys: Column) -> Column:
     """A number in (0, 1) that depends on nothing but ``keys``."""
     return (F.shiftrightunsigned(F.xxhash64(*keys), 11).cast("double") + 0.5) / float(1 << 53)

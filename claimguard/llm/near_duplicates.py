@@ -28,7 +28,7 @@ weighted Jaccard similarity of these sets (shared weight by total weight) is
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 from itertools import count
 
 import numpy as np
@@ -37,7 +37,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimguard.llm.common import corpus_table, without, written
+from claimguard.llm.common import corpus_table, finished, without, written
 from claimguard.operators.graph import connected_components
 
 SHINGLE_WORDS = 5
@@ -270,10 +270,10 @@ def _compare(pairs: DataFrame, texts: DataFrame, table: np.ndarray, differences:
     )
 
 
-def _compare_met(signed: DataFrame, texts: DataFrame | None, documents: DataFrame, table: np.ndarray) -> tuple[DataFrame | None, DataFrame | None]:
-    """Texts that agree in a band, compared with the first of their group; and the table of their texts."""
+def _compare_met(signed: DataFrame, texts: DataFrame | None, documents: DataFrame, table: np.ndarray) -> tuple[list[DataFrame], DataFrame | None]:
+    """Texts that agree in a band, compared with the first of their group, by level; and the table of their texts."""
     open_rows = signed.select("text_key", "bands", F.posexplode("bands").alias("band", "key"))
-    seen = None
+    levels = []
     # Every level takes the first text out of each group, so the groups come to an end.
     for level in count(1):
         # Each band has an order of its own, so a text meets several first ones.
@@ -286,7 +286,7 @@ def _compare_met(signed: DataFrame, texts: DataFrame | None, documents: DataFram
             "meetings",
         )
         if met.isEmpty():
-            return seen, texts
+            return levels, texts
         if texts is None:
             # Only texts that met another one are read again; later levels need no others.
             needed = met.select("text_key").union(met.select("leader")).distinct()
@@ -295,11 +295,14 @@ def _compare_met(signed: DataFrame, texts: DataFrame | None, documents: DataFram
                 keyed.join(needed, "text_key", "left_semi").groupBy("text_key").agg(F.first("text").alias("text")), "texts"
             )
         compared = written(_compare(met.select("text_key", "leader").distinct(), texts, table), "compared")
-        seen = compared if seen is None else seen.unionByName(compared)
+        levels.append(compared)
         # Texts unlike their group's first one are split by one more band.
         further = F.get("bands", F.pmod(F.col("band") + level, F.size("bands")))
-        open_rows = met.join(compared.filter(~F.col("same")), ["text_key", "leader"]).select(
-            "text_key", "bands", "band", F.xxhash64("key", further).alias("key")
+        open_rows = written(
+            met.join(compared.filter(~F.col("same")), ["text_key", "leader"]).select(
+                "text_key", "bands", "band", F.xxhash64("key", further).alias("key")
+            ),
+            "unlike",
         )
 
 
@@ -307,9 +310,11 @@ def _as_links(compared: DataFrame) -> DataFrame:
     return compared.filter("same").select(F.col("text_key").alias("src"), F.col("leader").alias("dst"))
 
 
-def _divided_families(seen: DataFrame) -> DataFrame:
+def _divided_families(levels: list[DataFrame]) -> DataFrame:
     """``text_key, leader``: texts of families that hold several classes, with the family's most linked text."""
-    families = connected_components(seen.select(F.col("text_key").alias("src"), F.col("leader").alias("dst")))
+    seen = reduce(DataFrame.unionByName, levels)
+    # Later levels only split groups that the first one has connected.
+    families = connected_components(levels[0].select(F.col("text_key").alias("src"), F.col("leader").alias("dst")))
     classes = connected_components(_as_links(seen)).withColumnRenamed("component", "class")
     members = written(
         families.join(classes, "node", "left").select(
@@ -328,15 +333,14 @@ def _divided_families(seen: DataFrame) -> DataFrame:
 def _links(signed: DataFrame, documents: DataFrame, table: np.ndarray) -> DataFrame | None:
     """``src, dst``: text keys whose texts are similar."""
     distinct = signed.groupBy("text_key").agg(F.first("bands").alias("bands"))
-    seen, texts = _compare_met(distinct, None, documents, table)
-    if seen is None:
+    met, texts = _compare_met(distinct, None, documents, table)
+    if not met:
         return None
     # Two texts that resemble each other share most of what sets them apart from a third one.
-    apart = written(_compare(_divided_families(seen), texts, table, differences=True), "differences")
+    apart = written(_compare(_divided_families(met), texts, table, differences=True), "differences")
     bands = F.transform("bands", lambda key: F.xxhash64("leader", key))
     again, _ = _compare_met(apart.select("text_key", bands.alias("bands")), texts, documents, table)
-    links = _as_links(seen).unionByName(_as_links(apart))
-    return written(links if again is None else links.unionByName(_as_links(again)), "links")
+    return written(reduce(DataFrame.unionByName, map(_as_links, [*met, apart, *again])), "links")
 
 
 def _text_key() -> Column:
@@ -352,6 +356,13 @@ def near_duplicate_classes(documents: DataFrame) -> DataFrame:
     than five words match only if all words do.  Repeated rows stay.
     ``documents`` needs ``doc_id`` and ``text`` and is read three times.
     """
+    rows = finished(documents.sparkSession, lambda: _classified(documents), "classes")
+    named = rows.groupBy("component").agg(F.min("doc_id").alias("class_id"), F.count("*").alias("copies"))
+    return rows.join(named, "component").select("doc_id", "text_key", "class_id", "copies")
+
+
+def _classified(documents: DataFrame) -> DataFrame:
+    """``doc_id, text_key, component``: one row per document; documents of a class share their component."""
     keyed = documents.select(F.col("doc_id").cast("long").alias("doc_id"), _text_key().alias("text_key"), word_hashes(F.col("text")).alias("words"))
     table = common_shingle_weights(keyed)
     signed = written(
@@ -360,13 +371,9 @@ def near_duplicate_classes(documents: DataFrame) -> DataFrame:
     links = _links(signed, documents, table)
     rows = signed.select("doc_id", "text_key")
     if links is None:
-        rows = rows.withColumn("component", F.col("text_key"))
-    else:
-        classes = connected_components(links).withColumnRenamed("node", "text_key")
-        rows = rows.join(classes, "text_key", "left").withColumn("component", F.coalesce("component", "text_key"))
-    rows = written(rows, "classes")
-    named = rows.groupBy("component").agg(F.min("doc_id").alias("class_id"), F.count("*").alias("copies"))
-    return rows.join(named, "component").select("doc_id", "text_key", "class_id", "copies")
+        return rows.withColumn("component", F.col("text_key"))
+    classes = connected_components(links).withColumnRenamed("node", "text_key")
+    return rows.join(classes, "text_key", "left").withColumn("component", F.coalesce("component", "text_key"))
 
 
 def drop_near_duplicates(documents: DataFrame) -> DataFrame:

@@ -1,62 +1,71 @@
 """Connected components of an edge list, as iterative DataFrame jobs.
 
-Each round gives every node the smallest label among itself and its
-neighbours (both directions), then lets it take its label's own label
-(pointer jumping), until no label changes.  Every round is a
-join and a grouped minimum (partial aggregation, so a high-degree node is
-combined before the shuffle), and its result is checkpointed to the shared
-checkpoint folder to keep the plan short and survive lost executors.
-The loop stops only at convergence; the result is exact.
+Each round every node joins the first of itself and its neighbours, in an
+order drawn anew for the round.  Nodes that joined the same one become one, and
+only edges between different ones stay, so nodes and edges shrink by a constant
+share per round, whatever the shape of the graph, and all rounds together cost
+little more than the first.  The loop stops when no edge is left; the result is
+exact.  Every round is written below the shared checkpoint folder to keep the
+plan short and survive lost executors.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import partial
+from itertools import count
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimguard.session import checkpoint_root
+from claimguard.sources.intermediate import finished, written
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """``node, component`` for every node on an edge; component = smallest node id."""
-    checkpoint_root(edges.sparkSession)
-    both = (
-        edges.select(F.col("src").alias("a"), F.col("dst").alias("b"))
-        .unionByName(edges.select(F.col("dst").alias("a"), F.col("src").alias("b")))
-        .filter(F.col("a") != F.col("b"))
-        .distinct()
-        .checkpoint()
-    )
-    labels = (
-        both.groupBy("a")
-        .agg(F.least(F.min("b"), F.first("a")).alias("label"))
-        .select(F.col("a").alias("node"), "label")
-        .checkpoint()
-    )
-    while True:
-        offered = (
-            both.join(labels.withColumnRenamed("node", "b"), "b")
-            .groupBy("a")
-            .agg(F.min("label").alias("offer"))
-            .withColumnRenamed("a", "node")
+    return finished(edges.sparkSession, partial(_components, edges), "components")
+
+
+def _components(edges: DataFrame) -> DataFrame:
+    joined = written(_contracted(edges), "joined")
+    smallest = joined.groupBy("label").agg(F.min("node").alias("component"))
+    return joined.join(smallest, "label").select("node", "component")
+
+
+def _between(a: str, b: str) -> list[Column]:
+    """An edge with its smaller node first."""
+    return [F.least(a, b).alias("a"), F.greatest(a, b).alias("b")]
+
+
+def _ranked(node: str, turn: int) -> Column:
+    """A node behind its place in the order of a round."""
+    return F.struct(F.xxhash64(F.lit(turn), node).alias("rank"), F.col(node).alias("label"))
+
+
+def _contracted(edges: DataFrame) -> DataFrame:
+    """``node, label``: nodes of one component share their label."""
+    left = written(edges.filter("src <> dst").select(*_between("src", "dst")).distinct(), "edges")
+    rounds = []
+    for turn in count():
+        if left.isEmpty():
+            break
+        both = left.select("a", "b").union(left.select("b", "a"))
+        nearest = both.groupBy("a").agg(F.min(_ranked("b", turn)).alias("near"))
+        labels = written(
+            nearest.select(F.col("a").alias("node"), F.least("near", _ranked("a", turn))["label"].alias("label")), "labels"
         )
-        stepped = labels.join(offered, "node", "left").select(
-            "node",
-            "label",
-            F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("step"),
+        rounds.append(labels)
+        left = written(
+            left.join(labels.toDF("a", "to_a"), "a")
+            .join(labels.toDF("b", "to_b"), "b")
+            .filter("to_a <> to_b")
+            .select(*_between("to_a", "to_b"))
+            .distinct(),
+            "edges",
         )
-        # A label is itself a node of the same component: take its label too.
-        jumps = labels.select(F.col("node").alias("step"), F.col("label").alias("via"))
-        new_labels = (
-            stepped.join(jumps, "step", "left")
-            .select(
-                "node",
-                "label",
-                F.least(F.col("step"), F.coalesce(F.col("via"), F.col("step"))).alias("new_label"),
-            )
-            .checkpoint()
+    # What a node joined may itself have joined another one in a later round; no edge is left after the last.
+    found = left.toDF("node", "label")
+    for labels in reversed(rounds):
+        found = labels.join(found.toDF("label", "last"), "label", "left").select(
+            "node", F.coalesce("last", "label").alias("label")
         )
-        changed = new_labels.filter(F.col("new_label") != F.col("label")).limit(1).count()
-        labels = new_labels.select("node", F.col("new_label").alias("label"))
-        if changed == 0:
-            return labels.withColumnRenamed("label", "component")
+    return found

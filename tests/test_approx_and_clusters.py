@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import unicodedata
 from collections import defaultdict
 
@@ -128,6 +129,18 @@ def test_components_of_a_long_chain(spark):
     assert comps.count() == 300
 
 
+def test_components_leave_one_row_per_node_and_one_folder(spark):
+    # A hub with many leaves, a ring and a pair, each edge given twice.
+    edges = [(0, i) for i in range(1, 200)] + [(i, 300 + (i - 299) % 50) for i in range(300, 350)] + [(401, 400)]
+    root = spark.conf.get("spark.checkpoint.dir")
+    files = lambda: {folder for folder, _, names in os.walk(root) if any(n.endswith(".parquet") or n.startswith("part-") for n in names)}
+    before = files()
+    comps = connected_components(spark.createDataFrame(edges * 2, "src long, dst long"))
+    assert len(files() - before) == 1
+    want = [(i, 0) for i in range(200)] + [(i, 300) for i in range(300, 350)] + [(400, 400), (401, 400)]
+    assert sorted(tuple(r) for r in comps.collect()) == want
+
+
 @pytest.mark.parametrize("which", ["sf", "odd"])
 def test_provider_clusters_match_union_find(spark, sf001_dir, odd_dir, which):
     providers = read_table(spark, sf001_dir if which == "sf" else odd_dir, "providers")
