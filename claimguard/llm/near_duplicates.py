@@ -14,8 +14,9 @@ weighted Jaccard similarity of these sets (shared weight by total weight) is
    similarity.  Three samples form a band; texts that agree in a band meet.
 3. Texts that meet are not all compared with each other.  Each is compared, by
    its full text, with the first of its group.  Those that differ from it are
-   split by the next band and get a new first, until no group is left.  Every
-   band picks another first, so similar texts meet through several of them.
+   split by the next band and get a new first, until only groups of a few texts
+   are left, whose texts are all compared with each other.  Every band picks
+   another first, so similar texts meet through several of them.
 4. Similar texts can still miss each other if only one of them resembles their
    group's first: a variant and its later revision.  Texts that met, directly or
    through others, are a family.  Where a family has fallen into several classes,
@@ -55,8 +56,10 @@ LEAST_WEIGHT = 0.75
 
 # Words handled at once; keeps arrays inside the processor's cache.
 BLOCK_WORDS = 100_000
-# Texts compared with one copy of their group's first text.
+# Texts of a group compared with one copy of its first text.
 MEMBERS_PER_TASK = 500
+# Groups of up to so many texts are compared pair by pair, larger ones once few texts are left.
+FEW, MOST_PAIRED = 8, 1000
 
 _rng = np.random.default_rng(20)
 _ODD = _rng.integers(1, 1 << 63, BANDS * BAND_SAMPLES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -253,11 +256,11 @@ def _similar(batches: Iterator[pa.RecordBatch], table: np.ndarray, differences:
 def _compare(pairs: DataFrame, texts: DataFrame, table: np.ndarray, differences: bool = False) -> DataFrame:
     """``text_key, leader, similarity, same`` for pairs of text keys, by their full texts.
 
+    ``pairs`` has ``text_key, leader`` and ``n``, the size of the group in which they met.
     With ``differences`` also ``bands``: samples of how the text differs from the leader.
     """
-    sizes = pairs.groupBy("leader").agg(F.ceil(F.count("*") / MEMBERS_PER_TASK).alias("parts"))
     schema = "text_key binary, leader binary, similarity double" + ", bands array<long>" * differences
-    salted = pairs.join(sizes, "leader").withColumn("part", F.pmod(F.xxhash64("text_key"), "parts"))
+    salted = pairs.withColumn("part", F.pmod(F.xxhash64("text_key"), F.ceil(F.col("n") / MEMBERS_PER_TASK)))
     leaders = salted.select("leader", "part").distinct().select(F.col("leader").alias("text_key"), "leader", "part")
     wanted = salted.select("text_key", "leader", "part").unionByName(leaders)
     return (
@@ -270,10 +273,19 @@ def _compare(pairs: DataFrame, texts: DataFrame, table: np.ndarray, differences:
     )
 
 
+def _pairs(met: DataFrame, few: int) -> DataFrame:
+    """``text_key, leader, n``: each text with the first of its group, and in groups of up to ``few`` texts with all others."""
+    small = met.filter(F.col("n") <= few).groupBy("band", "key").agg(F.sort_array(F.collect_set("text_key")).alias("texts"))
+    others = small.select("texts", F.posexplode("texts").alias("place", "leader")).select(
+        F.explode(F.slice("texts", F.col("place") + 2, F.lit(few))).alias("text_key"), "leader", F.lit(few).cast("long").alias("n")
+    )
+    return met.select("text_key", "leader", "n").union(others).groupBy("text_key", "leader").agg(F.max("n").alias("n"))
+
+
 def _compare_met(signed: DataFrame, texts: DataFrame | None, documents: DataFrame, table: np.ndarray) -> tuple[list[DataFrame], DataFrame | None]:
     """Texts that agree in a band, compared with the first of their group, by level; and the table of their texts."""
     open_rows = signed.select("text_key", "bands", F.posexplode("bands").alias("band", "key"))
-    levels = []
+    levels, most = [], 0
     # Every level takes the first text out of each group, so the groups come to an end.
     for level in count(1):
         # Each band has an order of its own, so a text meets several first ones.
@@ -285,8 +297,12 @@ def _compare_met(signed: DataFrame, texts: DataFrame | None, documents: DataFram
             open_rows.join(groups.filter(F.col("n") > 1), ["band", "key"]).filter(F.col("text_key") != F.col("leader")),
             "meetings",
         )
-        if met.isEmpty():
+        left = met.count()
+        if not left:
             return levels, texts
+        # No level compares many more pairs than the largest one has texts.
+        most = max(most, left)
+        few = min(MOST_PAIRED, max(FEW, most // left))
         if texts is None:
             # Only texts that met another one are read again; later levels need no others.
             needed = met.select("text_key").union(met.select("leader")).distinct()
@@ -294,12 +310,12 @@ def _compare_met(signed: DataFrame, texts: DataFrame | None, documents: DataFram
             texts = written(
                 keyed.join(needed, "text_key", "left_semi").groupBy("text_key").agg(F.first("text").alias("text")), "texts"
             )
-        compared = written(_compare(met.select("text_key", "leader").distinct(), texts, table), "compared")
+        compared = written(_compare(_pairs(met, few), texts, table), "compared")
         levels.append(compared)
         # Texts unlike their group's first one are split by one more band.
         further = F.get("bands", F.pmod(F.col("band") + level, F.size("bands")))
         open_rows = written(
-            met.join(compared.filter(~F.col("same")), ["text_key", "leader"]).select(
+            met.filter(F.col("n") > few).join(compared.filter(~F.col("same")), ["text_key", "leader"]).select(
                 "text_key", "bands", "band", F.xxhash64("key", further).alias("key")
             ),
             "unlike",
@@ -311,7 +327,7 @@ def _as_links(compared: DataFrame) -> DataFrame:
 
 
 def _divided_families(levels: list[DataFrame]) -> DataFrame:
-    """``text_key, leader``: texts of families that hold several classes, with the family's most linked text."""
+    """``text_key, leader, n``: texts of families of ``n`` texts in several classes, with the family's most linked text."""
     seen = reduce(DataFrame.unionByName, levels)
     # Later levels only split groups that the first one has connected.
     families = connected_components(levels[0].select(F.col("text_key").alias("src"), F.col("leader").alias("dst")))
@@ -322,12 +338,13 @@ def _divided_families(levels: list[DataFrame]) -> DataFrame:
         ),
         "families",
     )
-    divided = members.groupBy("family").agg(F.min("class").alias("a"), F.max("class").alias("b")).filter("a != b").select("family")
+    sizes = members.groupBy("family").agg(F.min("class").alias("a"), F.max("class").alias("b"), F.count("*").alias("n"))
+    divided = sizes.filter("a != b").select("family", "n")
     linked = seen.groupBy(F.col("leader").alias("text_key")).agg(F.count_if("same").alias("n"))
     centres = (
         linked.join(members, "text_key").groupBy("family").agg(F.max_by("text_key", F.struct("n", "text_key")).alias("leader")).join(divided, "family")
     )
-    return members.join(centres, "family").filter(F.col("text_key") != F.col("leader")).select("text_key", "leader")
+    return members.join(centres, "family").filter(F.col("text_key") != F.col("leader")).select("text_key", "leader", "n")
 
 
 def _links(signed: DataFrame, documents: DataFrame, table: np.ndarray) -> DataFrame | None:

@@ -4,21 +4,28 @@ Each round every node joins the first of itself and its neighbours, in an
 order drawn anew for the round.  Nodes that joined the same one become one, and
 only edges between different ones stay, so nodes and edges shrink by a constant
 share per round, whatever the shape of the graph, and all rounds together cost
-little more than the first.  The loop stops when no edge is left; the result is
-exact.  Every round is written below the shared checkpoint folder to keep the
+little more than the first.  The last few edges, a fixed number at most, are
+followed in one task instead of many more rounds; the result is exact.  Every
+round is written below the shared checkpoint folder to keep the
 plan short and survive lost executors.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import partial
 from itertools import count
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from claimguard.sources.intermediate import finished, written
 
+# So many edges are followed in one task.
+LAST_EDGES = 10_000
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """``node, component`` for every node on an edge; component = smallest node id."""
@@ -41,12 +48,30 @@ def _ranked(node: str, turn: int) -> Column:
     return F.struct(F.xxhash64(F.lit(turn), node).alias("rank"), F.col(node).alias("label"))
 
 
+def _follow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``node, label`` from a few edges, all in one task."""
+    above: dict = {}
+
+    def top(node):
+        while (up := above.setdefault(node, node)) != node:
+            above[node] = node = above[up]
+        return node
+
+    for batch in batches:
+        kind = batch.schema.field("a").type
+        for a, b in zip(batch.column("a").to_pylist(), batch.column("b").to_pylist()):
+            above[top(a)] = top(b)
+    if above:
+        nodes = list(above)
+        yield pa.RecordBatch.from_arrays([pa.array(nodes, kind), pa.array(map(top, nodes), kind)], ["node", "label"])
+
+
 def _contracted(edges: DataFrame) -> DataFrame:
     """``node, label``: nodes of one component share their label."""
     left = written(edges.filter("src <> dst").select(*_between("src", "dst")).distinct(), "edges")
     rounds = []
     for turn in count():
-        if left.isEmpty():
+        if left.count() <= LAST_EDGES:
             break
         both = left.select("a", "b").union(left.select("b", "a"))
         nearest = both.groupBy("a").agg(F.min(_ranked("b", turn)).alias("near"))
@@ -62,8 +87,9 @@ def _contracted(edges: DataFrame) -> DataFrame:
             .distinct(),
             "edges",
         )
-    # What a node joined may itself have joined another one in a later round; no edge is left after the last.
-    found = left.toDF("node", "label")
+    kind = left.schema["a"].dataType
+    found = left.coalesce(1).mapInArrow(_follow, StructType().add("node", kind).add("label", kind))
+    # What a node joined may itself have joined another one in a later round.
     for labels in reversed(rounds):
         found = labels.join(found.toDF("label", "last"), "label", "left").select(
             "node", F.coalesce("last", "label").alias("label")

@@ -2,6 +2,7 @@ import math
 import random
 from collections import Counter
 
+from claimguard.llm import near_duplicates
 from claimguard.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
 
 SCHEMA = "doc_id long, text string, copies string"
@@ -91,3 +92,10 @@ def test_one_document_of_each_class_stays(spark):
     assert out.columns == ["doc_id", "text", "copies"]
     assert sorted(r["copies"] for r in out.collect()) == ["b", "c", "d"]
     assert drop_near_duplicates(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_small_groups_meet_pair_by_pair_and_large_ones_through_their_first(spark):
+    rows = [(0, 7, k, "a", 4) for k in "bcd"] + [(1, 7, k, "a", 9) for k in "bcdefghi"]
+    met = spark.createDataFrame(rows, "band int, key long, text_key string, leader string, n long")
+    pairs = {(r["leader"], r["text_key"]) for r in near_duplicates._pairs(met, 8).collect()}
+    assert pairs == {("a", k) for k in "bcdefghi"} | {("b", "c"), ("b", "d"), ("c", "d")}

@@ -10,7 +10,9 @@ import pytest
 
 from claimguard.operators import approx as AP
 from claimguard.operators import clusters as CL
+from claimguard.operators import graph
 from claimguard.operators.graph import connected_components
+from claimguard.sources.intermediate import written
 from claimguard.sources.tables import read_table
 
 
@@ -141,6 +143,20 @@ def test_components_leave_one_row_per_node_and_one_folder(spark):
     assert sorted(tuple(r) for r in comps.collect()) == want
 
 
+def test_components_are_the_same_with_and_without_a_last_step(spark, monkeypatch):
+    # Text nodes: a chain, a star and a pair.
+    edges = [(f"c{i:03}", f"c{i + 1:03}") for i in range(150)] + [("s", f"t{i}") for i in range(100)] + [("y", "x"), ("z", "z")]
+    want = [(f"c{i:03}", "c000") for i in range(151)] + [("s", "s")] + [(f"t{i}", "s") for i in range(100)] + [("x", "x"), ("y", "x")]
+    steps = []
+    monkeypatch.setattr(graph, "written", lambda df, purpose: steps.append(purpose) or written(df, purpose))
+    for last, most in ((0, 99), (60, 99), (10_000, 2)):
+        monkeypatch.setattr(graph, "LAST_EDGES", last)
+        steps.clear()
+        comps = connected_components(spark.createDataFrame(edges, "src string, dst string"))
+        assert sorted(tuple(r) for r in comps.collect()) == sorted(want)
+        assert len(steps) <= most
+
+
 @pytest.mark.parametrize("which", ["sf", "odd"])
 def test_provider_clusters_match_union_find(spark, sf001_dir, odd_dir, which):
     providers = read_table(spark, sf001_dir if which == "sf" else odd_dir, "providers")
