@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from claimguard.llm.common import corpus_table, without, written
+from claimguard.llm.common import content_keys, corpus_table, without, written
 
 WEIGHTS = (5.0, 2.0, 1.0)
 # How often a document may be used at most.
@@ -163,21 +163,27 @@ def word_count(text: Column) -> Column:
 
 
 def mix_sources(
-    documents: DataFrame, weights: tuple[float, ...] = WEIGHTS, repeats: int = MAX_REPEATS, seed: int = 0
+    documents: DataFrame,
+    weights: tuple[float, ...] = WEIGHTS,
+    repeats: int = MAX_REPEATS,
+    seed: int = 0,
+    order: Column | None = None,
 ) -> DataFrame:
     """``documents`` with ``source_size``, ``target`` and ``copies``, how often the mix uses each one.
 
     Needs ``source`` and ``size``; see ``source_targets`` for the targets.
     Documents of size 0 follow their source like others.  Repeated rows are
     decided one by one.  The same rows give the same mix however they are
-    spread over files.  Input columns with the new names are replaced; an
-    empty table stays empty.
+    spread over files.  Which ones it takes follows from ``order``, a hash that
+    is made of all columns unless given.  Input columns with the new names are
+    replaced; an empty table stays empty.
     """
     kept = without(documents, ["source_size", "target", "copies"])
     stored = written(
         documents.select(
             F.struct(*kept).alias("row"), "source", F.coalesce("size", F.lit(0)).cast("long").alias("size"),
-            F.monotonically_increasing_id().alias("place"), F.xxhash64(F.lit(seed), *kept).alias("key"),
+            F.monotonically_increasing_id().alias("place"),
+            (F.xxhash64(F.lit(seed), *kept) if order is None else order).alias("key"),
         ),
         "mixing",
     )
@@ -201,10 +207,18 @@ def mix_sources(
 
 
 def mixed_documents(documents: DataFrame, weights: tuple[float, ...] = WEIGHTS, seed: int = 0) -> DataFrame:
-    """The mix itself: rows of ``documents`` as often as it uses them, with all their columns."""
-    rows = documents.select(F.struct(*without(documents, [])).alias("row"), "source", word_count(F.col("text")).alias("size"))
-    used = mix_sources(rows, weights, seed=seed).filter(F.col("copies") > 0)
-    return used.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
+    """The mix itself: rows of ``documents`` as often as it uses them, with all their columns.
+
+    The mix is decided on hashes and sizes; whole documents are moved once, at the end.
+    """
+    row, keys = F.struct(*without(documents, [])), ["_key_a", "_key_b"]
+    sized = documents.select(*content_keys(documents), "source", word_count(F.col("text")).alias("size"), row.alias("row"))
+    hashed = sized.select(*keys, "source", "size", F.xxhash64(F.lit(seed), "row", "source", "size").alias("order"))
+    used = mix_sources(hashed, weights, seed=seed, order=F.col("order")).filter(F.col("copies") > 0)
+    # Equal rows are one row here, used as often as all of them together.
+    totals = used.groupBy(*keys).agg(F.sum("copies").alias("copies"))
+    different = documents.select(*content_keys(documents), row.alias("row")).groupBy(*keys).agg(F.first("row").alias("row"))
+    return different.join(totals, keys).select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
 
 
 def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:

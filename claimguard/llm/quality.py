@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimguard.llm.common import content_keys, corpus_table, let, without, written
+from claimguard.llm.common import corpus_table, let, without, written
 
 WINDOW = 5
 MIN_WORDS = 10
@@ -112,7 +112,7 @@ def _statistics(df: DataFrame) -> DataFrame:
     )
 
 
-def _peer_groups(df: DataFrame) -> DataFrame:
+def _with_peers(df: DataFrame) -> DataFrame:
     """Add ``peers``, the group that judges a row, and ``pools``, the groups whose estimates it takes part in.
 
     A source is judged by its own documents of the language, a small one by all
@@ -201,11 +201,13 @@ def judge_quality(documents: DataFrame) -> DataFrame:
     ``source`` form groups of their own.  ``distance`` is null, and only the
     fixed rules count, where a language has under 50 documents to compare with.
     """
-    rows = written(_peer_groups(_statistics(written(measure_texts(documents), "measures"))), "statistics")
+    rows = _with_peers(_statistics(written(measure_texts(documents), "measures")))
     failed = (F.col("n_words") < MIN_WORDS) | (
         100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words")
     )
-    estimates = robust_estimates(rows.select(F.explode("pools").alias("peers"), *STATISTICS))
+    # Only the statistics are read again and again, not the documents' other columns.
+    statistics = written(rows.select("pools", *STATISTICS), "statistics")
+    estimates = written(robust_estimates(statistics.select(F.explode("pools").alias("peers"), *STATISTICS)), "estimates")
     judged = rows.join(estimates, "peers", "left").select(
         *without(rows, ["peers", "pools", *STATISTICS]), failed.alias("base_failed"), _distance().alias("distance")
     )
@@ -214,12 +216,12 @@ def judge_quality(documents: DataFrame) -> DataFrame:
 
 
 def keep_good_documents(documents: DataFrame) -> DataFrame:
-    """The rows of ``documents`` that pass, with all their columns.  Equal rows pass or fail together."""
-    keys = ["_key_a", "_key_b"]
-    judged = judge_quality(documents.select(*content_keys(documents), "text", "lang", "source"))
-    columns = without(documents, [])
-    keyed = documents.select(F.struct(*columns).alias("row"), *content_keys(documents))
-    return keyed.join(judged.filter("kept").select(*keys), keys, "left_semi").select("row.*")
+    """The rows of ``documents`` that pass, with all their columns.
+
+    Documents are stored once, beside their measures, and never shuffled.
+    """
+    rows = documents.select(F.struct(*without(documents, [])).alias("row"), "text", "lang", "source")
+    return judge_quality(rows).filter("kept").select("row.*")
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:

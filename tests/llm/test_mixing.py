@@ -1,8 +1,11 @@
 import random
+from collections import Counter
 
 from pyspark.sql import functions as F
 
-from claimguard.llm.mixing import mix_sources, source_targets
+from claimguard.llm import mixing
+from claimguard.llm.common import written
+from claimguard.llm.mixing import mix_sources, mixed_documents, source_targets
 
 
 def reshared(sizes, weights=(5, 2, 1), repeats=3):
@@ -60,3 +63,17 @@ def test_empty_tables_and_empty_texts(spark):
     schema = "doc_id long, source string, size long"
     assert mix_sources(spark.createDataFrame([], schema)).count() == 0
     assert [r["copies"] for r in mix_sources(spark.createDataFrame([(1, "a", None), (2, None, 0)], schema)).collect()] == [0, 0]
+
+
+def test_the_mix_keeps_whole_rows_without_storing_texts(spark, monkeypatch):
+    rows = [(i, "abc"[i % 3], f"text {i} " * (i % 7 + 1)) for i in range(300)] + [(1000, "c", "same words")] * 40
+    df = spark.createDataFrame(rows, "doc_id long, source string, text string")
+    stored = []
+    monkeypatch.setattr(mixing, "written", lambda part, purpose: stored.append(part.schema.simpleString()) or written(part, purpose))
+    mixed = Counter(map(tuple, mixed_documents(df).collect()))
+    assert stored and not any("text:" in schema for schema in stored)
+    given = Counter(rows)
+    assert all(n <= 3 * given[row] for row, n in mixed.items())
+    used = mix_sources(df.withColumn("size", mixing.word_count(F.col("text")))).select("source", "target").distinct()
+    for source, target in used.collect():
+        assert abs(sum(n * len(row[2].split()) for row, n in mixed.items() if row[1] == source) - target) <= 28

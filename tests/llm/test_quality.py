@@ -81,3 +81,15 @@ def test_kept_rows_keep_their_columns_and_repeats(spark):
     assert kept.columns == df.columns
     assert [tuple(r) for r in kept.collect()] == rows[:2]
     assert keep_good_documents(df.limit(0)).count() == 0
+
+
+def test_documents_are_not_shuffled_to_be_kept(spark, odd_dir):
+    documents = spark.read.parquet(f"{odd_dir}/documents.parquet")
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "20000")
+    try:
+        plan = keep_good_documents(documents)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set(limit, before)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
