@@ -12,16 +12,12 @@ weighted Jaccard similarity of these sets (shared weight by total weight) is
 2. Improved consistent weighted sampling draws samples from each text such
    that two texts draw the same one with a probability equal to their
    similarity.  Three samples form a band; texts that agree in a band meet.
-3. Texts that meet are not all compared with each other.  Each is compared, by
-   its full text, with the first of its group.  Those that differ from it are
-   split by the next band and get a new first, until only groups of a few texts
-   are left, whose texts are all compared with each other.  Every band picks
-   another first, so similar texts meet through several of them.
-4. Similar texts can still miss each other if only one of them resembles their
-   group's first: a variant and its later revision.  Texts that met, directly or
-   through others, are a family.  Where a family has fallen into several classes,
-   each text is sampled anew by what sets it apart from the family's most linked
-   text, mostly its own edits, and the third step is repeated with these samples.
+3. The texts of a group that met are compared in one task, each with all others, by
+   their full texts.  Only links that hold its similar texts together come out.
+4. Groups with too many texts or words for one task are joined where they overlap,
+   and each text is compared with the most central one.  It is then sampled anew
+   by what sets it apart from that text, mostly its own edits, and the third step
+   is repeated with these samples: a variant and its later revision meet again.
 5. Linked texts form a class.  Equal texts are one text all along, so a text
    copied a million times costs no more than one.
 """
@@ -30,7 +26,6 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import partial, reduce
-from itertools import count
 
 import numpy as np
 import pandas as pd
@@ -56,10 +51,14 @@ LEAST_WEIGHT = 0.75
 
 # Words handled at once; keeps arrays inside the processor's cache.
 BLOCK_WORDS = 100_000
-# Texts of a group compared with one copy of its first text.
+# Groups of up to so many texts and words are compared in one task.
+GROUP_TEXTS, GROUP_WORDS = 2000, 1 << 20
+# Texts of a larger group compared with one copy of its central text.
 MEMBERS_PER_TASK = 500
-# Groups of up to so many texts are compared pair by pair, larger ones once few texts are left.
-FEW, MOST_PAIRED = 8, 1000
+# So few texts are compared pair by pair, however long they are.
+FEW = 8
+# Shingles that more texts of a group share are added up by a matrix product, so many at once.
+SHARED_BY_FEW, COLUMNS = 16, 1024
 
 _rng = np.random.default_rng(20)
 _ODD = _rng.integers(1, 1 << 63, BANDS * BAND_SAMPLES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -193,7 +192,10 @@ def _sign(batches: Iterator[pa.RecordBatch], table: np.ndarray) -> Iterator[pa.R
             signed.append(weighted_samples(hashes, _log_weights(hashes, times, table), starts))
         flat = np.concatenate(signed).view(np.int64) if signed else np.zeros((0, BANDS), np.int64)
         bands = pa.ListArray.from_arrays(np.arange(0, flat.size + 1, BANDS, dtype=np.int32), flat.ravel())
-        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("text_key"), bands], ["doc_id", "text_key", "bands"])
+        size = pa.array(np.diff(np.asarray(batch.column("words").offsets)), pa.int64())
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("doc_id"), batch.column("text_key"), bands, size], ["doc_id", "text_key", "bands", "size"]
+        )
 
 
 def _difference_bands(own: np.ndarray, weight: np.ndarray, other: np.ndarray, other_weight: np.ndarray, similar: bool) -> np.ndarray:
@@ -221,11 +223,92 @@ def _difference_bands(own: np.ndarray, weight: np.ndarray, other: np.ndarray, ot
     return bands[0].view(np.int64)
 
 
+def _shared_weight(hashes: np.ndarray, times: np.ndarray, weights: np.ndarray, text: np.ndarray, n: int) -> np.ndarray:
+    """The weight that each two of ``n`` texts share, above the diagonal.
+
+    A shingle counts as often as both texts have it, so its first, second and
+    further occurrences are shared one by one.
+    """
+    row = np.repeat(np.arange(len(hashes)), times)
+    nth = np.arange(len(row)) - np.repeat(np.cumsum(times) - times, times)
+    shingle = hashes[row] | (nth.astype(np.uint64) << np.uint64(44))
+    order = np.argsort(shingle, kind="stable")
+    shingle, text, weight = shingle[order], text[row[order]], weights[row[order]].astype(np.float64)
+    first = np.flatnonzero(np.diff(shingle, prepend=~shingle[:1]))
+    holders = np.diff(first, append=len(shingle))
+    many = np.repeat(holders > SHARED_BY_FEW, holders)
+    shared = np.zeros(n * n)
+    for apart in range(1, min(n, SHARED_BY_FEW)):
+        at = np.flatnonzero((shingle[apart:] == shingle[:-apart]) & ~many[apart:])
+        if not len(at):
+            break
+        shared += np.bincount(text[at] * n + text[at + apart], weight[at], n * n)
+    shared = shared.reshape(n, n)
+    column = np.repeat(np.cumsum(holders > SHARED_BY_FEW) - 1, holders)[many]
+    text, weight = text[many], np.sqrt(weight[many])
+    for begin in range(0, column[-1] + 1 if len(column) else 0, COLUMNS):
+        a, b = np.searchsorted(column, [begin, begin + COLUMNS])
+        held = np.zeros((n, COLUMNS))
+        held[text[a:b], column[a:b] - begin] = weight[a:b]
+        shared += held @ held.T
+    return np.triu(shared, 1)
+
+
+def similar_groups(words: np.ndarray, ends: np.ndarray, table: np.ndarray) -> np.ndarray:
+    """For each of several texts the first one that it is linked with, directly or through others."""
+    n = len(ends)
+    hashes, times, starts = shingles(words, ends)
+    text = np.repeat(np.arange(n), np.diff(starts, append=len(hashes)))
+    weights = np.exp(_log_weights(hashes, np.ones(len(hashes)), table))
+    total = np.bincount(text, weights * times, n)
+    shared = _shared_weight(hashes, times, weights, text, n)
+    # Shared by total weight, with the total as the sum of both less what they share.
+    least = SIMILARITY - 1e-6
+    shared *= 1 + least
+    linked = shared >= least * np.add.outer(total, total)
+    linked |= linked.T
+    found = np.full(n, -1)
+    for i in range(n):
+        reached = np.array([i]) if found[i] < 0 else found[:0]
+        while len(reached):
+            found[reached] = i
+            reached = np.flatnonzero(linked[reached].any(0) & (found < 0))
+    return found
+
+
+def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[bytes], np.ndarray, np.ndarray]]:
+    """Text keys, word hashes and text ends of each group; its rows follow each other."""
+    group, names, words, counts = None, [], [], []
+    for batch in batches:
+        keys, column = np.asarray(batch.column("key")), batch.column("words")
+        offsets, values = np.asarray(column.offsets).astype(np.int64), np.asarray(column.values).view(np.uint64)
+        begins = np.flatnonzero(np.diff(keys, prepend=~keys[:1]))
+        for a, b in zip(begins, np.append(begins[1:], len(keys))):
+            if names and keys[a] != group:
+                yield names, np.concatenate(words), np.cumsum(np.concatenate(counts))
+                names, words, counts = [], [], []
+            group = keys[a]
+            names += batch.column("text_key")[a:b].to_pylist()
+            words.append(values[offsets[a] : offsets[b]].copy())
+            counts.append(np.diff(offsets[a : b + 1]))
+    if names:
+        yield names, np.concatenate(words), np.cumsum(np.concatenate(counts))
+
+
+def _link(batches: Iterator[pa.RecordBatch], table: np.ndarray) -> Iterator[pa.RecordBatch]:
+    for names, words, ends in _groups(batches):
+        first = similar_groups(words, ends, table)
+        linked = np.flatnonzero(first != np.arange(len(first)))
+        if len(linked):
+            ends_of_links = [[names[i] for i in linked], [names[i] for i in first[linked]]]
+            yield pa.RecordBatch.from_arrays([pa.array(x, pa.binary()) for x in ends_of_links], ["src", "dst"])
+
+
 def _similar(batches: Iterator[pa.RecordBatch], table: np.ndarray, differences: bool) -> Iterator[pa.RecordBatch]:
     """Compare each text with the first of its group, which comes right before the group's members."""
     first = None
     for batch in batches:
-        members, groups, similarity, apart = [], batch.column("leader").to_pylist(), [], []
+        members, groups, similarity, apart, size = [], batch.column("leader").to_pylist(), [], [], []
         keys, column = batch.column("text_key").to_pylist(), batch.column("words")
         for row, words, ends in _blocks(column):
             hashes, times, starts = shingles(words, ends)
@@ -243,13 +326,14 @@ def _similar(batches: Iterator[pa.RecordBatch], table: np.ndarray, differences:
                 if differences:
                     # Half as near as near duplicates: what links one of them may still be similar to both.
                     apart.append(_difference_bands(own, weight, *first, similarity[-1] >= 2 * SIMILARITY - 1))
+                    size.append(int(ends[i] - (ends[i - 1] if i else 0)))
         columns = {
             "text_key": pa.array([keys[i] for i in members], pa.binary()),
             "leader": pa.array([groups[i] for i in members], pa.binary()),
             "similarity": pa.array(similarity, pa.float64()),
         }
         if differences:
-            columns["bands"] = pa.array(apart, pa.list_(pa.int64()))
+            columns |= {"bands": pa.array(apart, pa.list_(pa.int64())), "size": pa.array(size, pa.int64())}
         yield pa.RecordBatch.from_pydict(columns)
 
 
@@ -257,9 +341,9 @@ def _compare(pairs: DataFrame, texts: DataFrame, table: np.ndarray, differences:
     """``text_key, leader, similarity, same`` for pairs of text keys, by their full texts.
 
     ``pairs`` has ``text_key, leader`` and ``n``, the size of the group in which they met.
-    With ``differences`` also ``bands``: samples of how the text differs from the leader.
+    With ``differences`` also ``bands``, samples of how the text differs from the leader, and its ``size`` in words.
     """
-    schema = "text_key binary, leader binary, similarity double" + ", bands array<long>" * differences
+    schema = "text_key binary, leader binary, similarity double" + ", bands array<long>, size long" * differences
     salted = pairs.withColumn("part", F.pmod(F.xxhash64("text_key"), F.ceil(F.col("n") / MEMBERS_PER_TASK)))
     leaders = salted.select("leader", "part").distinct().select(F.col("leader").alias("text_key"), "leader", "part")
     wanted = salted.select("text_key", "leader", "part").unionByName(leaders)
@@ -282,82 +366,74 @@ def _pairs(met: DataFrame, few: int) -> DataFrame:
     return met.select("text_key", "leader", "n").union(others).groupBy("text_key", "leader").agg(F.max("n").alias("n"))
 
 
-def _compare_met(signed: DataFrame, texts: DataFrame | None, documents: DataFrame, table: np.ndarray) -> tuple[list[DataFrame], DataFrame | None]:
-    """Texts that agree in a band, compared with the first of their group, by level; and the table of their texts."""
-    open_rows = signed.select("text_key", "bands", F.posexplode("bands").alias("band", "key"))
-    levels, most = [], 0
-    # Every level takes the first text out of each group, so the groups come to an end.
-    for level in count(1):
-        # Each band has an order of its own, so a text meets several first ones.
-        order = F.struct(F.xxhash64("text_key", "band"), "text_key")
-        groups = open_rows.groupBy("band", "key").agg(
-            F.min_by("text_key", order).alias("leader"), F.count("*").alias("n")
-        )
-        met = written(
-            open_rows.join(groups.filter(F.col("n") > 1), ["band", "key"]).filter(F.col("text_key") != F.col("leader")),
-            "meetings",
-        )
-        left = met.count()
-        if not left:
-            return levels, texts
-        # No level compares many more pairs than the largest one has texts.
-        most = max(most, left)
-        few = min(MOST_PAIRED, max(FEW, most // left))
-        if texts is None:
-            # Only texts that met another one are read again; later levels need no others.
-            needed = met.select("text_key").union(met.select("leader")).distinct()
-            keyed = documents.select(_text_key().alias("text_key"), "text")
-            texts = written(
-                keyed.join(needed, "text_key", "left_semi").groupBy("text_key").agg(F.first("text").alias("text")), "texts"
-            )
-        compared = written(_compare(_pairs(met, few), texts, table), "compared")
-        levels.append(compared)
-        # Texts unlike their group's first one are split by one more band.
-        further = F.get("bands", F.pmod(F.col("band") + level, F.size("bands")))
-        open_rows = written(
-            met.filter(F.col("n") > few).join(compared.filter(~F.col("same")), ["text_key", "leader"]).select(
-                "text_key", "bands", "band", F.xxhash64("key", further).alias("key")
-            ),
-            "unlike",
-        )
+def _meetings(signed: DataFrame) -> DataFrame:
+    """``text_key, band, key, n, words``: texts that agree in a band, with the number and words of their group.
+
+    Of groups with the same texts only one is kept.
+    """
+    rows = signed.select("text_key", "size", F.posexplode("bands").alias("band", "key"))
+    members = [F.bit_xor(F.xxhash64(F.lit(i), "text_key")).alias(f"members_{i}") for i in range(2)]
+    groups = rows.groupBy("band", "key").agg(F.count("*").alias("n"), F.sum("size").alias("words"), *members).filter("n > 1")
+    named = groups.groupBy("n", "words", "members_0", "members_1").agg(F.min(F.struct("band", "key")).alias("group"))
+    return rows.join(named.select("group.*", "n", "words"), ["band", "key"]).select("text_key", "band", "key", "n", "words")
 
 
-def _as_links(compared: DataFrame) -> DataFrame:
-    return compared.filter("same").select(F.col("text_key").alias("src"), F.col("leader").alias("dst"))
+def _compare_groups(met: DataFrame, texts: DataFrame, table: np.ndarray) -> DataFrame:
+    """``src, dst``: links that hold the similar texts of each group together."""
+    return (
+        met.select("key", "text_key")
+        .join(texts, "text_key")
+        .repartition("key")
+        .sortWithinPartitions("key")
+        .select("key", "text_key", word_hashes(F.col("text")).alias("words"))
+        .mapInArrow(partial(_link, table=table), "src binary, dst binary")
+    )
 
 
-def _divided_families(levels: list[DataFrame]) -> DataFrame:
-    """``text_key, leader, n``: texts of families of ``n`` texts in several classes, with the family's most linked text."""
-    seen = reduce(DataFrame.unionByName, levels)
-    # Later levels only split groups that the first one has connected.
-    families = connected_components(levels[0].select(F.col("text_key").alias("src"), F.col("leader").alias("dst")))
-    classes = connected_components(_as_links(seen)).withColumnRenamed("component", "class")
-    members = written(
-        families.join(classes, "node", "left").select(
-            F.col("node").alias("text_key"), F.col("component").alias("family"), F.coalesce("class", "node").alias("class")
-        ),
-        "families",
+def _around_centres(large: DataFrame) -> DataFrame:
+    """``band, key, text_key, leader, n``: texts of large groups, each with the central text of all that overlap."""
+    firsts = large.groupBy("band", "key").agg(F.min("text_key").alias("dst"))
+    families = connected_components(large.join(firsts, ["band", "key"]).select(F.col("text_key").alias("src"), "dst"))
+    # The text that agrees with most others has the fewest edits of its own.
+    members = large.groupBy("text_key").agg(F.sum("n").alias("met")).join(families.withColumnRenamed("node", "text_key"), "text_key")
+    centres = members.groupBy("component").agg(
+        F.max_by("text_key", F.struct("met", "text_key")).alias("leader"), F.count("*").alias("size")
     )
-    sizes = members.groupBy("family").agg(F.min("class").alias("a"), F.max("class").alias("b"), F.count("*").alias("n"))
-    divided = sizes.filter("a != b").select("family", "n")
-    linked = seen.groupBy(F.col("leader").alias("text_key")).agg(F.count_if("same").alias("n"))
-    centres = (
-        linked.join(members, "text_key").groupBy("family").agg(F.max_by("text_key", F.struct("n", "text_key")).alias("leader")).join(divided, "family")
+    centred = members.join(centres, "component").filter(F.col("text_key") != F.col("leader")).select("text_key", "leader", "size")
+    return large.join(centred, "text_key").select(
+        "band", "key", "text_key", "leader", F.when(F.col("n") > FEW, F.col("size")).otherwise(F.col("n")).alias("n")
     )
-    return members.join(centres, "family").filter(F.col("text_key") != F.col("leader")).select("text_key", "leader", "n")
 
 
 def _links(signed: DataFrame, documents: DataFrame, table: np.ndarray) -> DataFrame | None:
-    """``src, dst``: text keys whose texts are similar."""
-    distinct = signed.groupBy("text_key").agg(F.first("bands").alias("bands"))
-    met, texts = _compare_met(distinct, None, documents, table)
-    if not met:
-        return None
-    # Two texts that resemble each other share most of what sets them apart from a third one.
-    apart = written(_compare(_divided_families(met), texts, table, differences=True), "differences")
-    bands = F.transform("bands", lambda key: F.xxhash64("leader", key))
-    again, _ = _compare_met(apart.select("text_key", bands.alias("bands")), texts, documents, table)
-    return written(reduce(DataFrame.unionByName, map(_as_links, [*met, apart, *again])), "links")
+    """``src, dst``: text keys whose texts are similar, enough of them to connect every class."""
+    rows = signed.groupBy("text_key").agg(F.first("bands").alias("bands"), F.first("size").alias("size"))
+    links, texts, samples = [], None, 1
+    fits = (F.col("n") <= GROUP_TEXTS) & (F.col("words") <= GROUP_WORDS)
+    # Every turn takes the central text out of each large group and asks for agreement in
+    # more samples of the differences, so the groups come to an end.
+    while not (met := written(_meetings(rows), "meetings")).isEmpty():
+        if texts is None:
+            # Only texts that met another one are read again; later turns need no others.
+            keyed = documents.select(_text_key().alias("text_key"), "text")
+            needed = met.select("text_key").distinct()
+            texts = written(
+                keyed.join(needed, "text_key", "left_semi").groupBy("text_key").agg(F.first("text").alias("text")), "texts"
+            )
+        links.append(written(_compare_groups(met.filter(fits), texts, table), "links"))
+        large = met.filter(~fits)
+        if large.isEmpty():
+            break
+        centred = written(_around_centres(large), "centred")
+        apart = written(_compare(_pairs(centred, FEW), texts, table, differences=True), "differences")
+        links.append(apart.filter("same").select(F.col("text_key").alias("src"), F.col("leader").alias("dst")))
+        # Two texts that resemble each other share most of what sets them apart from a third one.
+        keys = [F.xxhash64("leader", F.lit(i), F.slice("bands", i + 1, samples)) for i in range(0, len(_ODD), samples)]
+        further = centred.filter(F.col("n") > FEW).select("text_key", "leader")
+        differing = apart.join(further, ["text_key", "leader"], "left_semi").filter(F.size("bands") > 0)
+        rows = differing.select("text_key", F.array(*keys).alias("bands"), "size")
+        samples = min(2 * samples, len(_ODD))
+    return reduce(DataFrame.unionByName, links) if links else None
 
 
 def _text_key() -> Column:
@@ -383,7 +459,7 @@ def _classified(documents: DataFrame) -> DataFrame:
     keyed = documents.select(F.col("doc_id").cast("long").alias("doc_id"), _text_key().alias("text_key"), word_hashes(F.col("text")).alias("words"))
     table = common_shingle_weights(keyed)
     signed = written(
-        keyed.mapInArrow(partial(_sign, table=table), "doc_id long, text_key binary, bands array<long>"), "signatures"
+        keyed.mapInArrow(partial(_sign, table=table), "doc_id long, text_key binary, bands array<long>, size long"), "signatures"
     )
     links = _links(signed, documents, table)
     rows = signed.select("doc_id", "text_key")

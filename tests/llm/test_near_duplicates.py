@@ -2,6 +2,9 @@ import math
 import random
 from collections import Counter
 
+import numpy as np
+import pytest
+
 from claimguard.llm import near_duplicates
 from claimguard.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
 
@@ -50,7 +53,8 @@ def test_classes_equal_brute_force(spark):
     assert [got[i] for i in range(len(texts))] == brute_force_classes(texts)
 
 
-def test_later_revisions_in_a_large_family_equal_brute_force(spark):
+def revised_family():
+    """Made-up texts: edited copies of one text, and later revisions of some of them."""
     rng = random.Random(13)
     word = lambda: "".join(rng.choice("abcdefgh") for _ in range(6))
 
@@ -63,12 +67,33 @@ def test_later_revisions_in_a_large_family_equal_brute_force(spark):
     base = [word() for _ in range(200)]
     family = [edited(base, rng.randrange(1, 3)) for _ in range(150)]
     # Most revisions resemble only the member that they come from.
-    texts = [" ".join(words) for words in family + [edited(member, 3) for member in family[:60]]]
+    return [" ".join(words) for words in family + [edited(member, 3) for member in family[:60]]]
+
+
+def test_later_revisions_in_a_large_family_equal_brute_force(spark):
+    texts = revised_family()
+    df = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], SCHEMA)
+    got = {r["doc_id"]: r["class_id"] for r in near_duplicate_classes(df).collect()}
+    assert [got[i] for i in range(len(texts))] == brute_force_classes(texts)
+
+
+@pytest.mark.parametrize("limit, value", [("GROUP_TEXTS", 40), ("GROUP_WORDS", 10_000)])
+def test_groups_too_large_for_one_task_lose_no_link(spark, monkeypatch, limit, value):
+    monkeypatch.setattr(near_duplicates, limit, value)
+    texts = revised_family()
     df = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], SCHEMA)
     got = {r["doc_id"]: r["class_id"] for r in near_duplicate_classes(df).collect()}
     assert [got[i] for i in range(len(texts))] == brute_force_classes(texts)
 
 
+def test_a_group_gives_fewer_links_than_it_has_texts(spark):
+    texts = revised_family()[:150]
+    table = np.zeros((2, near_duplicates.CELLS), np.float32)
+    rows = spark.createDataFrame([(7, str(i).encode(), t) for i, t in enumerate(texts)], "key long, text_key binary, text string")
+    links = near_duplicates._compare_groups(rows.drop("text"), rows.drop("key"), table).collect()
+    assert len(links) == len({bytes(r["src"]) for r in links}) == 149
+
+
 def test_large_groups_of_copies_and_a_common_passage(spark):
     rng = random.Random(12)
     word = lambda: "".join(rng.choice("abcdefgh") for _ in range(6))
