@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from decimal import Decimal
 
 import pytest
 
@@ -10,8 +11,9 @@ from claimguard.plans import checks as C
 from claimguard.plans import findings as FD
 from claimguard.plans import report as R
 from claimguard.plans import suite as S
-from claimguard.sources.tables import load_claims_tables, read_table
+from claimguard.sources.tables import ClaimsTables, load_claims_tables, read_table
 from tests.conftest import assert_same_rows
+from tests.test_boundaries import make
 
 AS_OF = dt.date(2026, 12, 31)
 
@@ -135,3 +137,43 @@ def test_claim_repair_suggestions_match_sql(spark, sf001_dir, odd_dir, duck_sf00
     got = FD.claim_repair_suggestions(t)
     assert_same_rows(got, con, FD.CLAIM_REPAIR_SUGGESTIONS_SQL)
     assert got.count() == C.claim_total_mismatch(t).count()
+
+
+def test_findings_of_repeated_ids_and_missing_keys(spark):
+    """Claims with the same id are judged one by one; the rows are made up for the test."""
+    first, second, day = dt.date(2025, 1, 1), dt.date(2025, 1, 2), dt.date(2025, 2, 1)
+    columns = ("claim_id", "claim_number", "patient_id", "provider_id", "service_start_date",
+               "service_end_date", "claim_amount", "diagnosis_codes")
+    claims = [
+        (1, "Zoé", 1, 1, first, second, Decimal(5), "O80"),
+        (1, "ZOE", None, 1, None, None, Decimal(-1), None),
+        (2, "zoe", None, 1, None, None, Decimal(-1), None),
+        (3, None, 1, None, first, second, Decimal(5), ""),
+        (4, None, 9, 1, second, first, Decimal(7), "o"),
+        (4, None, 1, 1, first, second, Decimal(5), None),
+        (5, "x", 2, 1, day, day, Decimal(1), "A"),
+    ]
+    t = ClaimsTables(
+        make(spark, "patients", [{"patient_id": 1, "gender": g} for g in ("M", "F")] + [{"patient_id": 2}]),
+        make(spark, "providers", [{"provider_id": 1}]),
+        make(spark, "claims", [dict(zip(columns, c)) for c in claims]),
+        make(spark, "claim_lines", [{"line_id": 1, "claim_id": 1, "line_total": Decimal(5)}]),
+    )
+    assert sorted((r[0], r[1]) for r in FD.claim_findings(t, AS_OF).collect()) == [
+        (1, ["1.1", "2.1", "2.4", "4.1"]),
+        (1, ["3.1", "4.1"]),
+        (2, ["1.1", "2.2", "2.4", "4.1"]),
+        (3, ["1.3", "3.5", "6.2"]),
+        (4, ["1.1", "2.2", "3.4", "3.5"]),
+        (4, ["2.2", "3.5", "4.1", "6.2"]),
+    ]
+    assert [tuple(r) for r in FD.provider_quality_scorecard(t, AS_OF).collect()] == [(1, True, 6, 5, Decimal("83.33"))]
+    assert [tuple(r) for r in FD.monthly_quality_trend(t, AS_OF).collect()] == [
+        (None, 2, 2, Decimal(100)), ("2025-01", 4, 4, Decimal(100)), ("2025-02", 1, 0, Decimal(0)),
+    ]
+
+
+def test_findings_without_claims(spark):
+    t = ClaimsTables(*(make(spark, name, []) for name in ("patients", "providers", "claims", "claim_lines")))
+    for plan in (FD.claim_findings, FD.provider_quality_scorecard, FD.monthly_quality_trend):
+        assert plan(t, AS_OF).collect() == []

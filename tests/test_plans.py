@@ -60,6 +60,31 @@ def test_joins_to_parents_read_the_claims_once(spark, sf001_dir):
     assert scans(S.run_checks(t, AS_OF)) <= 4
 
 
+@pytest.fixture
+def shuffled_joins(spark):
+    """Joins shuffle both sides, as they do when neither is small."""
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def shuffled_columns(df) -> list[set[str]]:
+    """The names of the columns that each shuffle of the plan moves."""
+    query = df._jdf.queryExecution()
+    plan = df.sparkSession._jvm.PythonSQLUtils.explainString(query, "formatted")
+    inputs = re.findall(r"\(\d+\) Exchange\nInput \[\d+\]: \[(.*?)\]\n", plan)
+    return [set(re.findall(r"(\w+)#", columns)) for columns in inputs]
+
+
+def test_only_keys_amounts_and_flags_of_claims_are_shuffled(spark, sf001_dir, shuffled_joins):
+    t = load_claims_tables(spark, sf001_dir)
+    for plan in (FD.provider_quality_scorecard, FD.claim_findings, FD.monthly_quality_trend):
+        shuffles = shuffled_columns(plan(t, AS_OF))
+        assert any("fails_2_4" in columns for columns in shuffles)
+        assert not set.union(*shuffles) & {"diagnosis_codes", "paid_amount", "submitted_date"}
+
+
 @pytest.mark.parametrize("plan", [FD.monthly_quality_trend, FD.claim_findings, FD.provider_quality_scorecard])
 def test_claims_are_not_joined_by_collation_keys(spark, sf001_dir, plan):
     # A sort for such a join works out two collation keys for each comparison.
