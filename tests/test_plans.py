@@ -85,6 +85,14 @@ def test_only_keys_amounts_and_flags_of_claims_are_shuffled(spark, sf001_dir, sh
         assert not set.union(*shuffles) & {"diagnosis_codes", "paid_amount", "submitted_date"}
 
 
+def test_claims_leave_keys_behind_once_they_are_joined(spark, sf001_dir, shuffled_joins):
+    t = load_claims_tables(spark, sf001_dir)
+    claims = [c for c in shuffled_columns(FD.claim_findings(t, AS_OF)) if "fails_2_4" in c]
+    keys = ["claim_number", "service_end_date", "service_start_date", "provider_id", "patient_id", "claim_id"]
+    # How many shuffles of the claims move each key.
+    assert [sum(key in columns for columns in claims) for key in keys] == [1, 2, 3, 4, 5, 6]
+
+
 @pytest.mark.parametrize("plan", [FD.monthly_quality_trend, FD.claim_findings, FD.provider_quality_scorecard])
 def test_claims_are_not_joined_by_collation_keys(spark, sf001_dir, plan):
     # A sort for such a join works out two collation keys for each comparison.
