monthly_quality_trend: join claims only to days that several claims share

Symptom: To find same-day repeats, the first claim of every patient and day was shuffled a second time to meet the claims, though most days have a single claim.
Evidence: Of 750,000 patient days, 27,000 have several claims; the second shuffle moved all of them, 9.5 MB for 800,000 claims.
Fix: Days with one claim are dropped right after they are counted, since their claim repeats nothing.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 646 -> 549 s, shuffle 2.70 -> 1.39 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 0.56 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 369 -> 336 MB; at 6 GB of input CPU 2445 -> 2104 s, shuffle 19.07 -> 11.25 GB, spill 0.00 -> 0.00 GB, read 3.37 -> 3.37 GB, longest task 28 -> 28 s, peak JVM execution memory of a task 470 -> 705 MB; with hot keys, at 1 GB of input CPU 647 -> 568 s, shuffle 2.60 -> 1.35 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 0.56 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 369 -> 336 MB.

@@ -32,6 +32,21 @@ def _flag(number: str) -> str:
     return f"fails_{number.replace('.', '_')}"
 
 
+def first_of_shared_days(claims: DataFrame) -> DataFrame:
+    """The smallest claim id of each patient and start date that several claims share.
+
+    Most claims are alone on their day and repeat nothing, so those days are left
+    out before they are shuffled again to meet the claims.
+    """
+    return (
+        claims.filter(F.col("service_start_date").isNotNull())
+        .groupBy("patient_id", "service_start_date")
+        .agg(F.min("claim_id").alias("_first_of_day"), F.count(F.lit(1)).alias("_n"))
+        .filter(F.col("_n") >= 2)
+        .drop("_n")
+    )
+
+
 def claim_flags(
     t: ClaimsTables, as_of: _dt.date, tol=C.DEFAULT_TOL, k: float = C.DEFAULT_K
 ) -> DataFrame:
@@ -87,15 +102,10 @@ def claim_flags(
     )
     totals = C.line_totals_per_claim(t.claim_lines)
     # A claim repeats its patient's start date unless it is the first claim of that day.
-    first_of_day = (
-        t.claims.filter(F.col("service_start_date").isNotNull())
-        .groupBy("patient_id", "service_start_date")
-        .agg(F.min("claim_id").alias("_first_of_day"))
-        .select(
-            F.col("patient_id").alias("_d_patient"),
-            F.col("service_start_date").alias("_d_start"),
-            "_first_of_day",
-        )
+    first_of_day = first_of_shared_days(t.claims).select(
+        F.col("patient_id").alias("_d_patient"),
+        F.col("service_start_date").alias("_d_start"),
+        "_first_of_day",
     )
 
     # Each join settles its checks at once, so that its key can be dropped.  Claim

@@ -173,6 +173,14 @@ def test_findings_of_repeated_ids_and_missing_keys(spark):
     ]
 
 
+def test_only_days_shared_by_claims_have_a_first_claim(spark):
+    first, second = dt.date(2025, 1, 1), dt.date(2025, 1, 2)
+    claims = [(5, 1, first), (3, 1, first), (4, 1, second), (7, None, second), (6, None, second), (1, 2, None), (2, 2, None)]
+    columns = ("claim_id", "patient_id", "service_start_date")
+    days = FD.first_of_shared_days(make(spark, "claims", [dict(zip(columns, c)) for c in claims]))
+    assert {tuple(r) for r in days.collect()} == {(1, first, 3), (None, second, 6)}
+
+
 def test_findings_without_claims(spark):
     t = ClaimsTables(*(make(spark, name, []) for name in ("patients", "providers", "claims", "claim_lines")))
     for plan in (FD.claim_findings, FD.provider_quality_scorecard, FD.monthly_quality_trend):
